@@ -326,3 +326,35 @@ def schema_by_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records that cannot become valid bronze quotes, with their reasons (nothing written)."""
     return R.bronze_rejects(_records(spark, tables_dir))
+
+
+def crossrate_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, rates for every pair reachable through chains of quoted bronze pairs."""
+    return P.crossrate_closure(_bronze(spark, tables_dir))
+
+
+# --- single DataFrame steps of the bronze build, as queries of their own ----------------------
+
+def drop_landing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records without the columns bronze does not keep (create_date, landed_at)."""
+    return _records(spark, tables_dir).drop("create_date", "landed_at")
+
+
+def derive_typed_bid(spark: SparkSession, tables_dir: str, layer: str = "bronze") -> DataFrame:
+    """Raw records with the bid typed in place and a constant layer label appended."""
+    recs = _records(spark, tables_dir)
+    return recs.withColumns({"bid": decimal_or_null("bid"), "layer": F.lit(layer)}).select(
+        "record_id", "fetch_id", "pos", "bid", "layer"
+    )
+
+
+def header_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records at position 0 of their fetch, the ones that carry the header."""
+    return _records(spark, tables_dir).where(F.col("pos") == 0)
+
+
+def bronze_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bronze quote, newest first (NULL instants last), ties by feed, fetch, position, record."""
+    return B.bronze_quotes(_records(spark, tables_dir)).orderBy(*B.newest_first()).select(
+        "record_id", "feed_id", "fetch_id", "pos", "datetime"
+    )

@@ -318,3 +318,13 @@ SELECT provider, CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) AS
   count(*) FILTER (WHERE outcome IN ('ok', 'empty')) AS succeeded,
   count(*) FILTER (WHERE outcome IN ('ok', 'empty')) / count(*) AS rate
 FROM oc JOIN quote_feeds USING (feed_id) GROUP BY ALL"""
+
+DROP_LANDING_COLUMNS = "SELECT * EXCLUDE (create_date, landed_at) FROM quote_records"
+
+DERIVE_TYPED_BID = TYPED_AND_BRONZE_CTES + "SELECT record_id, fetch_id, pos, bid, 'bronze' AS layer FROM typed"
+
+HEADER_RECORDS = "SELECT * FROM quote_records WHERE pos = 0"
+
+BRONZE_NEWEST_FIRST = TYPED_AND_BRONZE_CTES + """
+SELECT record_id, feed_id, fetch_id, pos, datetime FROM bronze
+ORDER BY datetime DESC NULLS LAST, feed_id, fetch_id, pos, record_id"""

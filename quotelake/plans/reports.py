@@ -227,3 +227,13 @@ __all__ = [
     "spread_stats",
     "unknown_currency_codes",
 ]
+
+
+def crossrate_closure(bronze: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Per day, a rate for every pair reachable through chains of quoted pairs (positive bids)."""
+    from quotelake.operators.closure import rate_closure
+
+    edges = _with_pair(bronze).where(
+        F.col("day").isNotNull() & (F.col("bid") > 0) & (F.col("code") != F.col("codein"))
+    ).select("day", "code", "codein", F.col("bid").alias("rate"))
+    return rate_closure(edges, max_rounds)

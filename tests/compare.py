@@ -67,6 +67,8 @@ def assert_same(df, con, sql: str) -> None:
     dcols, drows = duck_rows(con, sql)
     assert scols == dcols, f"columns differ: {scols} vs {dcols}"
     assert len(srows) == len(drows), f"row counts differ: spark {len(srows)} vs duckdb {len(drows)}"
-    missing = [r for r in drows if r not in set(srows)][:3]
-    extra = [r for r in srows if r not in set(drows)][:3]
-    assert srows == drows, f"rows differ; only in duckdb: {missing}; only in spark: {extra}"
+    if srows != drows:
+        sset, dset = set(srows), set(drows)
+        missing = [r for r in drows if r not in sset][:3]
+        extra = [r for r in srows if r not in dset][:3]
+        raise AssertionError(f"rows differ; only in duckdb: {missing}; only in spark: {extra}")

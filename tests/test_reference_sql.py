@@ -51,6 +51,10 @@ CASES = [
     ("oversized_responses", J.oversized_responses, Q.OVERSIZED_RESPONSES),
     ("feed_fetch_summary", J.feed_fetch_summary, Q.FEED_FETCH_SUMMARY),
     ("provider_daily_success", J.provider_daily_success, Q.PROVIDER_DAILY_SUCCESS),
+    ("drop_columns", J.drop_landing_columns, Q.DROP_LANDING_COLUMNS),
+    ("derive_columns", J.derive_typed_bid, Q.DERIVE_TYPED_BID),
+    ("filter_equal", J.header_records, Q.HEADER_RECORDS),
+    ("sort_descending", J.bronze_newest_first, Q.BRONZE_NEWEST_FIRST),
 ]
 
 
