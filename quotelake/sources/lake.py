@@ -60,7 +60,14 @@ def _check_format(fmt: str) -> None:
 
 
 def _writer(df: DataFrame, fmt: str, mode: str, partition_by: Sequence[str]):
+    """A writer for ``df``; partitioned writes are rebalanced on the partition columns first.
+
+    The rebalance hint lets adaptive execution gather each partition value into few files and
+    split a value that is too large for one task, instead of every task writing a file per value.
+    """
     _check_format(fmt)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.format(fmt).mode(mode)
     return w.partitionBy(*partition_by) if partition_by else w
 
