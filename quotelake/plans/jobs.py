@@ -358,3 +358,10 @@ def bronze_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bronze_quotes(_records(spark, tables_dir)).orderBy(*B.newest_first()).select(
         "record_id", "feed_id", "fetch_id", "pos", "datetime"
     )
+
+
+def infer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every distinct response's array body, columns and types inferred from the data."""
+    from quotelake.sources.bodies import infer_record_table
+
+    return infer_record_table(S.dedupe_responses(_responses(spark, tables_dir)))

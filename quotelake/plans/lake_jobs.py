@@ -18,7 +18,7 @@ from quotelake.plans import records as R
 from quotelake.plans import responses as S
 from quotelake.sources import lake
 from quotelake.sources.bodies import classify_responses, explode_records
-from quotelake.tables import BRONZE_COLUMNS, QUOTE_FIELDS, RAW_COLUMNS, read_table
+from quotelake.tables import BRONZE_COLUMNS, RAW_COLUMNS, read_table
 
 RAW_TABLE = "quote_records"
 BRONZE_TABLE = "quotes"
@@ -299,14 +299,3 @@ def land_json_folder(spark: SparkSession, folder: str, catalog: DataFrame, root:
     return explode_records(bodies, ["response_id", "feed_id"]).select(*RAW_COLUMNS)
 
 
-__all__ = [
-    "QUOTE_FIELDS",
-    "append_new_responses",
-    "bronze_from_landed",
-    "bronze_quotes",
-    "land_json_folder",
-    "medallion_refresh",
-    "raw_landing",
-    "refresh_bronze_increment",
-    "upsert_by_key",
-]

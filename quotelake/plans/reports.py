@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators import anti_join_keys
 
 PAIR = ("code", "codein")
 
@@ -26,14 +25,6 @@ def _with_pair(df: DataFrame) -> DataFrame:
     return df.where(F.col("code").isNotNull() & F.col("codein").isNotNull())
 
 
-def _is_listed(df: DataFrame, listed: DataFrame, column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``column`` equals a code of ``listed`` exactly."""
-    marked = listed.select(F.col("code").alias(f"__{flag}"))
-    return df.join(marked, df[column] == marked[f"__{flag}"], "left").withColumn(
-        flag, F.col(f"__{flag}").isNotNull()
-    ).drop(f"__{flag}")
-
-
 def unknown_currency_codes(bronze: DataFrame, codes: DataFrame) -> DataFrame:
     """Code values used in bronze quotes (either side) that the currency list lacks."""
     values = bronze.select(
@@ -211,22 +202,6 @@ def bronze_vs_target_diff(bronze: DataFrame, target_latest: DataFrame) -> DataFr
     )
 
 
-__all__ = [
-    "anti_join_keys",
-    "bid_forward_fill",
-    "bronze_vs_target_diff",
-    "crossrate_triangulation",
-    "currency_coverage",
-    "currency_list",
-    "fiat_weekend_quotes",
-    "latest_quote_per_pair",
-    "missing_quote_days",
-    "monthly_pair_summary",
-    "pct_change_check",
-    "price_sanity_violations",
-    "spread_stats",
-    "unknown_currency_codes",
-]
 
 
 def crossrate_closure(bronze: DataFrame, max_rounds: int | None = None) -> DataFrame:

@@ -109,3 +109,20 @@ def record_fields(bodies: DataFrame, keep: Sequence[str], body: str = "body") ->
     recs = recs.where(_is_object(F.col("__element")))
     members = recs.select(*keep, "pos", F.explode(F.col("__element").try_cast("map<string,variant>")).alias("field", "__value"))
     return members.select(*keep, "pos", "field", json_kind(F.col("__value")).alias("kind"))
+
+
+def infer_record_table(bodies: DataFrame, keep: Sequence[str] = ("response_id", "feed_id"), body: str = "body") -> DataFrame:
+    """Object elements of array bodies as a table whose columns are the union of their keys.
+
+    Column types are inferred from the values with a distributed aggregate
+    (``schema_of_variant_agg``); keys whose values disagree in type become VARIANT. Only the merged
+    schema (one string) comes back to the driver.
+    """
+    elements = _elements(F.try_parse_json(body))
+    recs = bodies.select(*keep, F.posexplode(elements).alias("pos", "__element")).where(_is_object(F.col("__element")))
+    schema = recs.agg(F.schema_of_variant_agg("__element")).first()[0]
+    if schema is None or not schema.startswith("OBJECT<"):
+        return recs.select(*keep, F.col("pos").cast("bigint").alias("pos"))
+    struct_type = "STRUCT<" + schema[len("OBJECT<"):].replace("OBJECT<", "STRUCT<")
+    typed = recs.select(*keep, F.col("pos").cast("bigint").alias("pos"), F.try_variant_get("__element", "$", struct_type).alias("__r"))
+    return typed.select(*keep, "pos", "__r.*")
