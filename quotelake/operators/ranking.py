@@ -36,3 +36,28 @@ def deduplicate(df: DataFrame, keys: Sequence[str | Column], order_by: Sequence[
 def latest_rows(df: DataFrame, order_by: Sequence[str | Column], n: int = 20) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (a top-k, planned as TakeOrderedAndProject)."""
     return df.orderBy(*order_columns(order_by)).limit(n)
+
+
+def number_rows_spread(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], name: str = "n"
+) -> DataFrame:
+    """``number_rows`` for groups too large for one task; ``order_by`` must make rows unique.
+
+    Rows are sorted globally by (keys, order) with a range shuffle, which cuts a hot group across
+    several tasks. Each row's number is its position within its task's run of the group plus the
+    size of the group's runs in earlier tasks; those offsets come from a small aggregate with one
+    row per (group, task), and a join brings them back.
+    """
+    ordered = df.orderBy(*keys, *order_columns(order_by))
+    tagged = ordered.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
+    key_cols = [F.col(k) for k in keys]
+    runs = tagged.groupBy(*key_cols, "__pid").agg(F.count(F.lit(1)).alias("__cnt"), F.min("__mid").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
+    runs = runs.select(*[F.col(k).alias(f"__run_{k}") for k in keys], F.col("__pid").alias("__run_pid"), "__first", "__offset")
+    cond = F.col("__pid") == F.col("__run_pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__run_{k}"))
+    joined = tagged.join(runs, cond)
+    number = (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast("int")
+    return joined.withColumn(name, number).drop("__pid", "__mid", "__first", "__offset", "__run_pid", *[f"__run_{k}" for k in keys])

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import decimal_or_null, epoch_seconds, epoch_to_instant, epoch_utc_day, local_day
-from quotelake.operators import deduplicate, fill_from_first, number_rows
+from quotelake.operators import deduplicate, fill_from_first
+from quotelake.operators.ranking import number_rows_spread
 from quotelake.tables import BRONZE_COLUMNS, HEADER_FIELDS, PRICE_FIELDS
 
 # Which record of a fetch is its first, and which quote of a group wins.
@@ -94,6 +95,6 @@ def bronze_quotes_per_feed(records: DataFrame) -> DataFrame:
 
 def rank_in_bronze_groups(records: DataFrame) -> DataFrame:
     """Every typed record numbered within its (code, codein, day) group in the bronze order."""
-    return number_rows(typed_records(records), BRONZE_KEYS, bronze_order(), "n").select(
+    return number_rows_spread(typed_records(records), BRONZE_KEYS, bronze_order(), "n").select(
         "record_id", "code", "codein", "day", "n"
     )

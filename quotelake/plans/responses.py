@@ -11,9 +11,10 @@ from quotelake.sources.bodies import (
     classify_responses,
     count_copies,
     dedupe_responses,
+    count_identical,
     explode_records,
-    number_copies,
     record_fields,
+    spread_copy_numbers,
 )
 from quotelake.tables import QUOTE_FIELDS, RAW_COLUMNS
 
@@ -108,10 +109,14 @@ def schema_by_provider(responses: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def json_records(responses: DataFrame) -> DataFrame:
-    """Every row as given (copies numbered by ``row_copy``), decoded into one row per object element."""
-    numbered = number_copies(responses)
-    records = explode_records(numbered, ["response_id", "feed_id", "row_copy"])
-    return records.select("response_id", "feed_id", "pos", *QUOTE_FIELDS, "row_copy")
+    """Every row as given (copies numbered by ``row_copy``), decoded into one row per object element.
+
+    Identical rows are counted first and each distinct body is decoded once; the copies are then
+    restored with their numbers, spread over tasks.
+    """
+    distinct = count_identical(responses)
+    records = explode_records(distinct, ["response_id", "feed_id", "__copies"])
+    return spread_copy_numbers(records).select("response_id", "feed_id", "pos", *QUOTE_FIELDS, "row_copy")
 
 
 def non_array_bodies(responses: DataFrame) -> DataFrame:

@@ -82,11 +82,23 @@ def count_copies(responses: DataFrame) -> DataFrame:
     return responses.groupBy("response_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def number_copies(responses: DataFrame, name: str = "row_copy") -> DataFrame:
-    """Number identical rows 1, 2, ... so that copies stay distinguishable."""
-    cols = responses.columns
-    w = Window.partitionBy(*cols).orderBy(F.lit(0))
-    return responses.withColumn(name, F.row_number().over(w))
+def count_identical(rows: DataFrame, name: str = "__copies") -> DataFrame:
+    """One row per distinct row with ``name``, how many identical rows there were (map-side combined)."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(name))
+
+
+def spread_copy_numbers(df: DataFrame, copies: str = "__copies", name: str = "row_copy", chunk: int = 1024) -> DataFrame:
+    """Each row repeated ``copies`` times, numbered 1..copies in ``name``.
+
+    Numbers are generated in chunks of ``chunk``; the chunks are spread over tasks first, so a row
+    copied millions of times does not expand inside one task.
+    """
+    n_chunks = F.floor((F.col(copies) - 1) / chunk).cast("int")
+    chunks = df.withColumn("__chunk", F.explode(F.sequence(F.lit(0), n_chunks)))
+    chunks = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns if c != copies], F.col("__chunk")))
+    start = (F.col("__chunk") * chunk + 1).cast("int")
+    end = F.least(F.col(copies), (F.col("__chunk") + 1) * chunk).cast("int")
+    return chunks.withColumn(name, F.explode(F.sequence(start, end))).drop("__chunk", copies)
 
 
 def landable(responses: DataFrame) -> DataFrame:

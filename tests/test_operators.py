@@ -151,3 +151,29 @@ def test_rate_closure_matches_breadth_first_search(spark):
                         nxt.append((b, rate * r, legs + 1))
             frontier = nxt
     assert got == expected
+
+
+def test_spread_numbering_equals_window_numbering_on_a_hot_group(spark):
+    from quotelake.operators import number_rows
+    from quotelake.operators.ranking import number_rows_spread
+
+    hot = [("H", None, i, (i * 7919) % 1000) for i in range(3000)]
+    cold = [("C", 1, i, i % 5) for i in range(20)] + [(None, None, 5000 + i, i) for i in range(5)]
+    df = spark.createDataFrame(hot + cold, "k string, k2 long, id long, v long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = number_rows_spread(df, ["k", "k2"], [F.col("v").desc(), "id"])
+        window = number_rows(df, ["k", "k2"], [F.col("v").desc(), "id"])
+        assert sorted(spread.select("id", "n").collect()) == sorted(window.select("id", "n").collect())
+        assert spread.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_copy_numbers_are_one_to_count_in_small_chunks(spark):
+    from quotelake.sources.bodies import count_identical, spread_copy_numbers
+
+    df = spark.createDataFrame([("a",)] * 10 + [("b",)] * 2 + [(None,)], "x string")
+    out = spread_copy_numbers(count_identical(df), chunk=3)
+    got = sorted((r.x or "", r.row_copy) for r in out.collect())
+    assert got == sorted([("a", i) for i in range(1, 11)] + [("b", 1), ("b", 2), ("", 1)])
