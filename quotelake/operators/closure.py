@@ -35,8 +35,9 @@ def rate_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     known = edges.select(
         "day", "code", "codein", "rate", F.lit(1).alias("legs"), F.array("code", "codein").alias("path")
     )
-    known = save(deduplicate(known, ["day", "code", "codein"], [F.col("path").cast("string")]), "known-1")
-    frontier = known
+    first = save(deduplicate(known, ["day", "code", "codein"], [F.col("path").cast("string")]), "round-1")
+    paths = [f"{stage}/round-1"]
+    known, frontier = first, first
     rounds = 1
     while max_rounds is None or rounds < max_rounds:
         step = frontier.join(legs, (frontier["day"] == legs["day"]) & (frontier["codein"] == legs["__from"]))
@@ -45,10 +46,11 @@ def rate_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
             (F.col("legs") + 1).alias("legs"), F.concat("path", F.array("__to")).alias("path"),
         )
         fresh = step.join(known.select("day", "code", "codein"), ["day", "code", "codein"], "left_anti")
-        fresh = save(deduplicate(fresh, ["day", "code", "codein"], [F.col("path").cast("string")]), f"fresh-{rounds + 1}")
+        fresh = save(deduplicate(fresh, ["day", "code", "codein"], [F.col("path").cast("string")]), f"round-{rounds + 1}")
         if fresh.isEmpty():
             break
-        known = save(known.unionByName(fresh), f"known-{rounds + 1}")
+        paths.append(f"{stage}/round-{rounds + 1}")
+        known = spark.read.parquet(*paths)
         frontier = fresh
         rounds += 1
     return known

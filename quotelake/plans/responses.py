@@ -87,11 +87,16 @@ def _kinds_agg():
 
 
 def infer_record_schema(responses: DataFrame) -> DataFrame:
-    """Union schema of all records in array bodies: per key, records having it, nulls and JSON kinds."""
-    fields = record_fields(responses, ["response_id"])
+    """Union schema of all records in array bodies: per key, records having it, nulls and JSON kinds.
+
+    Every row counts, copies included; copies of a response are collapsed first (a map-side
+    count) so each distinct body is decoded once and its records weigh as many rows as it had.
+    """
+    distinct = responses.groupBy("response_id").agg(F.first("body").alias("body"), F.count(F.lit(1)).alias("__copies"))
+    fields = record_fields(distinct, ["response_id", "__copies"])
     return fields.groupBy("field").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count(F.when(F.col("kind") == "null", 1)).alias("n_null"),
+        F.sum("__copies").alias("n_records"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "null", F.col("__copies"))), F.lit(0)).alias("n_null"),
         _kinds_agg().alias("kinds"),
     )
 

@@ -23,12 +23,13 @@ def _text(v):
     return json.dumps(v, separators=(",", ":"))
 
 
-def _decode(body):
-    """Elements of a JSON array body with numbers kept as their literal text, else None."""
+def _decode(body, literal_numbers=True):
+    """Elements of a JSON array body (numbers as their literal text by default), else None."""
     if body is None:
         return None
+    hooks = {"parse_float": str, "parse_int": str} if literal_numbers else {}
     try:
-        doc = json.loads(body, parse_float=str, parse_int=str)
+        doc = json.loads(body, **hooks)
     except ValueError:
         return None
     return doc if isinstance(doc, list) else None
@@ -90,3 +91,31 @@ def test_number_literals_and_odd_elements_are_kept(spark):
     first = got[(1, 0)]
     assert (first.bid, first.ask, first.high, first.name, first.code) == ("1.1e-7", "-0", "1.50", 'a ":5 b', "EUR")
     assert got[(1, 2)].bid is None
+
+
+def _kind(v):
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, str):
+        return "string"
+    return "number"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_record_schema_matches_brute_force(spark, scale):
+    stats = {}
+    for r in _responses(scale):
+        for e in _decode(r["body"], literal_numbers=False) or []:
+            if not isinstance(e, dict):
+                continue
+            for k, v in e.items():
+                n, nulls, kinds = stats.get(k, (0, 0, set()))
+                stats[k] = (n + 1, nulls + (v is None), kinds | ({_kind(v)} if v is not None else set()))
+    expected = sorted((k, n, nulls, sorted(kinds)) for k, (n, nulls, kinds) in stats.items())
+    df = S.infer_record_schema(spark.read.parquet(os.path.join(data_dir(scale), "feed_responses.parquet")))
+    got = sorted((r.field, r.n_records, r.n_null, list(r.kinds)) for r in df.collect())
+    assert got == expected
