@@ -328,3 +328,9 @@ HEADER_RECORDS = "SELECT * FROM quote_records WHERE pos = 0"
 BRONZE_NEWEST_FIRST = TYPED_AND_BRONZE_CTES + """
 SELECT record_id, feed_id, fetch_id, pos, datetime FROM bronze
 ORDER BY datetime DESC NULLS LAST, feed_id, fetch_id, pos, record_id"""
+
+BRONZE_LOCAL_DAY = TYPED_AND_BRONZE_CTES + f"""
+SELECT {BRONZE_COLS}, local_day FROM (
+  SELECT *, CAST(timezone('America/Sao_Paulo', datetime) AS DATE) AS local_day FROM typed)
+QUALIFY row_number() OVER (PARTITION BY code, codein, local_day
+                           ORDER BY datetime DESC NULLS LAST, feed_id, fetch_id, pos, record_id) = 1"""

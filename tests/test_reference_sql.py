@@ -51,6 +51,7 @@ CASES = [
     ("oversized_responses", J.oversized_responses, Q.OVERSIZED_RESPONSES),
     ("feed_fetch_summary", J.feed_fetch_summary, Q.FEED_FETCH_SUMMARY),
     ("provider_daily_success", J.provider_daily_success, Q.PROVIDER_DAILY_SUCCESS),
+    ("bronze_local_day", J.bronze_local_day, Q.BRONZE_LOCAL_DAY),
     ("drop_columns", J.drop_landing_columns, Q.DROP_LANDING_COLUMNS),
     ("derive_columns", J.derive_typed_bid, Q.DERIVE_TYPED_BID),
     ("filter_equal", J.header_records, Q.HEADER_RECORDS),
