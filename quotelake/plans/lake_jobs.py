@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.operators import anti_join_keys, deduplicate, null_safe_join_condition
+from quotelake.functions import epoch_seconds, epoch_utc_day
+from quotelake.operators import anti_join_keys, deduplicate, first_row_header, null_safe_join_condition
 from quotelake.plans import bronze as B
 from quotelake.plans import catalog as C
 from quotelake.plans import records as R
 from quotelake.plans import responses as S
 from quotelake.sources import lake
 from quotelake.sources.bodies import classify_responses, explode_records
-from quotelake.tables import BRONZE_COLUMNS, RAW_COLUMNS, read_table
+from quotelake.tables import BRONZE_COLUMNS, HEADER_FIELDS, RAW_COLUMNS, read_table
 
 RAW_TABLE = "quote_records"
 BRONZE_TABLE = "quotes"
@@ -224,14 +225,23 @@ def refresh_bronze_increment(spark: SparkSession, records: DataFrame, root: str,
 def rebuild_touched_days(landed: DataFrame, new: DataFrame, bronze_path: str) -> None:
     """Rebuild the bronze day partitions that records in ``new`` can affect, over all ``landed`` records.
 
-    ``new`` must be part of ``landed``. Its fetches are the ones whose header may have changed;
-    every UTC day holding a record of those fetches is rebuilt and overwritten, no other day.
+    ``new`` must be part of ``landed``. Its fetches are the ones whose header may have changed, so
+    every UTC day holding a record of those fetches is rebuilt, and no other day. The work is kept
+    to what those days need: the set of days is broadcast (a set of calendar dates, so bounded by
+    the date range whatever the data volume), only records on those days are typed and ranked, and
+    headers are looked up only for the fetches those records belong to. When ``landed`` is
+    partitioned by ``day`` the day filter prunes partitions.
     """
-    typed = B.typed_records(landed)
+    day = "day" if "day" in landed.columns else None
+    with_day = landed if day else landed.withColumn("day", epoch_utc_day(epoch_seconds("timestamp")))
     touched = new.select("fetch_id").distinct()
-    days = typed.join(touched, "fetch_id", "left_semi").select(F.col("day").alias("__day")).distinct()
-    affected = typed.join(days, null_safe_join_condition(typed, days, ["day"], ["__day"]), "left_semi")
-    rebuilt = B.bronze_from_typed(affected).select(*BRONZE_COLUMNS, "day")
+    days = with_day.join(touched, "fetch_id", "left_semi").select(F.col("day").alias("__day")).distinct()
+    days = F.broadcast(days)
+    on_days = with_day.join(days, null_safe_join_condition(with_day, days, ["day"], ["__day"]), "left_semi")
+    fetches = on_days.select("fetch_id").distinct()
+    header = first_row_header(landed.join(fetches, "fetch_id", "left_semi"), HEADER_FIELDS, B.FETCH_ORDER, ["fetch_id"])
+    filled = on_days.drop(*HEADER_FIELDS).join(header, "fetch_id", "left")
+    rebuilt = B.bronze_from_typed(B.type_quotes(filled.drop("day"))).select(*BRONZE_COLUMNS, "day")
     lake.overwrite_partitions(rebuilt, bronze_path, ["day"])
 
 

@@ -4,7 +4,8 @@
   each batch is written into its own ``batch_id`` partition with dynamic partition overwrite, so
   replaying a batch after a failure rewrites the same rows instead of adding them again.
 * ``start_bronze_upkeep`` - raw records -> day-partitioned bronze. Late records are never
-  dropped: each batch is added to a landed copy and every UTC day its fetches touch is rebuilt.
+  dropped: each batch is added to a landed copy partitioned by quote day (and batch, so a
+  replayed batch rewrites its own files), and every UTC day its fetches touch is rebuilt.
   An optional hook runs after each batch (the latest-quote table uses it).
 * ``start_feed_health`` / ``start_hourly_landing_counts`` - running aggregates kept in the
   streaming state store, each batch publishing the complete result table.
@@ -16,8 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions import epoch_seconds, epoch_utc_day
 from quotelake.plans import lake_jobs as LJ
 from quotelake.plans import reports as P
 from quotelake.sources import lake
@@ -79,12 +82,18 @@ def start_bronze_upkeep(
     bronze_path = lake.table_path(root, "bronze", LJ.BRONZE_TABLE)
     records = _file_stream(spark, source_dir, schema, max_files)
     columns = [f.name for f in schema.fields]
+    landed_schema = T.StructType(
+        [*schema.fields, T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType())]
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lake.overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), landed_path, [BATCH])
-        landed_all = lake.read_path(spark, landed_path)
-        landed = landed_all.select(*columns)
-        new = landed_all.where(F.col(BATCH) == batch_id).select(*columns)
+        stamped = batch.withColumns(
+            {"day": epoch_utc_day(epoch_seconds("timestamp")), BATCH: F.lit(batch_id).cast("bigint")}
+        )
+        lake.overwrite_partitions(stamped, landed_path, ["day", BATCH])
+        landed_all = lake.read_path(spark, landed_path, schema=landed_schema)
+        landed = landed_all.select(*columns, "day")
+        new = landed_all.where(F.col(BATCH) == batch_id).select(*columns, "day")
         LJ.rebuild_touched_days(landed, new, bronze_path)
         if after_batch is not None:
             after_batch(spark, root)
