@@ -50,3 +50,23 @@ def test_delta_is_never_replaced_silently(spark):
         pytest.skip("Delta is installed here")
     with pytest.raises(RuntimeError):
         lake.overwrite_table(spark.range(1), tempfile.mkdtemp(), "raw", "t", fmt="delta")
+
+
+def test_landing_that_yields_nothing_fails_and_changes_nothing(spark):
+    from quotelake.plans.lake_jobs import land_raw
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    # Responses made up for the test: one real array, then a run where every body is empty or broken.
+    first = spark.createDataFrame(
+        [(1, 7, 200, '[{"code":"EUR","bid":"5.1","timestamp":"1704304800"}]')],
+        "response_id long, feed_id long, status int, body string",
+    )
+    land_raw(first, root, require_records=True)
+    empty = spark.createDataFrame(
+        [(2, 7, 200, "[]"), (3, 7, 500, "<html>"), (4, 7, None, None)],
+        "response_id long, feed_id long, status int, body string",
+    )
+    with pytest.raises(RuntimeError):
+        land_raw(empty, root, require_records=True)
+    raw = lake.read_table(spark, root, "raw", "quote_records")
+    assert [(r.response_id, r.code) for r in raw.collect()] == [(1, "EUR")]
