@@ -31,13 +31,10 @@ LAKE_ROOT_CONF = "quotelake.lake.root"
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, registering a local scratch one only when none is set."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="quotelake-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", d)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+        spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quotelake-checkpoints-"))
+    return (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def lake_root(spark: SparkSession) -> str:
