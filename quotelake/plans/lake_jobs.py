@@ -7,6 +7,8 @@ a caller sees is what was committed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -223,26 +225,48 @@ def refresh_bronze_increment(spark: SparkSession, records: DataFrame, root: str,
 
 
 def rebuild_touched_days(landed: DataFrame, new: DataFrame, bronze_path: str) -> None:
-    """Rebuild the bronze day partitions that records in ``new`` can affect, over all ``landed`` records.
-
-    ``new`` must be part of ``landed``. Its fetches are the ones whose header may have changed, so
-    every UTC day holding a record of those fetches is rebuilt, and no other day. The work is kept
-    to what those days need: the set of days is broadcast (a set of calendar dates, so bounded by
-    the date range whatever the data volume), only records on those days are typed and ranked, and
-    headers are looked up only for the fetches those records belong to. When ``landed`` is
-    partitioned by ``day`` the day filter prunes partitions.
+    """Upsert into the day-partitioned bronze table the pair-days that records in ``new`` can change.
+
+    ``new`` must be part of ``landed``. A new record can change the header of its whole fetch, so
+    the affected keys are the (code, codein, day) of every record of the touched fetches, plus the
+    keys whose stored winner came from a touched fetch (its record may have moved to another key).
+    Winners are recomputed for those keys only, over all landed records; every other stored row
+    is carried over unchanged. Only the days holding affected keys are rewritten (copy on write),
+    from a staged copy, since a plan never overwrites what it reads.
+
+    The work stays proportional to the touched days: the set of days is broadcast (calendar dates,
+    bounded by the date range whatever the volume), only records on those days are typed, and
+    headers are looked up only for their fetches. When ``landed`` is partitioned by ``day`` the day
+    filter prunes partitions.
     """
-    day = "day" if "day" in landed.columns else None
-    with_day = landed if day else landed.withColumn("day", epoch_utc_day(epoch_seconds("timestamp")))
+    spark = landed.sparkSession
+    keys = list(B.BRONZE_KEYS)
+    with_day = landed if "day" in landed.columns else landed.withColumn("day", epoch_utc_day(epoch_seconds("timestamp")))
     touched = new.select("fetch_id").distinct()
     days = with_day.join(touched, "fetch_id", "left_semi").select(F.col("day").alias("__day")).distinct()
     days = F.broadcast(days)
     on_days = with_day.join(days, null_safe_join_condition(with_day, days, ["day"], ["__day"]), "left_semi")
     fetches = on_days.select("fetch_id").distinct()
     header = first_row_header(landed.join(fetches, "fetch_id", "left_semi"), HEADER_FIELDS, B.FETCH_ORDER, ["fetch_id"])
-    filled = on_days.drop(*HEADER_FIELDS).join(header, "fetch_id", "left")
-    rebuilt = B.bronze_from_typed(B.type_quotes(filled.drop("day"))).select(*BRONZE_COLUMNS, "day")
-    lake.overwrite_partitions(rebuilt, bronze_path, ["day"])
+    typed = B.type_quotes(on_days.drop(*HEADER_FIELDS).join(header, "fetch_id", "left").drop("day"))
+
+    affected = typed.join(touched, "fetch_id", "left_semi").select(*keys)
+    stored = None
+    if lake.path_exists(spark, bronze_path):
+        stored = lake.read_path(spark, bronze_path, schema=BRONZE_TABLE_SCHEMA)
+        stored = stored.join(days, null_safe_join_condition(stored, days, ["day"], ["__day"]), "left_semi")
+        affected = affected.unionByName(stored.join(touched, "fetch_id", "left_semi").select(*keys))
+    affected = affected.distinct().select(*[F.col(k).alias(f"__a_{k}") for k in keys])
+    in_affected = null_safe_join_condition(typed, affected, keys, [f"__a_{k}" for k in keys])
+    winners = B.bronze_from_typed(typed.join(affected, in_affected, "left_semi")).select(*BRONZE_COLUMNS, "day")
+    if stored is not None:
+        kept = stored.join(affected, null_safe_join_condition(stored, affected, keys, [f"__a_{k}" for k in keys]), "left_anti")
+        winners = winners.unionByName(kept.select(*BRONZE_COLUMNS, "day"))
+    parent, name = bronze_path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    winners.write.parquet(staging)
+    lake.overwrite_partitions(lake.read_path(spark, staging, schema=BRONZE_TABLE_SCHEMA), bronze_path, ["day"])
+    lake.remove_staging(spark, staging)
 
 
 BRONZE_TABLE_SCHEMA = T.StructType(

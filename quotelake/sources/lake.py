@@ -113,6 +113,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created itself earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def _parent_and_name(path: str) -> tuple[str, str]:
     parent, _, name = path.rstrip("/").rpartition("/")
     return parent, name
