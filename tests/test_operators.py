@@ -177,3 +177,24 @@ def test_copy_numbers_are_one_to_count_in_small_chunks(spark):
     out = spread_copy_numbers(count_identical(df), chunk=3)
     got = sorted((r.x or "", r.row_copy) for r in out.collect())
     assert got == sorted([("a", i) for i in range(1, 11)] + [("b", 1), ("b", 2), ("", 1)])
+
+
+def test_deduplicate_keeps_an_input_column_named_rank_and_null_keys_group(spark):
+    df = spark.createDataFrame([(None, 1, "a"), (None, 2, "b"), ("K", 3, "c")], "k string, v long, rank string")
+    out = sorted((tuple(r) for r in deduplicate(df, ["k"], [F.col("v").desc()]).collect()), key=repr)
+    assert out == sorted([(None, 2, "b"), ("K", 3, "c")], key=repr)
+
+
+def test_stored_bronze_reads_back_newest_first_with_null_instants_last(spark):
+    import tempfile
+
+    from quotelake.plans.lake_jobs import store_bronze
+
+    rows = [
+        _rec(1, 10, 0, "1704304800", "EUR", "BRL"),
+        _rec(2, 11, 0, "1704218400", "EUR", "BRL"),
+        _rec(3, 12, 0, "junk", "EUR", "BRL"),
+        _rec(4, 13, 0, "1704400000", "USD", "BRL"),
+    ]
+    out = store_bronze(bronze_quotes(_records(spark, rows)), tempfile.mkdtemp(prefix="bronze-"))
+    assert [r.record_id for r in out.collect()] == [4, 1, 2, 3]
