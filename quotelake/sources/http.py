@@ -2,8 +2,10 @@
 
 The request URL is ``<url>/<num_days>``, exactly as stored (a trailing slash in ``url`` gives
 ``//``). Rows without a url or day count get an error and send nothing. Requests are spread over
-``parallelism`` tasks (which also caps concurrent connections) and each has a bounded timeout and
-a bounded number of retries with exponential backoff on connection errors, 429 and 5xx.
+``parallelism`` tasks (the cluster's default parallelism unless given), each task keeping up to
+``concurrency`` requests in flight, so at most parallelism x concurrency connections are open.
+Each request has a bounded timeout and a bounded number of retries with exponential backoff on
+connection errors, 429 and 5xx.
 
 A fetch is an external side effect, so callers store its result once (``fetch_and_store``) and
 parse the stored copy; a lazy DataFrame would otherwise fetch again on every action.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import time
 import urllib.error
+from concurrent.futures import ThreadPoolExecutor
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -74,22 +77,22 @@ def fetch_feeds(
     retries: int = 2,
     backoff: float = 0.5,
     parallelism: int | None = None,
+    concurrency: int = 8,
 ) -> DataFrame:
     """One response row per request row: feed_id, request_url, status, body, error (lazy)."""
-    urls = request_urls(requests)
-    if parallelism:
-        urls = urls.repartition(parallelism)
+    urls = request_urls(requests).repartition(parallelism or requests.sparkSession.sparkContext.defaultParallelism)
+
+    def one(feed_id, url):
+        if url is None or pd.isna(url):
+            return (feed_id, None, None, None, "request not sent: url or num_days missing")
+        return (feed_id, url, *fetch_one(url, transport, timeout, retries, backoff))
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for feed_id, url in zip(pdf["feed_id"], pdf["request_url"]):
-                if url is None or pd.isna(url):
-                    out.append((feed_id, None, None, None, "request not sent: url or num_days missing"))
-                else:
-                    out.append((feed_id, url, *fetch_one(url, transport, timeout, retries, backoff)))
-            frame = pd.DataFrame(out, columns=["feed_id", "request_url", "status", "body", "error"])
-            yield frame.astype({"feed_id": "int64", "status": "Int32"})
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                out = list(pool.map(one, pdf["feed_id"], pdf["request_url"]))
+                frame = pd.DataFrame(out, columns=["feed_id", "request_url", "status", "body", "error"])
+                yield frame.astype({"feed_id": "int64", "status": "Int32"})
 
     return urls.mapInPandas(fetch_batches, RESPONSE_SCHEMA)
 
