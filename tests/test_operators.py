@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
