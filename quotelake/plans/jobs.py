@@ -365,3 +365,8 @@ def infer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quotelake.sources.bodies import infer_record_table
 
     return infer_record_table(S.dedupe_responses(_responses(spark, tables_dir)))
+
+
+def feed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request table of the fetch job: active feeds without catalogue problems, one per definition."""
+    return C.request_table(_feeds(spark, tables_dir), _codes(spark, tables_dir))

@@ -334,3 +334,15 @@ SELECT {BRONZE_COLS}, local_day FROM (
   SELECT *, CAST(timezone('America/Sao_Paulo', datetime) AS DATE) AS local_day FROM typed)
 QUALIFY row_number() OVER (PARTITION BY code, codein, local_day
                            ORDER BY datetime DESC NULLS LAST, feed_id, fetch_id, pos, record_id) = 1"""
+
+FEED_REQUESTS = """
+WITH n AS (SELECT *, CASE WHEN regexp_full_match(replace(upper(trim(pair)), '/', '-'), '[A-Z]{3}-[A-Z]{3}')
+                          THEN replace(upper(trim(pair)), '/', '-') END AS norm_pair FROM quote_feeds),
+bad AS (SELECT feed_id FROM n
+        WHERE norm_pair IS NULL
+           OR NOT (norm_pair[1:3] IN (SELECT code FROM currency_codes) AND norm_pair[5:7] IN (SELECT code FROM currency_codes))
+           OR url IS NULL OR url IS DISTINCT FROM 'https://' || provider || '/json/daily/' || norm_pair
+           OR num_days IS NULL OR num_days < 1)
+SELECT feed_id, provider, pair, url, num_days, active, created_at FROM n
+WHERE active AND feed_id NOT IN (SELECT feed_id FROM bad)
+QUALIFY row_number() OVER (PARTITION BY provider, norm_pair ORDER BY feed_id) = 1"""

@@ -56,6 +56,7 @@ CASES = [
     ("derive_columns", J.derive_typed_bid, Q.DERIVE_TYPED_BID),
     ("filter_equal", J.header_records, Q.HEADER_RECORDS),
     ("sort_descending", J.bronze_newest_first, Q.BRONZE_NEWEST_FIRST),
+    ("feed_requests", J.feed_requests, Q.FEED_REQUESTS),
 ]
 
 
