@@ -189,17 +189,18 @@ def _window(df: DataFrame, column: str, after, upto) -> DataFrame:
 def append_new_responses(spark: SparkSession, responses: DataFrame, root: str, upto=None, commit: bool = True) -> DataFrame:
     """One incremental landing run: responses received after the committed marker, up to ``upto``.
 
-    Records are appended to the raw table unless their response already landed (a rerun after a
-    stop between the append and the marker therefore adds nothing twice); bad responses go to the
-    quarantine; then the marker moves to ``upto``. Returns the new records.
+    Records are appended to the raw table unless that record (response_id, pos) already landed:
+    a rerun after a stop anywhere in the run, even one that left part of a response written, adds
+    each missing record once and nothing twice. Bad responses go to the quarantine; then the marker
+    moves to ``upto``. Returns the new records.
     """
     marker = lake.table_path(root, "_state", "raw_incremental")
     raw_path = lake.table_path(root, "raw", RAW_TABLE)
     batch = _window(responses, "received_at", read_marker(spark, marker), upto)
     records = S.raw_records(batch)
     if lake.path_exists(spark, raw_path):
-        landed = lake.read_path(spark, raw_path).select("response_id").distinct()
-        records = records.join(landed, "response_id", "left_anti").select(*RAW_COLUMNS)
+        landed = lake.read_path(spark, raw_path).select("response_id", "pos")
+        records = records.join(landed, ["response_id", "pos"], "left_anti").select(*RAW_COLUMNS)
     lake.append_table(records, raw_path)
     lake.append_table(S.quarantined_responses(batch), lake.table_path(root, "quarantine", "feed_responses"))
     if commit:

@@ -119,3 +119,35 @@ def test_record_schema_matches_brute_force(spark, scale):
     df = S.infer_record_schema(spark.read.parquet(os.path.join(data_dir(scale), "feed_responses.parquet")))
     got = sorted((r.field, r.n_records, r.n_null, list(r.kinds)) for r in df.collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_schema_by_provider_matches_brute_force(spark, scale):
+    feeds = {r["feed_id"]: r["provider"] for r in pq.read_table(os.path.join(data_dir(scale), "quote_feeds.parquet")).to_pylist()}
+    seen, stats = set(), {}
+    for r in _responses(scale):
+        if r["response_id"] in seen:
+            continue
+        seen.add(r["response_id"])
+        provider = feeds.get(r["feed_id"])
+        if provider is None:
+            continue
+        for e in _decode(r["body"], literal_numbers=False) or []:
+            if not isinstance(e, dict):
+                continue
+            for k, v in e.items():
+                n, kinds, first, last = stats.get((provider, k), (0, set(), None, None))
+                t = r["received_at"]
+                first = t if first is None or (t is not None and t < first) else first
+                last = t if last is None or (t is not None and t > last) else last
+                stats[(provider, k)] = (n + 1, kinds | ({_kind(v)} if v is not None else set()), first, last)
+    expected = sorted(
+        (p, k, n, sorted(kinds), first.replace(tzinfo=None) if first else None, last.replace(tzinfo=None) if last else None)
+        for (p, k), (n, kinds, first, last) in stats.items()
+    )
+    df = S.schema_by_provider(
+        spark.read.parquet(os.path.join(data_dir(scale), "feed_responses.parquet")),
+        spark.read.parquet(os.path.join(data_dir(scale), "quote_feeds.parquet")),
+    )
+    got = sorted((r.provider, r.field, r.n_records, list(r.kinds), r.first_seen, r.last_seen) for r in df.collect())
+    assert got == expected

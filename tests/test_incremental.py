@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from quotelake.plans import lake_jobs as LJ
 from quotelake.plans.bronze import bronze_quotes
+from quotelake.tables import QUOTE_FIELDS
 
 COLS = (
     "record_id long, fetch_id long, feed_id long, pos long, landed_at timestamp, ask string, bid string, code string, "
@@ -46,3 +49,24 @@ def test_rerun_of_a_run_changes_nothing(spark):
     LJ.refresh_bronze_increment(spark, records, root, dt.datetime(2025, 1, 4))
     got = sorted(tuple(r) for r in LJ.read_bronze_table(spark, root).collect())
     assert got == sorted(tuple(r) for r in bronze_quotes(records).collect())
+
+
+def test_rerun_after_a_partial_append_lands_each_record_once(spark):
+    from quotelake.sources import lake
+
+    # Responses made up for the test; the first run's append is cut short after one record.
+    responses = spark.createDataFrame(
+        [
+            (1, 7, dt.datetime(2025, 1, 2), 200, '[{"code":"EUR","bid":"5.1"},{"bid":"5.2"},{"bid":"5.3"}]'),
+            (2, 7, dt.datetime(2025, 1, 2), 200, '[{"code":"USD","bid":"4.9"}]'),
+        ],
+        "response_id long, feed_id long, received_at timestamp, status int, body string",
+    )
+    root = tempfile.mkdtemp(prefix="rawinc-")
+    partial = spark.createDataFrame([(1, 7, 0)], "response_id long, feed_id long, pos long")
+    partial = partial.select("response_id", "feed_id", "pos", *[F.lit(None).cast("string").alias(c) for c in QUOTE_FIELDS])
+    partial = partial.withColumn("code", F.lit("EUR")).withColumn("bid", F.lit("5.1"))
+    lake.append_table(partial, lake.table_path(root, "raw", LJ.RAW_TABLE))
+    LJ.append_new_responses(spark, responses, root, dt.datetime(2025, 1, 3))
+    raw = lake.read_path(spark, lake.table_path(root, "raw", LJ.RAW_TABLE))
+    assert sorted((r.response_id, r.pos, r.bid) for r in raw.collect()) == [(1, 0, "5.1"), (1, 1, "5.2"), (1, 2, "5.3"), (2, 0, "4.9")]
