@@ -42,17 +42,16 @@ def fill_from_first(
 ) -> DataFrame:
     """Replace ``columns`` on every row with the values of the first row of its ``by`` group.
 
-    Column order and types are kept. With no ``by`` the whole table is one group; its single header
-    row is broadcast, which is safe because it is exactly one row.
+    Column order and types are kept. With no ``by`` the whole table is one group and each filled
+    value is a scalar subquery over the single header row.
     """
     header = first_row_header(df, columns, order_by, by)
+    if not by:
+        return df.select(*[header.select(c).scalar().alias(c) if c in columns else F.col(c) for c in df.columns])
     renamed = header.select(*[F.col(k).alias(f"__by_{k}") for k in by], *[F.col(c).alias(f"__first_{c}") for c in columns])
     rest = df.drop(*columns)
-    if by:
-        cond = null_safe_join_condition(rest, renamed, by, [f"__by_{k}" for k in by])
-        joined = rest.join(renamed, cond, "left")
-    else:
-        joined = rest.crossJoin(F.broadcast(renamed))
+    cond = null_safe_join_condition(rest, renamed, by, [f"__by_{k}" for k in by])
+    joined = rest.join(renamed, cond, "left")
     return joined.select(
         *[F.col(f"__first_{c}").alias(c) if c in columns else F.col(c) for c in df.columns]
     )

@@ -21,3 +21,4 @@ def anti_join_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> Da
     renamed = keys_df.select(*[keys_df[k].alias(f"__k_{k}") for k in keys]).distinct()
     cond = reduce(lambda a, b: a & b, [df[k] == renamed[f"__k_{k}"] for k in keys])
     return df.join(renamed, cond, "left_anti")
+

@@ -159,9 +159,9 @@ def daily_landing_volume(records: DataFrame) -> DataFrame:
 def stale_feeds(feeds: DataFrame, records: DataFrame, max_days: int = 7) -> DataFrame:
     """Active feeds whose newest quote is missing or more than ``max_days`` behind the newest of all."""
     per_feed = with_datetime(records).groupBy("feed_id").agg(F.max("datetime").alias("last_datetime"))
-    as_of = per_feed.agg(F.max("last_datetime").alias("as_of"))
+    as_of = per_feed.agg(F.max("last_datetime")).scalar()
     active = feeds.where(F.col("active")).select("feed_id")
-    joined = active.join(per_feed, "feed_id", "left").crossJoin(F.broadcast(as_of))
+    joined = active.join(per_feed, "feed_id", "left").withColumn("as_of", as_of)
     behind = seconds_between("last_datetime", "as_of")
     return joined.where(F.col("last_datetime").isNull() | (behind > max_days * 86400)).select(
         "feed_id", "last_datetime", F.floor(behind / 86400).cast("bigint").alias("days_behind")
@@ -187,10 +187,8 @@ def heavy_feeds(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Feeds holding at least ``share`` of all records, with their record counts.
 
     Counting per feed is a partial aggregate (one row per feed per map task), so the count is
-    exact at no more cost than a sketch; the total is a one-row aggregate joined by broadcast.
+    exact at no more cost than a sketch; the total is a scalar subquery over those counts.
     """
     per_feed = records.groupBy("feed_id").agg(F.count(F.lit(1)).alias("est_records"))
-    total = per_feed.agg(F.sum("est_records").alias("__n"))
-    return per_feed.crossJoin(F.broadcast(total)).where(F.col("est_records") >= F.col("__n") * share).select(
-        "feed_id", "est_records"
-    )
+    total = per_feed.agg(F.sum("est_records")).scalar()
+    return per_feed.where(F.col("est_records") >= total * share)

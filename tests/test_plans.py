@@ -46,3 +46,14 @@ def test_top_rows_are_a_bounded_sort(spark):
 
 def test_data_folder_is_configured():
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+def test_no_batch_query_plans_a_cartesian_or_nested_loop_join(spark):
+    import inspect
+
+    tables = data_dir("sf0.001")
+    for name, job in inspect.getmembers(J, inspect.isfunction):
+        if job.__module__ != J.__name__ or name.startswith("_") or name in ("target_order", "target_latest", "crossrate_closure"):
+            continue
+        plan = _plan(job(spark, tables))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
