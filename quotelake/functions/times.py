@@ -27,9 +27,8 @@ def _col(c: Column | str) -> Column:
 
 def epoch_seconds(text: Column | str) -> Column:
     """BIGINT epoch seconds of a text, fraction dropped; NULL if unusable or outside years 1-9999."""
-    trimmed = F.trim(_col(text))
-    whole = F.regexp_extract(trimmed, EPOCH_TEXT, 1).try_cast("bigint")
-    seconds = F.when(trimmed.rlike(EPOCH_TEXT), whole)
+    # No match extracts '', which try_cast turns into NULL, so one regex evaluation suffices.
+    seconds = F.regexp_extract(F.trim(_col(text)), EPOCH_TEXT, 1).try_cast("bigint")
     return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)
 
 
