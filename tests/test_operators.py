@@ -197,3 +197,30 @@ def test_stored_bronze_reads_back_newest_first_with_null_instants_last(spark):
     ]
     out = store_bronze(bronze_quotes(_records(spark, rows)), tempfile.mkdtemp(prefix="bronze-"))
     assert [r.record_id for r in out.collect()] == [4, 1, 2, 3]
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 4),
+            st.integers(0, 3),
+            st.sampled_from(["1704304800", "1704247200", "1704218400", "junk", None]),
+            st.sampled_from(["EUR", "USD", " EUR", None]),
+            st.sampled_from(["BRL", None]),
+            st.sampled_from(["5.1", "n/a", "", " 4.9 ", None]),
+        ),
+        min_size=1,
+        max_size=25,
+    ),
+    st.integers(1, 5),
+)
+def test_bronze_ignores_row_order_and_partitioning(spark, rows, parts):
+    # Records made up for the test: a few fetches with missing headers, junk epochs and prices.
+    data = [_rec(i, fetch, pos, ts, code, codein, bid) for i, (fetch, pos, ts, code, codein, bid) in enumerate(rows)]
+    df = _records(spark, data)
+    a = sorted((tuple(r) for r in bronze_quotes(df).collect()), key=repr)
+    b = sorted((tuple(r) for r in bronze_quotes(df.orderBy(F.rand(7)).repartition(parts)).collect()), key=repr)
+    assert a == b
+    keys = [(r[4], r[5], r[14].date() if r[14] else None) for r in a]
+    assert len(keys) == len(set(keys))
