@@ -10,7 +10,8 @@ writers:
   rows are rewritten;
 * ``replace_table`` - write a complete new version beside the table, check it, then swap it in
   with two renames, so readers never see a half-written table and a failed write leaves the old
-  version in place. The replaced version is kept under ``<layer>/_previous/``.
+  version in place. The replaced version is kept under ``<layer>/_previous/``. Delta tables are
+  replaced by one overwrite commit instead.
 
 The lake root comes from the session: ``quotelake.lake.root`` if set, else a folder under the
 cluster's ``spark.checkpoint.dir``. Only when neither is set (a local run) is a scratch folder
@@ -138,6 +139,13 @@ def replace_table(
     elsewhere first, so the plan never reads what it overwrites.
     """
     spark = df.sparkSession
+    if fmt == "delta":
+        # Delta commits an overwrite atomically through its log and reads a snapshot, so the new
+        # version is checked first and then written in one commit.
+        if validate is not None:
+            validate(df)
+        _writer(df, fmt, "overwrite", partition_by).save(path)
+        return path
     parent, name = _parent_and_name(path)
     tag = uuid.uuid4().hex[:12]
     staging = f"{parent}/_staging/{name}-{tag}"
