@@ -21,10 +21,8 @@ from quotelake.tables import QUOTE_FIELDS, RAW_COLUMNS
 
 def response_validation(responses: DataFrame) -> DataFrame:
     """One row per response_id: its outcome, object records carried, and how many copies arrived."""
-    classified = classify_responses(dedupe_responses(responses))
-    return classified.join(count_copies(responses), "response_id").select(
-        "response_id", "feed_id", "status", "outcome", "n_records", "copies"
-    )
+    classified = classify_responses(count_identical(responses, "copies"))
+    return classified.select("response_id", "feed_id", "status", "outcome", "n_records", "copies")
 
 
 def oversized_responses(responses: DataFrame) -> DataFrame:

@@ -73,13 +73,13 @@ def explode_records(
 
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id; copies of a response are identical, so any one stands for all."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response_id.
 
-
-def count_copies(responses: DataFrame) -> DataFrame:
-    """One row per response_id with ``copies``, the number of rows carrying it."""
-    return responses.groupBy("response_id").agg(F.count(F.lit(1)).alias("copies"))
+    Rows sharing a response_id are exact copies, so whole-row ``distinct`` removes them. It is a
+    hash aggregate keyed on the row, combined map-side; a ``dropDuplicates`` on the id alone would
+    instead sort every body to pick a first value.
+    """
+    return responses.distinct()
 
 
 def count_identical(rows: DataFrame, name: str = "__copies") -> DataFrame:
