@@ -9,9 +9,8 @@ from quotelake.functions import instant_utc_day
 from quotelake.sources.bodies import (
     SUCCESS_OUTCOMES,
     classify_responses,
-    count_copies,
-    dedupe_responses,
     count_identical,
+    dedupe_responses,
     explode_records,
     record_fields,
     spread_copy_numbers,
