@@ -370,3 +370,9 @@ def infer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request table of the fetch job: active feeds without catalogue problems, one per definition."""
     return C.request_table(_feeds(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def pair_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair: days covered and quoted, feeds quoting it, and its latest bronze bid."""
+    records = _records(spark, tables_dir)
+    return P.pair_inventory(B.bronze_rows_with_day(records), B.bronze_quotes_per_feed(records))

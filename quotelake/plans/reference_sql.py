@@ -346,3 +346,15 @@ bad AS (SELECT feed_id FROM n
 SELECT feed_id, provider, pair, url, num_days, active, created_at FROM n
 WHERE active AND feed_id NOT IN (SELECT feed_id FROM bad)
 QUALIFY row_number() OVER (PARTITION BY provider, norm_pair ORDER BY feed_id) = 1"""
+
+PAIR_INVENTORY = TYPED_AND_BRONZE_CTES + """
+, per_feed AS (
+  SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY feed_id, code, codein, day
+                                                 ORDER BY datetime DESC NULLS LAST, fetch_id, pos, record_id) = 1)
+, f AS (SELECT code, codein, count(DISTINCT feed_id) AS feeds FROM per_feed
+        WHERE code IS NOT NULL AND codein IS NOT NULL GROUP BY ALL)
+SELECT b.code, b.codein, min(b.day) AS first_day, max(b.day) AS last_day, count(b.day) AS days_quoted,
+  coalesce(any_value(f.feeds), 0) AS feeds,
+  arg_max(b.bid, b.datetime) FILTER (WHERE b.bid IS NOT NULL AND b.datetime IS NOT NULL) AS latest_bid
+FROM bronze b LEFT JOIN f ON f.code = b.code AND f.codein = b.codein
+WHERE b.code IS NOT NULL AND b.codein IS NOT NULL GROUP BY b.code, b.codein"""

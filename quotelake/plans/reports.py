@@ -212,3 +212,25 @@ def crossrate_closure(bronze: DataFrame, max_rounds: int | None = None) -> DataF
         F.col("day").isNotNull() & (F.col("bid") > 0) & (F.col("code") != F.col("codein"))
     ).select("day", "code", "codein", F.col("bid").alias("rate"))
     return rate_closure(edges, max_rounds)
+
+
+def pair_inventory(bronze: DataFrame, per_feed: DataFrame) -> DataFrame:
+    """Per pair: first and last bronze day, days quoted, feeds quoting it, and the latest known bid.
+
+    ``per_feed`` is the per-feed bronze table (one quote per feed, pair and day), from which the
+    number of distinct feeds is taken.
+    """
+    rows = _with_pair(bronze)
+    # The most recent non-NULL bid: rows without a bid or an instant get a NULL ordering, which max_by skips.
+    priced = F.col("bid").isNotNull() & F.col("datetime").isNotNull()
+    latest = F.max_by("bid", F.when(priced, F.col("datetime")))
+    summary = rows.groupBy(*PAIR).agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("day").alias("days_quoted"),
+        latest.alias("latest_bid"),
+    )
+    feeds = _with_pair(per_feed).groupBy(*PAIR).agg(F.count_distinct("feed_id").alias("feeds"))
+    return summary.join(feeds, list(PAIR), "left").select(
+        *PAIR, "first_day", "last_day", "days_quoted", F.coalesce("feeds", F.lit(0)).cast("bigint").alias("feeds"), "latest_bid"
+    )

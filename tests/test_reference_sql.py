@@ -57,6 +57,7 @@ CASES = [
     ("filter_equal", J.header_records, Q.HEADER_RECORDS),
     ("sort_descending", J.bronze_newest_first, Q.BRONZE_NEWEST_FIRST),
     ("feed_requests", J.feed_requests, Q.FEED_REQUESTS),
+    ("pair_inventory", J.pair_inventory, Q.PAIR_INVENTORY),
 ]
 
 
