@@ -376,3 +376,12 @@ def pair_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair: days covered and quoted, feeds quoting it, and its latest bronze bid."""
     records = _records(spark, tables_dir)
     return P.pair_inventory(B.bronze_rows_with_day(records), B.bronze_quotes_per_feed(records))
+
+
+def pair_day_revisions(spark: SparkSession, tables_dir: str, window_days: int = 20) -> DataFrame:
+    """Pair-days that records landed in the last ``window_days`` days (before the newest landing) revised."""
+    records = _records(spark, tables_dir)
+    window_micros = window_days * 86400 * 1_000_000
+    cutoff = records.agg(F.max(F.unix_micros("landed_at")) - window_micros).scalar()
+    before = B.bronze_rows_with_day(records.where(F.unix_micros("landed_at") <= cutoff))
+    return P.pair_day_revisions(before, B.bronze_rows_with_day(records))

@@ -4,17 +4,18 @@ These are independent statements of each job's result, used by the test suite to
 Spark plans. The shared prefix derives typed and bronze quotes the way the bronze job defines them.
 """
 
-# Typed raw records (header filled per fetch, prices and epoch typed) and bronze quotes.
-TYPED_AND_BRONZE_CTES = r"""
-WITH filled AS (
+# Typed raw records (header filled per fetch, prices and epoch typed) and bronze quotes, as CTEs
+# named <prefix>filled, <prefix>secs, <prefix>typed and <prefix>bronze over a source relation.
+_TYPED_AND_BRONZE_TEMPLATE = r"""
+{p}filled AS (
   SELECT * REPLACE (first_value(code) OVER w AS code, first_value(codein) OVER w AS codein,
                     first_value(name) OVER w AS name)
-  FROM quote_records WINDOW w AS (PARTITION BY fetch_id ORDER BY pos, record_id)
-), secs AS (
+  FROM {source} WINDOW w AS (PARTITION BY fetch_id ORDER BY pos, record_id)
+), {p}secs AS (
   SELECT *, CASE WHEN regexp_full_match(trim(timestamp), '-?[0-9]+(\.[0-9]+)?')
                  THEN TRY_CAST(regexp_extract(trim(timestamp), '^(-?[0-9]+)', 1) AS BIGINT) END AS s0
-  FROM filled
-), typed AS (
+  FROM {p}filled
+), {p}typed AS (
   SELECT record_id, fetch_id, feed_id, pos, landed_at, code, codein, name,
     CASE WHEN regexp_full_match(trim(ask), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(ask) AS DOUBLE) END AS ask,
     CASE WHEN regexp_full_match(trim(bid), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(bid) AS DOUBLE) END AS bid,
@@ -25,15 +26,22 @@ WITH filled AS (
     timestamp,
     to_timestamp(es) AS datetime,
     DATE '1970-01-01' + CAST(floor(es / 86400) AS INTEGER) AS day
-  FROM (SELECT *, CASE WHEN s0 BETWEEN -62135596800 AND 253402300799 THEN s0 END AS es FROM secs)
-), bronze AS (
+  FROM (SELECT *, CASE WHEN s0 BETWEEN -62135596800 AND 253402300799 THEN s0 END AS es FROM {p}secs)
+), {p}bronze AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY code, codein, day
                                  ORDER BY datetime DESC NULLS LAST, feed_id, fetch_id, pos, record_id) AS rn
-    FROM typed) WHERE rn = 1
+    FROM {p}typed) WHERE rn = 1
 )
 """
 
+
+def _typed_and_bronze(source: str, prefix: str = "") -> str:
+    return _TYPED_AND_BRONZE_TEMPLATE.replace("{source}", source).replace("{p}", prefix)
+
+
+TYPED_AND_BRONZE_CTES = "\nWITH " + _typed_and_bronze("quote_records")
+
 BRONZE_COLS = "record_id, fetch_id, feed_id, pos, code, codein, name, ask, bid, high, low, pctChange, varBid, timestamp, datetime"
 
 BRONZE_QUOTES = TYPED_AND_BRONZE_CTES + f"SELECT {BRONZE_COLS} FROM bronze"
@@ -358,3 +366,23 @@ SELECT b.code, b.codein, min(b.day) AS first_day, max(b.day) AS last_day, count(
   arg_max(b.bid, b.datetime) FILTER (WHERE b.bid IS NOT NULL AND b.datetime IS NOT NULL) AS latest_bid
 FROM bronze b LEFT JOIN f ON f.code = b.code AND f.codein = b.codein
 WHERE b.code IS NOT NULL AND b.codein IS NOT NULL GROUP BY b.code, b.codein"""
+
+
+# Bronze over records landed up to 20 days before the newest landing, against bronze over all.
+PAIR_DAY_REVISIONS = (
+    TYPED_AND_BRONZE_CTES
+    + ", "
+    + _typed_and_bronze(
+        "(SELECT * FROM quote_records WHERE epoch_us(landed_at) <= "
+        "(SELECT max(epoch_us(landed_at)) - 1728000000000 FROM quote_records))",
+        "early_",
+    )
+    + """
+SELECT coalesce(o.code, n.code) AS code, coalesce(o.codein, n.codein) AS codein, coalesce(o.day, n.day) AS day,
+  CASE WHEN o.record_id IS NULL THEN 'added' WHEN n.record_id IS NULL THEN 'removed' ELSE 'revised' END AS status,
+  o.record_id AS old_record_id, n.record_id AS new_record_id, o.bid AS old_bid, n.bid AS new_bid
+FROM (SELECT * FROM early_bronze WHERE code IS NOT NULL AND codein IS NOT NULL AND day IS NOT NULL) o
+FULL JOIN (SELECT * FROM bronze WHERE code IS NOT NULL AND codein IS NOT NULL AND day IS NOT NULL) n
+  ON o.code = n.code AND o.codein = n.codein AND o.day = n.day
+WHERE o.record_id IS DISTINCT FROM n.record_id"""
+)

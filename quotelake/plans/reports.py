@@ -234,3 +234,23 @@ def pair_inventory(bronze: DataFrame, per_feed: DataFrame) -> DataFrame:
     return summary.join(feeds, list(PAIR), "left").select(
         *PAIR, "first_day", "last_day", "days_quoted", F.coalesce("feeds", F.lit(0)).cast("bigint").alias("feeds"), "latest_bid"
     )
+
+
+def pair_day_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pair-days whose kept bronze quote differs between two builds (non-NULL keys only).
+
+    status is 'added' (only in ``after``), 'removed' (only in ``before``) or 'revised' (another
+    record kept). Keys kept by the same record in both builds give no row.
+    """
+    keys = ["code", "codein", "day"]
+    old = before.dropna(subset=keys).select(*keys, F.col("record_id").alias("old_record_id"), F.col("bid").alias("old_bid"))
+    new = after.dropna(subset=keys).select(*keys, F.col("record_id").alias("new_record_id"), F.col("bid").alias("new_bid"))
+    both = old.join(new, keys, "full")
+    status = (
+        F.when(F.col("old_record_id").isNull(), F.lit("added"))
+        .when(F.col("new_record_id").isNull(), F.lit("removed"))
+        .when(F.col("old_record_id") != F.col("new_record_id"), F.lit("revised"))
+    )
+    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        *keys, "status", "old_record_id", "new_record_id", "old_bid", "new_bid"
+    )

@@ -53,7 +53,8 @@ def _rows(pdf: pd.DataFrame) -> list[tuple]:
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     rows = df.collect()
     cols = df.columns
-    pdf = pd.DataFrame([r.asDict(recursive=True) for r in rows], columns=cols) if rows else pd.DataFrame(columns=cols)
+    records = [tuple(r) for r in rows]
+    pdf = pd.DataFrame(records, columns=cols, dtype=object) if rows else pd.DataFrame(columns=cols)
     return cols, _rows(pdf)
 
 

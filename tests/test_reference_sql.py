@@ -58,6 +58,7 @@ CASES = [
     ("sort_descending", J.bronze_newest_first, Q.BRONZE_NEWEST_FIRST),
     ("feed_requests", J.feed_requests, Q.FEED_REQUESTS),
     ("pair_inventory", J.pair_inventory, Q.PAIR_INVENTORY),
+    ("pair_day_revisions", J.pair_day_revisions, Q.PAIR_DAY_REVISIONS),
 ]
 
 
