@@ -7,8 +7,10 @@
   dropped: each batch is added to a landed copy partitioned by quote day (and batch, so a
   replayed batch rewrites its own files), and every UTC day its fetches touch is rebuilt.
   An optional hook runs after each batch (the latest-quote table uses it).
-* ``start_feed_health`` / ``start_hourly_landing_counts`` - running aggregates kept in the
-  streaming state store, each batch publishing the complete result table.
+* ``start_feed_health`` - running per-feed counts kept in the streaming state store, each batch
+  publishing the complete result table.
+* ``start_hourly_landing_counts`` - per-hour counts kept in lake tables rather than state: exact
+  distinct fetches and feeds per hour, recounted for the days each batch touches.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions import epoch_seconds, epoch_utc_day
+from quotelake.functions import epoch_seconds, epoch_utc_day, instant_utc_day
 from quotelake.plans import lake_jobs as LJ
 from quotelake.plans import reports as P
 from quotelake.sources import lake
@@ -137,23 +139,57 @@ def start_feed_health(
     return _run(health.writeStream.outputMode("complete").foreachBatch(_publish_complete(path)), checkpoint, available_now)
 
 
+def _utc_hour(ts: str):
+    """Start of the UTC hour holding ``ts`` (epoch arithmetic, whatever the session zone)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
 def start_hourly_landing_counts(
     spark: SparkSession, source_dir: str, schema, root: str, checkpoint: str,
     available_now: bool = True, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Records, fetches and feeds landed per UTC hour at ``<root>/monitor/hourly_landing``."""
-    records = _file_stream(spark, source_dir, schema, max_files)
-    counts = records.groupBy(F.window("landed_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.collect_set("fetch_id").alias("__fetches"),
-        F.collect_set("feed_id").alias("__feeds"),
-    ).select(
-        F.col("w.start").alias("window_start"), "records",
-        F.size("__fetches").cast("bigint").alias("fetches"), F.size("__feeds").cast("bigint").alias("feeds"),
+    """Records, fetches and feeds landed per UTC hour at ``<root>/monitor/hourly_landing``.
+
+    No id sets are kept in state. Each batch writes its (hour, fetch, feed, records) rows to its
+    own (day, batch) partition of a parts table, so a replayed batch rewrites them instead of
+    counting twice; then the hours of the days the batch touched are recounted from the parts with
+    distributed distinct counts, and only those days of the result are overwritten. An hour that
+    holds a large share of all fetches is therefore counted across tasks, not in one state row.
+    """
+    parts_path = lake.table_path(root, "monitor", "_hourly_parts")
+    result_path = lake.table_path(root, "monitor", "hourly_landing")
+    parts_schema = T.StructType(
+        [
+            T.StructField("window_start", T.TimestampType()), T.StructField("fetch_id", T.LongType()),
+            T.StructField("feed_id", T.LongType()), T.StructField("records", T.LongType()),
+            T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType()),
+        ]
     )
-    path = lake.table_path(root, "monitor", "hourly_landing")
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(_publish_complete(path)), checkpoint, available_now)
+    records = _file_stream(spark, source_dir, schema, max_files)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy(_utc_hour("landed_at").alias("window_start"), "fetch_id", "feed_id").agg(
+            F.count(F.lit(1)).alias("records")
+        ).withColumns({"day": instant_utc_day("window_start"), BATCH: F.lit(batch_id).cast("bigint")})
+        lake.overwrite_partitions(parts, parts_path, ["day", BATCH])
+        stored = lake.read_path(spark, parts_path, schema=parts_schema)
+        days = F.broadcast(stored.where(F.col(BATCH) == batch_id).select(F.col("day").alias("__day")).distinct())
+        touched = stored.join(days, stored["day"] == days["__day"], "left_semi")
+        counts = touched.groupBy("window_start", "day").agg(
+            F.sum("records").alias("records"),
+            F.count_distinct("fetch_id").alias("fetches"),
+            F.count_distinct("feed_id").alias("feeds"),
+        )
+        staging = f"{parts_path}-staging-{batch_id}"
+        counts.write.mode("overwrite").parquet(staging)
+        lake.overwrite_partitions(lake.read_path(spark, staging), result_path, ["day"])
+        lake.remove_staging(spark, staging)
+
+    return _run(records.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
 def read_monitor(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return lake.read_path(spark, lake.table_path(root, "monitor", name))
+    table = lake.read_path(spark, lake.table_path(root, "monitor", name))
+    if name == "hourly_landing":
+        return table.select("window_start", "records", "fetches", "feeds")
+    return table
