@@ -151,7 +151,11 @@ def replace_table(
     staging = f"{parent}/_staging/{name}-{tag}"
     _writer(df, fmt, "errorifexists", partition_by).save(staging)
     if validate is not None:
-        validate(read_path(spark, staging, fmt))
+        try:
+            validate(read_path(spark, staging, fmt))
+        except Exception:
+            remove_staging(spark, staging)
+            raise
     fs, target = _fs(spark, path)
     _, staged = _fs(spark, staging)
     jvm = spark.sparkContext._jvm

@@ -70,3 +70,15 @@ def test_landing_that_yields_nothing_fails_and_changes_nothing(spark):
         land_raw(empty, root, require_records=True)
     raw = lake.read_table(spark, root, "raw", "quote_records")
     assert [(r.response_id, r.code) for r in raw.collect()] == [(1, "EUR")]
+
+
+def test_refused_replacement_leaves_no_staging_copy(spark):
+    import glob
+    import os
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    path = lake.table_path(root, "raw", "t")
+    lake.replace_table(spark.range(1), path)
+    with pytest.raises(RuntimeError):
+        lake.replace_table(spark.range(0), path, validate=lake.require_rows("test"))
+    assert glob.glob(os.path.join(root, "raw", "_staging", "*")) == []
