@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import decimal_or_null, epoch_seconds, epoch_to_instant, instant_utc_day, seconds_between
+from quotelake.functions.ordering import instant_then_id
 from quotelake.operators import first_row_header
 from quotelake.plans.bronze import FETCH_ORDER, typed_records
 from quotelake.tables import HEADER_FIELDS, PRICE_FIELDS, QUOTE_FIELDS
@@ -26,8 +27,8 @@ def daily_bid_range(typed: DataFrame) -> DataFrame:
     rows = typed.where(F.col("code").isNotNull() & F.col("codein").isNotNull() & F.col("datetime").isNotNull())
     return rows.groupBy("code", "codein", "day").agg(
         F.count_distinct("datetime").alias("n_times"),
-        F.min_by("bid", F.struct("datetime", "record_id")).alias("first_bid"),
-        F.max_by("bid", F.struct("datetime", -F.col("record_id"))).alias("last_bid"),
+        F.min_by("bid", instant_then_id("datetime", "record_id")).alias("first_bid"),
+        F.max_by("bid", instant_then_id("datetime", "record_id", lowest_id_last=True)).alias("last_bid"),
         F.max("high").alias("max_high"),
         F.min("low").alias("min_low"),
     )

@@ -224,3 +224,18 @@ def test_bronze_ignores_row_order_and_partitioning(spark, rows, parts):
     assert a == b
     keys = [(r[4], r[5], r[14].date() if r[14] else None) for r in a]
     assert len(keys) == len(set(keys))
+
+
+def test_packed_instant_id_key_orders_like_the_pair(spark):
+    from quotelake.functions.ordering import instant_then_id
+
+    rows = [(g, dt.datetime(1 + (i * 997) % 9998, 1 + i % 12, 1, i % 24), (i * 7919) % 41 - 20, float(i)) for g in range(3) for i in range(60)]
+    rows += [(0, dt.datetime(9999, 12, 31, 23, 59, 59), -(2**63), -1.0), (0, dt.datetime(9999, 12, 31, 23, 59, 59), 2**63 - 1, -2.0)]
+    df = spark.createDataFrame(rows, "g long, ts timestamp, id long, v double")
+    out = df.groupBy("g").agg(
+        F.min_by("v", instant_then_id("ts", "id")).alias("a"),
+        F.min_by("v", F.struct("ts", "id")).alias("a_ref"),
+        F.max_by("v", instant_then_id("ts", "id", lowest_id_last=True)).alias("b"),
+        F.max_by("v", F.struct("ts", -F.col("id").cast("decimal(20,0)"))).alias("b_ref"),
+    ).collect()
+    assert all(r.a == r.a_ref and r.b == r.b_ref for r in out)
