@@ -153,8 +153,9 @@ def start_hourly_landing_counts(
     No id sets are kept in state. Each batch writes its (hour, fetch, feed, records) rows to its
     own (day, batch) partition of a parts table, so a replayed batch rewrites them instead of
     counting twice; then the hours of the days the batch touched are recounted from the parts with
-    distributed distinct counts, and only those days of the result are overwritten. An hour that
-    holds a large share of all fetches is therefore counted across tasks, not in one state row.
+    distributed distinct counts, and the result (one row per hour) is replaced with those counts
+    plus the untouched hours. An hour that holds a large share of all fetches is therefore counted
+    across tasks, not in one state row.
     """
     parts_path = lake.table_path(root, "monitor", "_hourly_parts")
     result_path = lake.table_path(root, "monitor", "hourly_landing")
@@ -165,6 +166,13 @@ def start_hourly_landing_counts(
             T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType()),
         ]
     )
+    result_schema = T.StructType(
+        [
+            T.StructField("window_start", T.TimestampType()), T.StructField("day", T.DateType()),
+            T.StructField("records", T.LongType()), T.StructField("fetches", T.LongType()),
+            T.StructField("feeds", T.LongType()),
+        ]
+    )
     records = _file_stream(spark, source_dir, schema, max_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -180,10 +188,11 @@ def start_hourly_landing_counts(
             F.count_distinct("fetch_id").alias("fetches"),
             F.count_distinct("feed_id").alias("feeds"),
         )
-        staging = f"{parts_path}-staging-{batch_id}"
-        counts.write.mode("overwrite").parquet(staging)
-        lake.overwrite_partitions(lake.read_path(spark, staging), result_path, ["day"])
-        lake.remove_staging(spark, staging)
+        if lake.path_exists(spark, result_path):
+            previous = lake.read_path(spark, result_path, schema=result_schema)
+            kept = previous.join(days, previous["day"] == days["__day"], "left_anti")
+            counts = kept.unionByName(counts)
+        lake.replace_table(counts, result_path)
 
     return _run(records.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
