@@ -57,3 +57,17 @@ def test_no_batch_query_plans_a_cartesian_or_nested_loop_join(spark):
             continue
         plan = _plan(job(spark, tables))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+
+
+def test_bronze_plan_without_broadcasts_keeps_its_shuffles_few(spark):
+    import re
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = bronze_quotes(read_table(spark, data_dir("sf0.001"), "quote_records"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = re.findall(r"Exchange (\w+)", plan)
+    assert len(exchanges) <= 4 and "rangepartitioning" not in exchanges
+    assert plan.count("WindowGroupLimit") >= 2
