@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions import epoch_seconds, epoch_utc_day
+from quotelake.functions import epoch_seconds, epoch_utc_day, instant_utc_day
 from quotelake.operators import anti_join_keys, deduplicate, first_row_header, null_safe_join_condition
 from quotelake.plans import bronze as B
 from quotelake.plans import catalog as C
@@ -61,17 +61,27 @@ def raw_landing(spark: SparkSession, tables_dir: str, root: str | None = None) -
 
 # --- bronze layer ---------------------------------------------------------------------------
 
-def store_bronze(bronze: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
-    """Replace ``<root>/bronze/quotes`` with ``bronze`` sorted newest first; returns it read back."""
+def store_bronze(bronze: DataFrame, root: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace ``<root>/bronze/quotes`` with ``bronze`` sorted newest first; returns it read back.
+
+    ``partition_by`` names columns of ``bronze`` (or ``month``, the first day of the quote's UTC
+    month, which is then added) to partition the stored table by, so readers can prune.
+    """
     spark = bronze.sparkSession
     path = lake.table_path(root, "bronze", BRONZE_TABLE)
-    lake.replace_table(bronze.orderBy(*B.newest_first()), path, fmt)
-    return lake.read_path(spark, path, fmt).orderBy(*B.newest_first())
+    if "month" in partition_by and "month" not in bronze.columns:
+        bronze = bronze.withColumn("month", F.trunc(instant_utc_day("datetime"), "month"))
+    lake.replace_table(bronze.orderBy(*B.newest_first()), path, fmt, partition_by=partition_by)
+    stored = lake.read_path(spark, path, fmt)
+    return stored.select(*BRONZE_COLUMNS).orderBy(*B.newest_first())
 
 
-def bronze_quotes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def bronze_quotes(
+    spark: SparkSession, tables_dir: str, root: str | None = None, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Build bronze quotes from the stored raw table (no fetching) and overwrite the bronze table."""
-    return store_bronze(B.bronze_quotes(read_table(spark, tables_dir, "quote_records")), _root(spark, root))
+    records = read_table(spark, tables_dir, "quote_records")
+    return store_bronze(B.bronze_quotes(records), _root(spark, root), partition_by=partition_by)
 
 
 def bronze_from_landed(raw: DataFrame) -> DataFrame:

@@ -82,3 +82,18 @@ def test_refused_replacement_leaves_no_staging_copy(spark):
     with pytest.raises(RuntimeError):
         lake.replace_table(spark.range(0), path, validate=lake.require_rows("test"))
     assert glob.glob(os.path.join(root, "raw", "_staging", "*")) == []
+
+
+def test_bronze_can_be_stored_partitioned_by_month(spark):
+    import os
+
+    from quotelake.plans.lake_jobs import bronze_quotes
+    from quotelake.plans.bronze import bronze_quotes as build
+    from quotelake.tables import read_table
+    from tests.conftest import data_dir
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    stored = bronze_quotes(spark, data_dir("sf0.001"), root=root, partition_by=("month",))
+    expected = build(read_table(spark, data_dir("sf0.001"), "quote_records"))
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
+    assert any(name.startswith("month=") for name in os.listdir(lake.table_path(root, "bronze", "quotes")))
