@@ -25,9 +25,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -43,11 +41,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    """Order rows by their values with floats coarsened, so float noise cannot reorder them."""
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+
+
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -68,7 +79,7 @@ def assert_same(df, con, sql: str) -> None:
     dcols, drows = duck_rows(con, sql)
     assert scols == dcols, f"columns differ: {scols} vs {dcols}"
     assert len(srows) == len(drows), f"row counts differ: spark {len(srows)} vs duckdb {len(drows)}"
-    if srows != drows:
+    if not all(_close(a, b) for a, b in zip(srows, drows)):
         sset, dset = set(srows), set(drows)
         missing = [r for r in drows if r not in sset][:3]
         extra = [r for r in srows if r not in dset][:3]
