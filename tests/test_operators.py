@@ -239,3 +239,33 @@ def test_packed_instant_id_key_orders_like_the_pair(spark):
         F.max_by("v", F.struct("ts", -F.col("id").cast("decimal(20,0)"))).alias("b_ref"),
     ).collect()
     assert all(r.a == r.a_ref and r.b == r.b_ref for r in out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-.eE, a", min_size=0, max_size=12), min_size=1, max_size=40))
+def test_decimal_typing_matches_the_decimal_grammar(spark, texts):
+    import re
+
+    from quotelake.functions.numbers import DECIMAL_TEXT
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(decimal_or_null("t").alias("v")).collect()]
+    expected = [float(t.strip(" ")) if re.fullmatch(DECIMAL_TEXT, t.strip(" ")) else None for t in texts]
+    assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789-. x", min_size=0, max_size=16), min_size=1, max_size=40))
+def test_epoch_typing_matches_whole_seconds_rule(spark, texts):
+    import re
+
+    def expected(t):
+        m = re.fullmatch(r"(-?[0-9]+)(\.[0-9]+)?", t.strip(" "))
+        if not m:
+            return None
+        s = int(m.group(1))
+        return s if -62135596800 <= s <= 253402300799 else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.s for r in df.select(epoch_seconds("t").alias("s")).collect()]
+    assert got == [expected(t) for t in texts]
