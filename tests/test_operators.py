@@ -269,3 +269,26 @@ def test_epoch_typing_matches_whole_seconds_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.s for r in df.select(epoch_seconds("t").alias("s")).collect()]
     assert got == [expected(t) for t in texts]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet="abcEUR/- ", min_size=0, max_size=10), min_size=1, max_size=30))
+def test_pair_normalisation_is_idempotent(spark, pairs):
+    from quotelake.functions import normalize_pair
+
+    df = spark.createDataFrame([(p,) for p in pairs], "p string")
+    once = df.select(normalize_pair("p").alias("n"))
+    twice = [r.n for r in once.select(normalize_pair("n").alias("n")).collect()]
+    assert twice == [r.n for r in once.collect()]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 5), st.sampled_from(["A", "B", None])), min_size=1, max_size=30))
+def test_fill_matches_brute_force(spark, rows):
+    data = [(i, g, pos, v) for i, (g, pos, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g long, pos long, v string")
+    first = {}
+    for i, g, pos, v in sorted(data, key=lambda r: (r[1], r[2], r[0])):
+        first.setdefault(g, v)
+    got = {r.id: r.v for r in fill_from_first(df, ["v"], ["pos", "id"], ["g"]).collect()}
+    assert got == {i: first[g] for i, g, _, _ in data}
