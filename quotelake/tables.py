@@ -26,5 +26,11 @@ RAW_COLUMNS = ("response_id", "feed_id", "pos") + QUOTE_FIELDS
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<tables_dir>/<name>.parquet`` (a file or a folder), else the Parquet folder ``<tables_dir>/<name>``."""
+    from quotelake.sources.lake import path_exists
+
+    base = tables_dir.rstrip("/")
+    path = f"{base}/{name}.parquet"
+    if not path_exists(spark, path) and path_exists(spark, f"{base}/{name}"):
+        path = f"{base}/{name}"
+    return spark.read.parquet(path)

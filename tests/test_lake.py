@@ -97,3 +97,11 @@ def test_bronze_can_be_stored_partitioned_by_month(spark):
     expected = build(read_table(spark, data_dir("sf0.001"), "quote_records"))
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
     assert any(name.startswith("month=") for name in os.listdir(lake.table_path(root, "bronze", "quotes")))
+
+
+def test_input_tables_may_be_plain_folders(spark):
+    from quotelake.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    spark.range(3).write.parquet(f"{folder}/quote_feeds")
+    assert read_table(spark, folder, "quote_feeds").count() == 3
