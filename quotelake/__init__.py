@@ -7,6 +7,7 @@ Subpackages:
 * ``sources``   - response parsing, HTTP fetching, JSON folders and the lake table writer.
 * ``plans``     - the named jobs: raw landing, bronze building, checks and reports.
 * ``streaming`` - Structured Streaming versions of the landing and bronze jobs.
+* ``cli``       - run one job from the command line (``python -m quotelake.cli --help``).
 """
 
 __version__ = "0.1.0"
