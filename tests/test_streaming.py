@@ -40,3 +40,31 @@ def test_feed_health_stream_counts_a_response_once(spark):
         SJ.start_feed_health(spark, source, df.schema, root, checkpoint).awaitTermination()
     (row,) = SJ.read_monitor(spark, root, "feed_health").collect()
     assert (row.feed_id, row.responses, row.ok, row.failed) == (7, 3, 2, 1)
+
+
+RECORDS = (
+    "record_id long, fetch_id long, feed_id long, pos long, landed_at timestamp, ask string, bid string, code string, "
+    "codein string, create_date string, high string, low string, name string, pctChange string, timestamp string, varBid string"
+)
+
+
+def _landed(spark, rows):
+    # Records made up for the test: (record_id, fetch_id, feed_id, landing time).
+    return spark.createDataFrame(
+        [(rid, fetch, feed, 0, at, None, None, None, None, None, None, None, None, None, None, None) for rid, fetch, feed, at in rows],
+        RECORDS,
+    )
+
+
+def test_hourly_counts_merge_batches_exactly(spark):
+    h = dt.datetime(2025, 1, 2, 10)
+    first = [(1, 100, 7, h.replace(minute=5)), (2, 100, 7, h.replace(minute=6)), (3, 101, 8, h.replace(hour=11))]
+    second = [(4, 100, 7, h.replace(minute=50)), (5, 102, 7, h.replace(minute=55))]
+    root = tempfile.mkdtemp(prefix="stream-")
+    source, checkpoint = f"{root}/incoming", f"{root}/_checkpoint"
+    for rows in (first, second):
+        df = _landed(spark, rows)
+        df.write.mode("append").parquet(source)
+        SJ.start_hourly_landing_counts(spark, source, df.schema, root, checkpoint).awaitTermination()
+    got = sorted(tuple(r) for r in SJ.read_monitor(spark, root, "hourly_landing").collect())
+    assert got == [(h, 4, 2, 1), (h.replace(hour=11), 1, 1, 1)]
