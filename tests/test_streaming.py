@@ -68,3 +68,25 @@ def test_hourly_counts_merge_batches_exactly(spark):
         SJ.start_hourly_landing_counts(spark, source, df.schema, root, checkpoint).awaitTermination()
     got = sorted(tuple(r) for r in SJ.read_monitor(spark, root, "hourly_landing").collect())
     assert got == [(h, 4, 2, 1), (h.replace(hour=11), 1, 1, 1)]
+
+
+def test_bronze_upkeep_takes_a_late_header_and_equals_a_full_rebuild(spark):
+    from quotelake.plans.bronze import bronze_quotes
+    from quotelake.plans.lake_jobs import read_bronze_table
+
+    def rec(rid, fetch, pos, ts, code=None, codein=None, bid="1.0"):
+        at = dt.datetime(2025, 1, 5)
+        return (rid, fetch, 1, pos, at, "1.1", bid, code, codein, None, "1.2", "0.9", None, "0.1", ts, "0.01")
+
+    # Made-up records: fetch 10's first record (its header) arrives after the restart.
+    first = [rec(1, 10, 1, "1704247200"), rec(2, 10, 2, "1704218400"), rec(3, 11, 0, "1704304800", "USD", "BRL", "4.9")]
+    second = [rec(4, 10, 0, "1704304800", "EUR", "BRL", "5.4")]
+    root = tempfile.mkdtemp(prefix="stream-")
+    source, checkpoint = f"{root}/incoming", f"{root}/_checkpoint"
+    for rows in (first, second):
+        df = spark.createDataFrame(rows, RECORDS)
+        df.write.mode("append").parquet(source)
+        SJ.start_bronze_upkeep(spark, source, df.schema, root, checkpoint).awaitTermination()
+    got = sorted(tuple(r) for r in read_bronze_table(spark, root).collect())
+    expected = sorted(tuple(r) for r in bronze_quotes(spark.createDataFrame(first + second, RECORDS)).collect())
+    assert got == expected and all(r[4] is not None for r in got)
