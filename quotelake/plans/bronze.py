@@ -87,10 +87,11 @@ def bronze_local_day(records: DataFrame, tz: str = "America/Sao_Paulo") -> DataF
     return bronze_from_typed(typed, ("code", "codein", "local_day")).select(*BRONZE_COLUMNS, "local_day")
 
 
-def bronze_quotes_per_feed(records: DataFrame) -> DataFrame:
+def bronze_quotes_per_feed(records: DataFrame, with_day: bool = False) -> DataFrame:
     """One typed quote per (feed_id, code, codein, UTC day), so providers can be compared."""
     order = [F.col("datetime").desc_nulls_last(), "fetch_id", "pos", "record_id"]
-    return bronze_from_typed(typed_records(records), ("feed_id", "code", "codein", "day"), order).select(*BRONZE_COLUMNS)
+    kept = bronze_from_typed(typed_records(records), ("feed_id", "code", "codein", "day"), order)
+    return kept.select(*BRONZE_COLUMNS, *(["day"] if with_day else []))
 
 
 def rank_in_bronze_groups(records: DataFrame) -> DataFrame:

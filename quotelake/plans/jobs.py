@@ -116,7 +116,7 @@ def daily_bid_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provider_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the bids of different feeds disagree on the same pair and day."""
-    return R.provider_disagreement(B.typed_records(_records(spark, tables_dir)))
+    return R.provider_disagreement(B.bronze_quotes_per_feed(_records(spark, tables_dir), with_day=True))
 
 
 def cast_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,12 +34,12 @@ def daily_bid_range(typed: DataFrame) -> DataFrame:
     )
 
 
-def provider_disagreement(typed: DataFrame) -> DataFrame:
-    """Pair-days quoted by two or more feeds, with the spread of their bids."""
-    best = F.max_by(
-        F.col("bid"), F.struct("datetime", -F.col("fetch_id"), -F.col("pos"), -F.col("record_id"))
-    )
-    per_feed = typed.groupBy("feed_id", "code", "codein", "day").agg(best.alias("bid"))
+def provider_disagreement(per_feed: DataFrame) -> DataFrame:
+    """Pair-days quoted by two or more feeds, with the spread of their bids.
+
+    ``per_feed`` holds one typed quote per (feed_id, code, codein, day), as the per-feed bronze
+    job keeps them; rows without a pair, day or bid take no part.
+    """
     rows = per_feed.where(
         F.col("code").isNotNull() & F.col("codein").isNotNull() & F.col("day").isNotNull() & F.col("bid").isNotNull()
     )
