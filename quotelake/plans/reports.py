@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.operators import deduplicate
+
 
 PAIR = ("code", "codein")
 
@@ -93,13 +95,8 @@ def fiat_weekend_quotes(bronze: DataFrame, codes: DataFrame) -> DataFrame:
 def latest_quote_per_pair(bronze: DataFrame) -> DataFrame:
     """The most recent bronze quote of every pair (codes compared as sent)."""
     rows = _with_pair(bronze).where(F.col("datetime").isNotNull())
-    latest = F.max_by(
-        F.struct("datetime", "bid", "ask", "feed_id"),
-        F.struct("datetime", -F.col("feed_id"), -F.col("fetch_id"), -F.col("pos"), -F.col("record_id")),
-    )
-    return rows.groupBy(*PAIR).agg(latest.alias("q")).select(
-        *PAIR, "q.datetime", "q.bid", "q.ask", "q.feed_id"
-    )
+    order = [F.col("datetime").desc(), "feed_id", "fetch_id", "pos", "record_id"]
+    return deduplicate(rows, list(PAIR), order).select(*PAIR, "datetime", "bid", "ask", "feed_id")
 
 
 def monthly_pair_summary(bronze: DataFrame) -> DataFrame:
