@@ -1,9 +1,13 @@
 """Helpers shared by the operators: stored intermediates, row identity, word hashes."""
 
+import json
+import uuid
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.sources.lake import new_run_root
@@ -20,19 +24,60 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage and survives lost executors. The files stay until the shared folder is
     cleaned, since later plans may still read them.
     """
-    path = f"{new_run_root(df.sparkSession, 'llm')}/{name}"
+    return _written(df, f"{new_run_root(df.sparkSession, 'llm')}/{name}")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that an operator stores on the way to its result.
+
+    They lie in one new folder of the cluster's shared folder, which is removed at the end of the
+    ``with`` block. What leaves the block must not read them any more: pass it through ``stored``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, new_run_root(spark, "llm-scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as Parquet and read back."""
+        return _written(df, f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}")
+
+    def __exit__(self, *_: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def possibly_in(keys: DataFrame, words: int = 1 << 16) -> Callable[[Column], Column]:
+    """Test for 64-bit hashes: false only if a value isn't among ``keys``, a one-column DataFrame.
+
+    A bitmap of ``words`` longs, whatever the number of keys. Put before a join it keeps rows without
+    a partner out of the shuffle; the join itself decides.
+    """
+    key = F.col(keys.columns[0])
+    word = lambda c: F.shiftrightunsigned(c, 6).bitwiseAND(F.lit(words - 1)).cast("int")
+    bits = keys.groupBy(word(key).alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(%s & 63 as int))" % keys.columns[0])).alias("bits"))
+    table = [0] * words
+    for r in bits.collect():
+        table[r["w"]] = r["bits"]
+    bitmap = F.from_json(F.lit(json.dumps(table)), "array<bigint>")
+    return lambda c: F.getbit(F.get(bitmap, word(c)), c.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
 def row_key(row_id: Column, text: Column) -> Column:
     """64-bit identity of a document row: rows that repeat id and text are one document."""
     return F.xxhash64(row_id, text)
 
 
-def as_bytes(texts: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; null counts as empty."""
-    return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
+def as_bytes(texts: pa.Array) -> Iterator[bytes]:
+    """UTF-8 bytes of each text, one at a time; null counts as empty."""
+    return (t.as_py() or b"" for t in texts.cast(pa.large_binary()))
 
 
 def hashes(items: list[bytes]) -> np.ndarray:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import stored
+from quotelake.llm.common import Scratch
 
 
 def _rewired(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -22,14 +22,14 @@ def _rewired(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) for every node of the links ``edges`` (a, b); component is the smallest node.
 
     Alternates two rewirings until every node points at its root: a number of rounds that grows
-    with the logarithm of the longest chain. Each round is stored, so none is computed twice.
+    with the logarithm of the longest chain. Each round is stored in ``scratch``, so none is computed twice.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = stored(edges, "links"), None
+    edges, before = scratch.keep(edges, "links"), None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
@@ -37,4 +37,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before = state
-        edges = stored(_rewired(_rewired(edges, True), False), "links")
+        edges = scratch.keep(_rewired(_rewired(edges, True), False), "links")

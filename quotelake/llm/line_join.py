@@ -15,7 +15,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import row_key, stored
+from quotelake.llm.common import Scratch, possibly_in, row_key, stored
 
 #: Counters of the word table; their number bounds what reaches the driver.
 BUCKETS = 1 << 16
@@ -71,15 +71,17 @@ def _passing(rows: DataFrame, percent: int) -> Column:
     )
 
 
-def _full_sets(wanted: DataFrame, docs: DataFrame, rarity: Column, width: int) -> DataFrame:
+def _full_sets(wanted: DataFrame, docs: DataFrame, rarity: Column, width: int, scratch: Scratch) -> DataFrame:
     """(set, members) of the wanted sets, read again from the line where each occurs first."""
     lines = wanted.groupBy(F.col("first.row_key").alias("row_key")).agg(
         F.collect_list(F.struct("set", F.col("first.line").alias("line"))).alias("lines")
     )
-    texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text").join(lines, "row_key")
+    lines = scratch.keep(lines, "wanted-lines")
+    texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
+    texts = texts.where(possibly_in(lines.select("row_key"))(F.col("row_key"))).join(lines, "row_key")
     chosen = texts.dropDuplicates(["row_key"]).select(F.split("text", "\n").alias("all"), "lines")
     chosen = chosen.select("all", F.explode("lines").alias("c")).select("c.set", F.get("all", F.col("c.line")).alias("line"))
-    return stored(chosen.select("set", line_members(F.col("line"), rarity, width).alias("members")), "line-sets")
+    return scratch.keep(chosen.select("set", line_members(F.col("line"), rarity, width).alias("members")), "line-sets")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -97,42 +99,45 @@ def later_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     Earlier means a smaller doc_id (null last), then a smaller place. Lines without words match nothing.
     Rows that repeat id and text count as one document.
     """
-    rarity = word_rarity(docs)
-    lines = docs.select(
-        "doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line", "text")
-    ).withColumn("members", line_members(F.col("text"), rarity, width))
-    n = F.size("members")
-    lines = stored(
-        lines.select(
-            "doc_id", "row_key", "line", n.alias("n"), F.xxhash64("members").alias("set"),
-            F.slice("members", F.lit(1), (n - _needed(n, percent) + 1).cast("int")).alias("prefix"),
-        ),
-        "lines",
-    ).where("n > 0")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "line")
-    firsts = stored(lines.groupBy("set").agg(F.min(place).alias("first")), "first-lines")
-
-    members = lines.select("set", "n", F.posexplode("prefix").alias("i", "member"))
-    often = members.groupBy("member").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
-    shared = members.join(often.select("member"), "member").distinct().join(firsts, "set")
-    shared = stored(shared, "shared-members")
-    sets = _full_sets(shared.select("set", "first").distinct(), docs, rarity, width)
-    lead = shared.groupBy("member").agg(F.min(F.struct("first", "set", "n", "i")).alias("lead")).select(
-        "member", F.col("lead.set").alias("a"), F.col("lead.n").alias("m"), F.col("lead.i").alias("j")
-    )
-    with_lead = shared.join(lead, "member").where(F.col("set") != F.col("a")).where(_passing(shared, percent))
-    with_lead = stored(with_lead.select("a", F.col("set").alias("b")).distinct(), "lead-pairs")
-    matched = stored(_similar(with_lead, sets, percent).select(F.col("b").alias("set")).distinct(), "matched")
-
-    rest = shared.join(matched, "set", "left_anti").select("member", F.col("set").alias("b"), "n", "i", F.col("first").alias("own"))
-    earlier = shared.select("member", F.col("set").alias("a"), F.col("n").alias("m"), F.col("i").alias("j"), "first")
-    pairs = rest.join(earlier, "member").where(F.col("first") < F.col("own")).where(_passing(rest, percent)).select("a", "b").distinct()
-    pairs = stored(pairs.join(with_lead, ["a", "b"], "left_anti"), "rest-pairs")
-    matched = matched.unionByName(_similar(pairs, sets, percent).select(F.col("b").alias("set")).distinct())
-
-    gone = lines.select("doc_id", "row_key", "line", "set").join(firsts, "set").join(matched.withColumn("late", F.lit(True)), "set", "left")
-    gone = gone.where(F.col("late").isNotNull() | (place != F.col("first")))
-    return gone.groupBy("row_key").agg(F.array_sort(F.collect_set("line")).alias("removed"))
+    with Scratch(docs.sparkSession) as scratch:
+        rarity = word_rarity(docs)
+        lines = docs.select(
+            "doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line", "text")
+        ).withColumn("members", line_members(F.col("text"), rarity, width))
+        n = F.size("members")
+        lines = scratch.keep(
+            lines.select(
+                "doc_id", "row_key", "line", n.alias("n"), F.xxhash64("members").alias("set"),
+                F.slice("members", F.lit(1), (n - _needed(n, percent) + 1).cast("int")).alias("prefix"),
+            ),
+            "lines",
+        ).where("n > 0")
+        place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "line")
+        firsts = scratch.keep(lines.groupBy("set").agg(F.min(place).alias("first")), "first-lines")
+
+        members = lines.select("set", "n", F.posexplode("prefix").alias("i", "member"))
+        often = members.groupBy("member").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
+        often = scratch.keep(often.select("member"), "often")
+        members = members.where(possibly_in(often, 1 << 18)(F.col("member")))
+        shared = members.join(often, "member").distinct().join(firsts, "set")
+        shared = scratch.keep(shared, "shared-members")
+        sets = _full_sets(shared.select("set", "first").distinct(), docs, rarity, width, scratch)
+        lead = shared.groupBy("member").agg(F.min(F.struct("first", "set", "n", "i")).alias("lead")).select(
+            "member", F.col("lead.set").alias("a"), F.col("lead.n").alias("m"), F.col("lead.i").alias("j")
+        )
+        with_lead = shared.join(lead, "member").where(F.col("set") != F.col("a")).where(_passing(shared, percent))
+        with_lead = scratch.keep(with_lead.select("a", F.col("set").alias("b")).distinct(), "lead-pairs")
+        matched = scratch.keep(_similar(with_lead, sets, percent).select(F.col("b").alias("set")).distinct(), "matched")
+
+        rest = shared.join(matched, "set", "left_anti").select("member", F.col("set").alias("b"), "n", "i", F.col("first").alias("own"))
+        earlier = shared.select("member", F.col("set").alias("a"), F.col("n").alias("m"), F.col("i").alias("j"), "first")
+        pairs = rest.join(earlier, "member").where(F.col("first") < F.col("own")).where(_passing(rest, percent)).select("a", "b").distinct()
+        pairs = scratch.keep(pairs.join(with_lead, ["a", "b"], "left_anti"), "rest-pairs")
+        matched = matched.unionByName(_similar(pairs, sets, percent).select(F.col("b").alias("set")).distinct())
+
+        gone = lines.select("doc_id", "row_key", "line", "set").join(firsts, "set").join(matched.withColumn("late", F.lit(True)), "set", "left")
+        gone = gone.where(F.col("late").isNotNull() | (place != F.col("first")))
+        return stored(gone.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("removed")), "later-lines")
 
 
 def remove_later_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import as_bytes, hashes, mixed, row_key, stored, window_hashes
+from quotelake.llm.common import Scratch, as_bytes, hashes, mixed, possibly_in, row_key, stored, window_hashes
 from quotelake.llm.components import connected_components
 
 #: Most n-grams kept as common ones, and the share of a batch's documents that makes one common.
@@ -95,10 +95,10 @@ def ngram_set(text: Column, width: int) -> Column:
     return run(text)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) of sets whose similarity reaches ``percent``, after the remaining filters."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    brief = stored(sets.join(wanted, "set").dropDuplicates(["set"]), "brief")
+    ends = lambda df: df.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    brief = scratch.keep(sets.drop("first").join(ends(pairs), "set").dropDuplicates(["set"]), "brief")
     side = lambda s: brief.select(
         F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("second").alias(f"second_{s}"), F.col("third").alias(f"third_{s}")
     )
@@ -106,43 +106,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
     )
-    left = stored(left.select("a", "b", "n_a", "n_b"), "filtered")
-    wanted = left.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(brief.select("set", "text_key"), "set")
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["set"])
-    full = stored(texts.select("set", ngram_set(F.col("text"), width).alias("grams")), "grams")
+    left = scratch.keep(left.select("a", "b", "n_a", "n_b"), "filtered")
+    wanted = scratch.keep(ends(left).join(brief.select("set", "text_key"), "set"), "wanted")
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(possibly_in(wanted.select("text_key"))(F.col("text_key")))
+    texts = texts.join(wanted, "text_key").dropDuplicates(["set"])
+    full = scratch.keep(texts.select("set", ngram_set(F.col("text"), width).alias("grams")), "grams")
     both = left.join(full.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a").join(
         full.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b"
     )
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return both.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    similar = both.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared))
+    return scratch.keep(similar.select("a", "b"), "similar")
 
 
-def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Near-duplicate groups of ``docs`` (doc_id, text).
-
-    Returns a row per row of ``docs``: doc_id, n_shingles (distinct n-grams), component_id (smallest
-    doc_id reachable through links, its own included) and row_key (identity of the row's id and text).
-    Documents link when their Jaccard similarity is at least ``percent`` / 100. Null and empty texts
-    link with nothing and form a group of their own id. Null ids never name a group unless all its ids
-    are null.
-    """
-    docs = docs.select("doc_id", "text")
-    common = common_ngrams(docs, width)
-    rows = stored(
-        docs.withColumn("p", profile(F.col("text"), width, percent, common)).select(
-            "doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.xxhash64("text").alias("text_key"), "p.*"
-        ),
-        "profiles",
-    )
-    sets = rows.where("set IS NOT NULL")
-
+def _links(sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Links (a, b) between sets that connect every group of similar sets."""
     members = sets.select("set", F.explode("first").alias("gram"))
     leads = members.groupBy("gram").agg(F.min("set").alias("lead"), F.max("set").alias("last")).where("lead <> last")
-    shared = stored(members.join(leads.select("gram", "lead"), "gram").distinct(), "shared")
+    leads = scratch.keep(leads.select("gram", "lead"), "leads")
+    members = members.where(possibly_in(leads.select("gram"), 1 << 18)(F.col("gram")))
+    shared = scratch.keep(members.join(leads, "gram").distinct(), "shared")
     with_lead = shared.where("set <> lead").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
-    links = stored(_verified(with_lead, sets, docs, width, percent), "lead-links")
+    links = _verified(with_lead, sets, docs, width, percent, scratch)
 
-    group = connected_components(links)
+    group = connected_components(links, scratch)
     placed = shared.join(group.withColumnsRenamed({"node": "set", "component": "own"}), "set", "left").join(
         group.withColumnsRenamed({"node": "lead", "component": "leads"}), "lead", "left"
     )
@@ -151,16 +138,39 @@ def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     others = placed.where("set <> lead").join(apart, "gram").where(
         (F.col("own") != F.col("x_own")) & ((F.col("own") == F.col("leads")) | (F.col("set") < F.col("x")))
     )
-    rest = stored(others.select(F.least("set", "x").alias("a"), F.greatest("set", "x").alias("b")).distinct(), "rest")
-    links = links.unionByName(_verified(rest, sets, docs, width, percent))
-
-    group = connected_components(links).withColumnsRenamed({"node": "set", "component": "group"})
-    grouped = rows.select("doc_id", "row_key", "set", F.col("n").alias("n_shingles")).join(group, "set", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "set"))
-    least = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "row_key"
-    )
+    rest = scratch.keep(others.select(F.least("set", "x").alias("a"), F.greatest("set", "x").alias("b")).distinct(), "rest")
+    return links if rest.isEmpty() else links.unionByName(_verified(rest, sets, docs, width, percent, scratch))
+
+
+def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Near-duplicate groups of ``docs`` (doc_id, text).
+
+    Returns a row per row of ``docs``: doc_id, n_shingles (distinct n-grams), component_id (smallest
+    doc_id reachable through links, its own included) and row_key (identity of the row's id and text).
+    Documents link when their Jaccard similarity is at least ``percent`` / 100. Null and empty texts
+    link with nothing and form a group of their own id. Null ids never name a group unless all its ids
+    are null.
+    """
+    docs = docs.select("doc_id", "text")
+    with Scratch(docs.sparkSession) as scratch:
+        common = common_ngrams(docs, width)
+        rows = scratch.keep(
+            docs.withColumn("p", profile(F.col("text"), width, percent, common)).select(
+                "doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.xxhash64("text").alias("text_key"), "p.*"
+            ),
+            "profiles",
+        )
+        links = _links(rows.where("set IS NOT NULL"), docs, width, percent, scratch)
+        group = connected_components(links, scratch).withColumnsRenamed({"node": "set", "component": "group"})
+        grouped = rows.select("doc_id", "row_key", "set", F.col("n").alias("n_shingles")).join(group, "set", "left")
+        grouped = grouped.withColumn("group", F.coalesce("group", "set"))
+        least = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
+        return stored(
+            grouped.join(least, "group", "left").select(
+                "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "row_key"
+            ),
+            "near-duplicates",
+        )
 
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -5,7 +5,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import line_join, ngram_join, packing, quality, sentence_spans
+from quotelake.llm import (
+    byte_bpe, line_join, main_text, ngram_join, packing, quality, sentence_spans, sharding, toxicity, vector_graph,
+)
 from quotelake.tables import read_table
 
 
@@ -15,6 +17,45 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document in one of 40 shards that hold nearly the same bytes, tokens and rows."""
+    placed = sharding.pack_shards(read_table(spark, tables, "documents"), shards=40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, tables: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Byte-level ids of every document and the text decoded from them, as digests."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_folder))
+    coded = byte_bpe.encode_and_decode(read_table(spark, tables, "documents"), ranks)
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids, by checksum, is held out of training."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    score = toxicity.toxicity(F.col("text"), toxicity.fit(docs, labels.where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def vector_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of near duplicates (cosine 0.9 or more) and group of every embedding."""
+    return vector_graph.near_vectors(read_table(spark, tables, "embeddings"))
+
+
+def page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of every document; the cutoffs are certified on the labelled ones."""
     docs = read_table(spark, tables, "documents")

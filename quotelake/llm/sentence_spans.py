@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import BASE, as_bytes, hashes, mixed, row_key, stored
+from quotelake.llm.common import BASE, Scratch, as_bytes, hashes, mixed, possibly_in, row_key, stored
 
 #: A sentence ends after its closing marks and the white space that follows, or after line feeds.
 SENTENCE_END = re.compile(rb"(?:[.!?]+[ \t\r\x0b\x0c]+|\n)\s*")
@@ -95,18 +95,20 @@ def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20)
     Rows that repeat id and text count as one document.
     """
     keyed = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "text")
-    found = stored(
-        keyed.select("doc_id", "row_key", F.explode(runs(F.col("text"), min_sentences, min_words)).alias("r")).select(
-            "doc_id", "row_key", "r.*"
-        ),
-        "runs",
-    )
-    often = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    again = stored(found.join(often, "run").distinct(), "repeated-runs")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "at")
-    first = again.groupBy("run").agg(F.min(place).alias("first"))
-    later = again.join(first, "run").where(place != F.col("first"))
-    return later.groupBy("row_key").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
+    with Scratch(docs.sparkSession) as scratch:
+        found = scratch.keep(
+            keyed.select("doc_id", "row_key", F.explode(runs(F.col("text"), min_sentences, min_words)).alias("r")).select(
+                "doc_id", "row_key", "r.*"
+            ),
+            "runs",
+        )
+        often = scratch.keep(found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "often")
+        again = found.where(possibly_in(often, 1 << 18)(F.col("run"))).join(often, "run").distinct()
+        again = scratch.keep(again, "repeated-runs")
+        place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "at")
+        first = again.groupBy("run").agg(F.min(place).alias("first"))
+        later = again.join(first, "run").where(place != F.col("first"))
+        return stored(later.groupBy("row_key").agg(F.collect_set(F.struct("at", "length")).alias("spans")), "spans")
 
 
 def remove_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20) -> DataFrame:
