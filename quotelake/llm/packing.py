@@ -48,7 +48,7 @@ def token_ids(text: Column, tokenizer: str, end_id: int) -> Column:
         ids = lambda items: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(items, add_special_tokens=False)]
         for batch in texts:
             out = []
-            for t in map(pa.Scalar.as_py, batch):
+            for t in (text.as_py() for text in batch):
                 if t and any(c in t for c in _ODD_SPACE):
                     out.append(ids([t])[0] + end)
                     continue
