@@ -27,7 +27,7 @@ WORDS = (
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 #: Words encoded once and looked up, the most frequent ones.
-LOOKED_UP = 1 << 18
+LOOKED_UP = 1 << 16
 
 
 def read_ranks(content: str) -> dict[str, int]:

@@ -118,7 +118,7 @@ def later_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         members = lines.select("set", "n", F.posexplode("prefix").alias("i", "member"))
         often = members.groupBy("member").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
         often = scratch.keep(often.select("member"), "often")
-        members = members.where(possibly_in(often, 1 << 18)(F.col("member")))
+        members = members.where(possibly_in(often)(F.col("member")))
         shared = members.join(often, "member").distinct().join(firsts, "set")
         shared = scratch.keep(shared, "shared-members")
         sets = _full_sets(shared.select("set", "first").distinct(), docs, rarity, width, scratch)

@@ -124,7 +124,7 @@ def _links(sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch:
     members = sets.select("set", F.explode("first").alias("gram"))
     leads = members.groupBy("gram").agg(F.min("set").alias("lead"), F.max("set").alias("last")).where("lead <> last")
     leads = scratch.keep(leads.select("gram", "lead"), "leads")
-    members = members.where(possibly_in(leads.select("gram"), 1 << 18)(F.col("gram")))
+    members = members.where(possibly_in(leads.select("gram"))(F.col("gram")))
     shared = scratch.keep(members.join(leads, "gram").distinct(), "shared")
     with_lead = shared.where("set <> lead").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
     links = _verified(with_lead, sets, docs, width, percent, scratch)
