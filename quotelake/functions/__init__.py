@@ -13,7 +13,7 @@ from quotelake.functions.times import (
     seconds_between,
 )
 from quotelake.functions.pairs import normalize_pair
-from quotelake.functions.json import json_kind, quote_number_literals
+from quotelake.functions.json import json_kind, parse_whole, quote_number_literals
 
 __all__ = [
     "DECIMAL_TEXT",
@@ -29,5 +29,6 @@ __all__ = [
     "seconds_between",
     "normalize_pair",
     "json_kind",
+    "parse_whole",
     "quote_number_literals",
 ]

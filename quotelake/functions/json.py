@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# Each match starts where the last one ended and steps over whole strings, so text inside a string is
+# never taken for a key; possessive quantifiers keep long strings from using up the stack.
 _NUMBER_AFTER_KEY = (
-    r'("(?:[^"\\]|\\.)*"\s*:\s*)'  # a complete key and its colon
-    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"  # a JSON number token
-    r"(?=\s*[,}\]])"  # followed by the end of the value
+    rf"\G((?:[^\"]++|{_STRING}(?!\s*+:\s*+[-0-9]))*+{_STRING}\s*+:\s*+)"  # up to a key and its colon
+    rf"({_NUMBER})(?=\s*+[,}}\]])"  # a number token and the end of the value
 )
 
 
@@ -25,6 +28,18 @@ def quote_number_literals(body: Column | str) -> Column:
     return F.regexp_replace(b, _NUMBER_AFTER_KEY, '$1"$2"')
 
 
+def parse_whole(body: Column | str) -> Column:
+    """VARIANT of a text that is one JSON value and nothing else, else NULL.
+
+    Spark's parser ignores what follows the first value. Inside brackets nothing can follow it, and
+    inside an object no second value can.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    alone = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+    single = F.try_parse_json(F.concat(F.lit('{"value":'), b, F.lit("}"))).isNotNull()
+    return F.when(alone & single, F.try_parse_json(b))
+
+
 def json_kind(value: Column) -> Column:
     """JSON kind of a VARIANT value: null, object, array, string, boolean or number."""
     schema = F.schema_of_variant(value)

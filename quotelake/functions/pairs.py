@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PAIR_TEXT = r"^[A-Z]{3}-[A-Z]{3}$"
+PAIR_TEXT = r"^[A-Z]{3}-[A-Z]{3}\z"
 
 
 def normalize_pair(pair: Column | str) -> Column:

@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_TEXT = r"^(-?[0-9]+)(\.[0-9]+)?$"
+EPOCH_TEXT = r"^(-?[0-9]+)(\.[0-9]+)?\z"
 # First and last second of years 1 to 9999, UTC.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 SECONDS_PER_DAY = 86400
+DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def _col(c: Column | str) -> Column:
@@ -60,13 +61,15 @@ def local_day(seconds: Column | str, tz: str) -> Column:
     return epoch_to_wall_clock(seconds, tz).cast("date")
 
 
-def format_epoch(seconds: Column | str, tz: str = "UTC", pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+def format_epoch(seconds: Column | str, tz: str = "UTC", pattern: str = DATETIME_PATTERN) -> Column:
     """Epoch seconds rendered with ``pattern`` on the wall clock of ``tz``."""
-    return F.date_format(epoch_to_wall_clock(seconds, tz), pattern)
+    wall = epoch_to_wall_clock(seconds, tz)
+    # date_format would read the wall clock in the session's zone, where an hour may be missing
+    return wall.cast("string") if pattern == DATETIME_PATTERN else F.date_format(wall, pattern)
 
 
 # 'yyyy-MM-dd HH:mm:ss', nothing before or after.
-LOCAL_DATETIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+LOCAL_DATETIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def parse_offset_timestamp(text: Column | str, offset: str = "-03:00") -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions import json_kind, quote_number_literals
+from quotelake.functions import json_kind, parse_whole, quote_number_literals
 from quotelake.tables import QUOTE_FIELDS
 
 OUTCOMES = ("timeout", "http_error", "unparsable", "not_array", "empty", "ok")
@@ -39,7 +39,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     'unparsable' (body NULL or not JSON), 'not_array', 'empty' (``[]``), else 'ok'.
     n_records counts the object elements of 'ok' bodies and is 0 otherwise.
     """
-    staged = responses.withColumn("__parsed", F.try_parse_json("body"))
+    staged = responses.withColumn("__parsed", parse_whole("body"))
     staged = staged.withColumn("__elements", _elements(F.col("__parsed")))
     elements = F.col("__elements")
     outcome = (
@@ -62,7 +62,7 @@ def explode_records(
 
     Bodies that are not JSON arrays, and non-object elements, give no rows.
     """
-    elements = _elements(F.try_parse_json(quote_number_literals(body)))
+    elements = _elements(parse_whole(quote_number_literals(body)))
     exploded = bodies.select(*keep, F.posexplode(elements).alias("pos", "__element"))
     exploded = exploded.where(_is_object(F.col("__element")))
     return exploded.select(
@@ -106,7 +106,7 @@ def record_fields(bodies: DataFrame, keep: Sequence[str], body: str = "body") ->
 
     Kinds come from the body as sent, so numbers are 'number'.
     """
-    elements = _elements(F.try_parse_json(body))
+    elements = _elements(parse_whole(body))
     recs = bodies.select(*keep, F.posexplode(elements).alias("pos", "__element"))
     recs = recs.where(_is_object(F.col("__element")))
     members = recs.select(*keep, "pos", F.explode(F.col("__element").try_cast("map<string,variant>")).alias("field", "__value"))
@@ -120,7 +120,7 @@ def infer_record_table(bodies: DataFrame, keep: Sequence[str] = ("response_id",
     (``schema_of_variant_agg``); keys whose values disagree in type become VARIANT. Only the merged
     schema (one string) comes back to the driver.
     """
-    elements = _elements(F.try_parse_json(body))
+    elements = _elements(parse_whole(body))
     recs = bodies.select(*keep, F.posexplode(elements).alias("pos", "__element")).where(_is_object(F.col("__element")))
     schema = recs.agg(F.schema_of_variant_agg("__element")).first()[0]
     if schema is None or not schema.startswith("OBJECT<"):

@@ -34,6 +34,8 @@ Transport = Callable[[str, float], "tuple[int, str]"]
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """GET ``url`` with the standard library; HTTP error statuses are returned, not raised."""
+    if not url.lower().startswith(("http://", "https://")):
+        raise ValueError("only http and https addresses are fetched")
     req = urllib.request.Request(url, headers={"Accept": "application/json"})
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:

@@ -33,6 +33,8 @@ LAKE_ROOT_CONF = "quotelake.lake.root"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, registering a local scratch one only when none is set."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.getCheckpointDir() and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quotelake-checkpoints-"))
     return (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
