@@ -81,14 +81,17 @@ def measure(text: bytes) -> tuple[int, ...]:
 
 
 def measures(text: Column) -> Column:
-    """The counts of a text as a struct; a null text counts as empty."""
+    """The counts of a text as a struct; a null text counts as empty.
+
+    Declared nondeterministic so that a filter on the counts is not pushed below them, which would count twice.
+    """
 
     @F.arrow_udf(MEASURES_TYPE)
     def run(texts: pa.Array) -> pa.Array:
         columns = np.array([measure(t) for t in as_bytes(texts)], np.int64).reshape(-1, len(COUNTS)).T
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(COUNTS))
 
-    return run(text)
+    return run.asNondeterministic()(text)
 
 
 def base_failed(m: Column) -> Column:
@@ -161,8 +164,8 @@ def fit_cutoffs(
     Strata must be few (languages, not hosts); their counts are gathered on the driver.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("_good"))
-    held = docs.select(F.col("doc_id"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("_stratum"), "text")
-    held = held.join(known, "doc_id").withColumn("_m", measures(F.col("text"))).where(~base_failed(F.col("_m")))
+    held = docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("_stratum"), measures(F.col("text")).alias("_m"))
+    held = held.where(~base_failed(F.col("_m"))).join(known, "doc_id")  # the counts are shuffled, not the texts
     counts = (
         held.select("_stratum", "_good", F.posexplode(_steps(F.col("_m"))).alias("rule", "step"))
         .groupBy("_stratum", "rule", "step", "_good").count().collect()
