@@ -10,38 +10,38 @@ word counts over the whole corpus: no run is more frequent than any of its words
 earliest; only those that don't match it meet the others.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import Scratch, possibly_in, row_key, stored
+from quotelake.llm.common import Scratch, possibly_in, row_key, small_array, stored
 
 #: Counters of the word table; their number bounds what reaches the driver.
 BUCKETS = 1 << 16
-SEPARATORS = "[ \\t\\x0B\\f\\r]+"
+SEPARATORS = "\t\x0b\f\r"
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, SEPARATORS), lambda w: w != "")
+    for c in SEPARATORS:  # splitting at one plain character needs no regular expression
+        line = F.replace(line, F.lit(c), F.lit(" "))
+    return F.filter(F.split(line, " "), lambda w: w != "")
 
 
 def word_rarity(docs: DataFrame) -> Column:
-    """Literal array: rank of every bucket of words, the rarest first."""
-    words = docs.select(F.explode(F.split("text", "[ \\t\\x0B\\f\\r\\n]+")).alias("w"))
+    """Array with the rank of every bucket of words, the rarest first."""
+    words = docs.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("w"))
     counts = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(BUCKETS - 1)).alias("b")).count().collect()
     ranks = [0] * BUCKETS
     for rank, r in enumerate(sorted(counts, key=lambda r: (r["count"], r["b"]))):
         ranks[r["b"]] = rank
-    return F.from_json(F.lit(json.dumps(ranks)), "array<int>")
+    return small_array(docs.sparkSession, ranks, "int")
 
 
 def line_members(line: Column, rarity: Column, width: int) -> Column:
     """The set of a line as sorted longs, the rarest member first: 16 bits of rank, 47 of hash."""
 
-    def coded(word: Column) -> Column:
+    def coded(ranks: Column, word: Column) -> Column:
         h = F.xxhash64(word)
-        rank = F.get(rarity, h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
+        rank = F.get(ranks, h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
         return F.shiftleft(rank.cast("bigint"), 47).bitwiseOR(F.shiftrightunsigned(h, 17))
 
     def runs(words: Column) -> Column:
@@ -54,8 +54,15 @@ def line_members(line: Column, rarity: Column, width: int) -> Column:
         starts = F.greatest(F.size(words) - (width - 1), F.least(F.size(words), F.lit(1)))
         return F.transform(F.slice(words, F.lit(1), starts), member)
 
-    # the one-element array binds the coded words to a name, so that they are computed once
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(F.array(F.transform(_words(line), coded)), runs))))
+    # one-element arrays bind the ranks and the coded words to names, so that each is computed once
+    words = F.transform(F.array(rarity), lambda ranks: F.transform(_words(line), lambda w: coded(ranks, w)))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(words, runs))))
+
+
+def _with_members(lines: DataFrame, line: Column, rarity: Column, width: int) -> DataFrame:
+    """``lines`` with the set of ``line`` in ``members``. Spark takes subqueries in higher-order functions only by column."""
+    ranked = lines.withColumn("ranks", rarity)
+    return ranked.withColumn("members", line_members(line, F.col("ranks"), width)).drop("ranks")
 
 
 def _needed(n: Column, percent: int) -> Column:
@@ -81,7 +88,7 @@ def _full_sets(wanted: DataFrame, docs: DataFrame, rarity: Column, width: int, s
     texts = texts.where(possibly_in(lines.select("row_key"))(F.col("row_key"))).join(lines, "row_key")
     chosen = texts.dropDuplicates(["row_key"]).select(F.split("text", "\n").alias("all"), "lines")
     chosen = chosen.select("all", F.explode("lines").alias("c")).select("c.set", F.get("all", F.col("c.line")).alias("line"))
-    return scratch.keep(chosen.select("set", line_members(F.col("line"), rarity, width).alias("members")), "line-sets")
+    return scratch.keep(_with_members(chosen, F.col("line"), rarity, width).select("set", "members"), "line-sets")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -101,9 +108,9 @@ def later_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     with Scratch(docs.sparkSession) as scratch:
         rarity = word_rarity(docs)
-        lines = docs.select(
+        lines = _with_members(docs.select(
             "doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.posexplode(F.split("text", "\n")).alias("line", "text")
-        ).withColumn("members", line_members(F.col("text"), rarity, width))
+        ), F.col("text"), rarity, width)
         n = F.size("members")
         lines = scratch.keep(
             lines.select(
