@@ -1,5 +1,6 @@
 """Helpers shared by the operators: stored intermediates, row identity, word hashes."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -53,14 +54,6 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def small_array(spark: SparkSession, values: list[int], kind: str) -> Column:
-    """An array of bounded size for use in other queries, as a scalar subquery.
-
-    A literal would be written out in every description of every plan that the driver keeps.
-    """
-    return spark.createDataFrame([(values,)], f"v array<{kind}>").scalar()
-
-
 def possibly_in(keys: DataFrame, words: int = 1 << 16) -> Callable[[Column], Column]:
     """Test for 64-bit hashes: false only if a value isn't among ``keys``, a one-column DataFrame.
 
@@ -73,7 +66,7 @@ def possibly_in(keys: DataFrame, words: int = 1 << 16) -> Callable[[Column], Col
     table = [0] * words
     for r in bits.collect():
         table[r["w"]] = r["bits"]
-    bitmap = small_array(keys.sparkSession, table, "bigint")
+    bitmap = F.from_json(F.lit(json.dumps(table)), "array<bigint>")
     return lambda c: F.getbit(F.get(bitmap, word(c)), c.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
