@@ -1,6 +1,7 @@
 """Links between near-duplicate vectors, found in a robust-pruned neighbour graph.
 
-Vectors are dealt to their ``OVERLAP`` nearest clusters, so that clusters overlap. Each cluster builds a
+Vectors are dealt to their ``OVERLAP`` nearest clusters, so that clusters overlap. A dense group may draw
+many centres; those within the wanted cosine of each other make one cluster, which holds it whole. Each cluster builds a
 neighbour list for each of its vectors: the nearest first, leaving out those that a listed one is nearer
 to. The lists of a vector from all its clusters, and the vectors that list it, are joined into one list. Then
 every vector is searched for from the medoid of its clusters and from its own place: greedily towards it,
@@ -40,6 +41,28 @@ def fit_centres(vectors: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
     return centres
 
 
+def near_groups(near: np.ndarray) -> np.ndarray:
+    """Smallest row reachable from each row of a symmetric boolean matrix of links."""
+    root = np.full(len(near), -1)
+    for i in range(len(near)):
+        ahead = np.array([i] if root[i] < 0 else [], np.int64)
+        root[ahead] = i
+        while len(ahead):
+            ahead = np.flatnonzero(near[ahead].any(0) & (root < 0))
+            root[ahead] = i
+    return root
+
+
+def fit_clusters(vectors: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centres ordered by cluster, and the place of each cluster's first one.
+
+    Centres with a cosine of ``least`` or more make one cluster, as links run between their vectors.
+    """
+    centres = fit_centres(vectors, k)
+    root = near_groups(centres @ centres.T >= least)
+    return centres[np.argsort(root, kind="stable")], np.unique(np.sort(root), return_index=True)[1]
+
+
 def pruned_lists(x: np.ndarray) -> list[np.ndarray]:
     """Neighbours of every row of x: near ones, none of which is nearer to another than to the row."""
     near = (x @ x.T).astype(np.float32)
@@ -120,7 +143,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
             drawn = distinct.where(F.col("size") == size).orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toPandas()["v"]
             drawn = np.stack(drawn.to_numpy()).astype(float)
             drawn /= np.linalg.norm(drawn / np.abs(drawn).max(1, keepdims=True), axis=1, keepdims=True) * np.abs(drawn).max(1, keepdims=True)
-            centres[size] = fit_centres(drawn, max(1, min(len(drawn) // 4, n // CLUSTER)))
+            centres[size] = fit_clusters(drawn, max(1, min(len(drawn) // 4, n // CLUSTER)), least)
 
         def dealt(batches):
             for batch in batches:
@@ -128,7 +151,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
                     x = np.stack(part["v"].to_numpy()).astype(float)
                     x /= np.abs(x).max(1, keepdims=True)
                     x /= np.linalg.norm(x, axis=1, keepdims=True)
-                    nearest = np.argsort(-(x @ centres[size].T), 1, kind="stable")[:, :OVERLAP]
+                    points, firsts = centres[size]
+                    nearest = np.argsort(-np.maximum.reduceat(x @ points.T, firsts, 1), 1, kind="stable")[:, :OVERLAP]
                     yield pd.DataFrame({
                         "id": part["id"], "copies": part["copies"], "size": part["size"], "v": list(x), "clusters": list(np.sort(nearest, 1)),
                     })

@@ -97,6 +97,23 @@ def test_vector_links_equal_brute_force(spark):
     assert got == {**dict(enumerate(links.tolist())), 100: 0, 101: 0, 102: 0}
 
 
+def links_of(spark, x):
+    """n_links of every row of x by ``near_vectors``, by brute force, and the number of groups."""
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = vector_graph.near_vectors(rows).orderBy("vec_id").toPandas()
+    return got["n_links"].to_numpy(), (unit @ unit.T >= 0.9).sum(1) - 1, got["component_id"].nunique()
+
+
+def test_links_in_a_dense_group_over_many_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CLUSTER", 50)
+    monkeypatch.setattr(vector_graph, "BLOCK", 300)
+    rng = np.random.default_rng(5)
+    dense = rng.normal(size=64) + rng.normal(0, 0.2, (800, 64))
+    got, expected, groups = links_of(spark, np.concatenate([rng.normal(size=(700, 64)), dense]))
+    assert got.tolist() == expected.tolist() and groups == 701
+
+
 def test_repeated_words_and_certified_cutoffs():
     words = b"a b c d e f g h x a b c d e f g h".split()
     assert quality.repeated_positions(words, 8) == 16 and quality.repeated_positions(words[:16], 8) == 0
