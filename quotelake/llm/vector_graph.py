@@ -1,19 +1,14 @@
-"""Links between near-duplicate vectors, found in a robust-pruned neighbour graph.
+"""Links between near-duplicate vectors, found by comparing all vectors of a cluster.
 
 Vectors are dealt to their ``OVERLAP`` nearest clusters, so that clusters overlap. A dense group may draw
-many centres; those within the wanted cosine of each other make one cluster, which holds it whole. Each cluster builds a
-neighbour list for each of its vectors: the nearest first, leaving out those that a listed one is nearer
-to. The lists of a vector from all its clusters, and the vectors that list it, are joined into one list. Then
-every vector is searched for from the medoid of its clusters and from its own place: greedily towards it,
-and outwards through everything within range. Links are verified by their cosine in double precision.
+many centres; those within the wanted cosine of each other make one cluster, which holds it whole. Vectors
+that share a cluster are all compared, in double precision, so no number of near neighbours hides a link.
 
-A cluster larger than ``BLOCK`` is cut into blocks, and each pair of blocks is searched, so a task stays
+A cluster larger than ``BLOCK`` is cut into blocks, and each pair of blocks is compared, so a task stays
 small and a dense group stays whole. A pair of vectors is counted in one task only: that of the first
 cluster they share. Tasks return counts and the groups they found, never the pairs.
 """
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,11 +17,9 @@ from pyspark.sql import functions as F
 from quotelake.llm.common import Scratch, stored
 from quotelake.llm.components import connected_components
 
-OVERLAP, BLOCK, DEGREE, BEAM = 2, 1500, 14, 24
+OVERLAP, BLOCK = 2, 1500
 #: Vectors that the cluster centres are fitted to at most, and vectors per cluster aimed at.
 SAMPLE, CLUSTER = 20_000, 600
-#: How far below the wanted cosine the search goes on.
-SLACK = 0.08
 
 
 def fit_centres(vectors: np.ndarray, k: int, rounds: int = 5) -> np.ndarray:
@@ -63,71 +56,12 @@ def fit_clusters(vectors: np.ndarray, k: int, least: float) -> tuple[np.ndarray,
     return centres[np.argsort(root, kind="stable")], np.unique(np.sort(root), return_index=True)[1]
 
 
-def pruned_lists(x: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of every row of x: near ones, none of which is nearer to another than to the row."""
-    near = (x @ x.T).astype(np.float32)
-    np.fill_diagonal(near, -2)
-    most = min(3 * DEGREE, len(x) - 1)
-    out = []
-    for own in near:
-        left = np.argpartition(-own, most - 1)[:most] if most > 0 else np.empty(0, np.int64)
-        left, kept = left[np.argsort(-own[left])], []
-        while len(left) and len(kept) < DEGREE:
-            kept.append(left[0])
-            left = left[1:][near[left[0], left[1:]] < own[left[1:]]]
-        out.append(np.array(kept, np.int64))
-    return out
-
-
-def range_search(x: np.ndarray, lists: list[np.ndarray], starts: list[int], target: np.ndarray, least: float) -> np.ndarray:
-    """Rows of x with a cosine of ``least`` or more to the target, as far as the graph leads to them."""
-    seen = np.zeros(len(x), bool)
-    seen[starts] = True
-    ahead = sorted((-float(x[s] @ target), s) for s in set(starts))
-    beam, near = sorted(-c for c, _ in ahead), [s for c, s in ahead if -c >= least - SLACK]
-    while ahead:
-        cosine, at = heapq.heappop(ahead)
-        # towards the target while that improves the best ones found; within range, everywhere
-        if len(beam) >= BEAM and -cosine < beam[0] and -cosine < least - SLACK:
-            break
-        new = lists[at][~seen[lists[at]]]
-        seen[new] = True
-        for c, n in zip((x[new] @ target).tolist(), new.tolist()):
-            if c >= least - SLACK:
-                near.append(n)
-            if len(beam) < BEAM:
-                heapq.heappush(beam, c)
-            elif c > beam[0]:
-                heapq.heapreplace(beam, c)
-            elif c < least - SLACK:
-                continue
-            heapq.heappush(ahead, (-c, n))
-    near = np.array(near, np.int64)
-    return near[x[near] @ target >= least]
-
-
-def _roots(n: int, pairs: list[tuple[int, np.ndarray]]) -> list[int]:
-    """Smallest member of the group of each of n rows."""
-    root = list(range(n))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    for a, found in pairs:
-        for b in found.tolist():
-            i, j = find(a), find(b)
-            root[max(i, j)] = min(i, j)
-    return [find(i) for i in range(n)]
-
-
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """Links of every row of ``vectors`` (vec_id, embedding) by cosine.
 
     Returns vec_id, n_links (other rows linked directly), component_id (smallest vec_id reachable) and
     kept (it is its own component_id). Vectors that are null, zero or hold null or non-finite components
-    link with nothing. Equal vectors are searched for once and count with their number. Vectors of
+    link with nothing. Equal vectors are compared once and count with their number. Vectors of
     different lengths never link.
     """
     spark = vectors.sparkSession
@@ -167,37 +101,19 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         tasks = scratch.keep(tasks.select("size", "cluster", "pair.*", "block", "id", "copies", "v", "clusters"), "tasks")
         key = ["size", "cluster", "i", "j"]
 
-        def build(part: pd.DataFrame) -> pd.DataFrame:
-            ids = part["id"].to_numpy()
-            return pd.DataFrame({"id": ids, "near": [ids[near] for near in pruned_lists(np.stack(part["v"].to_numpy()))]})
-
-        lists = tasks.groupBy(*key).applyInPandas(build, "id bigint, near array<bigint>")
-        lists = lists.select("id", F.explode("near").alias("near"))
-        lists = lists.unionByName(lists.select(F.col("near").alias("id"), F.col("id").alias("near"))).groupBy("id").agg(F.collect_set("near").alias("near"))
-        lists = scratch.keep(lists, "lists")
-
-        def search(part: pd.DataFrame) -> pd.DataFrame:
+        def compare(part: pd.DataFrame) -> pd.DataFrame:
             ids, x, block = part["id"].to_numpy(), np.stack(part["v"].to_numpy()), part["block"].to_numpy()
-            place = {v: i for i, v in enumerate(ids.tolist())}
-            near = [np.array([place[n] for n in (ns if ns is not None else ()) if n in place], np.int64) for ns in part["near"]]
-            start = int(np.argmax(x @ x.mean(0)))
-            found = [(i, range_search(x, near, [start, i], x[i], least)) for i in range(len(x))]
-            linked = [set() for _ in found]  # both ways: a search may miss what its reverse finds
-            for i, others in found:
-                for o in others.tolist():
-                    if o != i:
-                        linked[i].add(o)
-                        linked[o].add(i)
-            clusters, copies, here = np.stack(part["clusters"].to_numpy()), part["copies"].to_numpy(), part["cluster"].iloc[0]
-            cross, links = part["i"].iloc[0] != part["j"].iloc[0], []
-            for i, others in enumerate(linked):
-                o = np.fromiter(others, np.int64, len(others))
-                both = (clusters[o][:, :, None] == clusters[i]).any(2)
-                counted = np.where(both, clusters[o], np.iinfo(np.int32).max).min(1, initial=np.iinfo(np.int32).max) == here
-                links.append(int(copies[o[counted & ((block[o] != block[i]) if cross else True)]].sum()))
-            return pd.DataFrame({"id": ids, "links": links, "root": ids[_roots(len(ids), found)]})
-
-        found = tasks.join(lists, "id", "left").groupBy(*key).applyInPandas(search, "id bigint, links bigint, root bigint")
+            near = x @ x.T >= least
+            np.fill_diagonal(near, False)
+            root = ids[near_groups(near)]
+            # two clusters at most, in order: an earlier one that a pair shares is the first of both
+            first = np.stack(part["clusters"].to_numpy())[:, 0]
+            near &= (first[:, None] != first) | (first == part["cluster"].iloc[0])
+            if part["i"].iloc[0] != part["j"].iloc[0]:
+                near &= block[:, None] != block
+            return pd.DataFrame({"id": ids, "links": near @ part["copies"].to_numpy(), "root": root})
+
+        found = tasks.groupBy(*key).applyInPandas(compare, "id bigint, links bigint, root bigint")
         found = scratch.keep(found, "found")
         groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), scratch)
         links = found.groupBy("id").agg(F.sum("links").alias("links")).join(distinct.select("id", "copies", "v"), "id")

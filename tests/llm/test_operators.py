@@ -114,6 +114,15 @@ def test_links_in_a_dense_group_over_many_clusters(spark, monkeypatch):
     assert got.tolist() == expected.tolist() and groups == 701
 
 
+def test_links_between_two_groups_of_near_copies(spark):
+    """Each group has more members than a vector has near neighbours, and a third one lies in the middle of all."""
+    rng = np.random.default_rng(6)
+    a, b, c = np.linalg.qr(rng.normal(size=(64, 3)))[0].T
+    centres = np.repeat([a, 0.95 * a + (1 - 0.95**2) ** 0.5 * b, c], [60, 60, 200], axis=0)
+    got, expected, groups = links_of(spark, centres + rng.normal(0, 0.018, (320, 64)))
+    assert got.tolist() == expected.tolist() and groups == 2
+
+
 def test_repeated_words_and_certified_cutoffs():
     words = b"a b c d e f g h x a b c d e f g h".split()
     assert quality.repeated_positions(words, 8) == 16 and quality.repeated_positions(words[:16], 8) == 0
