@@ -1,9 +1,13 @@
-"""Removal of passages that repeat across or within documents, found as runs of whole sentences.
+"""Removal of passages that repeat across or within documents, found as runs of words.
 
 From every sentence starts one run: the fewest consecutive sentences that make at least
-``min_sentences`` sentences and ``min_words`` words. A run that occurs more than once in the corpus is
-kept where it occurs first (by doc_id, then place) and its sentences are removed everywhere else.
-Texts are compared word by word, so white space between words doesn't matter.
+``min_sentences`` sentences and ``min_words`` words. Passages needn't keep to sentences, so texts are also
+cut at words chosen by their hashes: every ``CUT_WINDOW`` words hold a cut, and it depends on these words
+alone. Runs of ``CUT_RUN`` words or a little more lead from cut to cut, so that every passage of ``PASSAGE``
+words holds one, wherever it begins. Of such a passage at most 2 * CUT_WINDOW - 2 words stay at each end.
+
+A run that occurs more than once in the corpus is kept where it occurs first (by doc_id, then place) and
+its words are removed everywhere else. White space between words doesn't matter.
 """
 
 import re
@@ -17,6 +21,12 @@ from quotelake.llm.common import BASE, Scratch, as_bytes, hashes, mixed, possibl
 
 #: A sentence ends after its closing marks and the white space that follows, or after line feeds.
 SENTENCE_END = re.compile(rb"(?:[.!?]+[ \t\r\x0b\x0c]+|\n)\s*")
+WORD = re.compile(rb"\S+")
+
+#: Words of a passage that is found wherever it begins, words that hold a cut, and words between two cuts
+#: that both copies of such a passage have in common, at least.
+PASSAGE, CUT_WINDOW = 50, 5
+CUT_RUN = PASSAGE + 3 - 4 * CUT_WINDOW
 
 
 def sentences(text: bytes) -> list[bytes]:
@@ -34,30 +44,41 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def sentence_runs(counts: np.ndarray, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the run of every sentence, from the number of words of each."""
+    total = np.concatenate([[0], np.cumsum(counts[counts > 0])])  # sentences without a word don't count
+    start = np.arange(len(total) - 1)
+    end = np.maximum(np.searchsorted(total, total[:-1] + min_words), start + min_sentences)
+    found = end < len(total)
+    return total[start[found]], total[end[found]]
+
+
+def cut_runs(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the shortest runs from every cut and to every cut, from the hash of each word."""
+    n = len(own)
+    if n < CUT_RUN:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    chosen = np.lib.stride_tricks.sliding_window_view(own, CUT_WINDOW).argmin(1)
+    cuts = np.unique(np.arange(len(chosen)) + chosen)
+    starts, ends = np.union1d(cuts, [0]), np.union1d(cuts, [n])
+    after, before = np.searchsorted(ends, starts + CUT_RUN), np.searchsorted(starts, ends - CUT_RUN, "right") - 1
+    start = np.concatenate([starts[after < len(ends)], starts[before[before >= 0]]])
+    return start, np.concatenate([ends[after[after < len(ends)]], ends[before >= 0]])
+
+
 def run_hashes(text: bytes, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and number of sentences of every run in a text."""
-    words = [s.split() for s in sentences(text)]
-    n = len(words)
-    counts = np.fromiter(map(len, words), np.int64, n)
-    total = np.concatenate([[0], np.cumsum(counts)])
-    start = np.flatnonzero(counts)
-    full = np.concatenate([[0], np.cumsum(counts > 0)])  # sentences without a word don't count
-    end = np.maximum(
-        np.searchsorted(total, total[start] + min_words), np.searchsorted(full, full[start] + min_sentences)
-    )
-    start, end = start[end <= n], end[end <= n]
-    if not len(start):
-        return np.empty(0, np.uint64), start, end
-    own = hashes([b" ".join(w) for w in words])
-    own[counts == 0] = 0
-    up, down = _powers(n + 1)
-    rank = full[:-1]  # place among sentences with words
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * up[rank])])
-    return mixed((sums[end] - sums[start]) * down[rank[start]] + total[end].astype(np.uint64) - total[start].astype(np.uint64)), start, end - start
+    """Hash, first word and number of words of every run in a text."""
+    own = hashes(text.split())
+    counts = np.array([len(s.split()) for s in sentences(text)], np.int64)
+    start, end = map(np.concatenate, zip(sentence_runs(counts, min_sentences, min_words), cut_runs(own)))
+    start, end = np.divmod(np.unique(start * (len(own) + 1) + end), len(own) + 1)
+    up, down = _powers(len(own) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * up[:-1])])
+    return mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64)), start, end - start
 
 
 def runs(text: Column, min_sentences: int, min_words: int) -> Column:
-    """Array of the runs of a text: hash, first sentence, number of sentences."""
+    """Array of the runs of a text: hash, first word, number of words."""
 
     @F.arrow_udf("array<struct<run:bigint,at:int,length:int>>")
     def find(texts: pa.Array) -> pa.Array:
@@ -73,24 +94,29 @@ def runs(text: Column, min_sentences: int, min_words: int) -> Column:
     return find(text)
 
 
-def without_sentences(text: Column, removed: Column) -> Column:
-    """The text without the sentences covered by ``removed``, an array of (at, length); null changes nothing."""
+def without_words(text: bytes, spans: list[dict]) -> bytes:
+    """The text without the words of ``spans`` (at, length) and the white space after them."""
+    starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    kept, done = [], 0
+    for at, end in sorted((s["at"], s["at"] + s["length"]) for s in spans):
+        kept.append(text[done : starts[at]])
+        done = max(done, starts[end])
+    return b"".join([*kept, text[done:]]).strip()
+
+
+def without_spans(text: Column, removed: Column) -> Column:
+    """The text without the words covered by ``removed``, an array of (at, length); null changes nothing."""
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for t, found in zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist()):
-            if t is not None and found:
-                gone = {k for s in found for k in range(s["at"], s["at"] + s["length"])}
-                t = b"".join(s for k, s in enumerate(sentences(t)) if k not in gone).strip()
-            out.append(t)
-        return pa.array(out, pa.binary()).cast(pa.string())
+        pairs = zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist())
+        return pa.array([without_words(t, s) if t is not None and s else t for t, s in pairs], pa.binary()).cast(pa.string())
 
     return cut(text, removed)
 
 
 def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20) -> DataFrame:
-    """Runs to remove: row_key, doc_id and ``spans``, an array of (at, length) in sentences.
+    """Runs to remove: row_key, doc_id and ``spans``, an array of (at, length) in words.
 
     Rows that repeat id and text count as one document.
     """
@@ -119,4 +145,4 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: in
     """
     spans = repeated_spans(docs, min_sentences, min_words).select(F.col("row_key").alias("_row_key"), F.col("spans").alias("_spans"))
     keyed = docs.withColumn("_row_key", row_key(F.col("doc_id"), F.col("text"))).join(spans, "_row_key", "left")
-    return keyed.withColumn("text", without_sentences(F.col("text"), F.col("_spans"))).select(*docs.columns)
+    return keyed.withColumn("text", without_spans(F.col("text"), F.col("_spans"))).select(*docs.columns)

@@ -53,6 +53,21 @@ def test_repeated_spans_go(docs):
     assert "new" in got[7] and len(got[7]) < 600
 
 
+def test_repeated_passages_go_wherever_they_begin(spark):
+    """Texts without end marks share 50 words, from inside the one to inside the other."""
+    rng = np.random.default_rng(8)
+    words = lambda n: [f"w{k}" for k in rng.integers(10**6, size=n)]
+    rows, own = [], []
+    for k in range(40):
+        passage, before, after = words(50), words(30), words(30)
+        rows += [(k, " ".join(words(20 + k) + passage + words(9))), (100 + k, " ".join(before + passage + after))]
+        own.append((before, passage, after))
+    got = dict(sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).select("doc_id", "text").collect())
+    for k, (before, passage, after) in enumerate(own):
+        left = got[100 + k].split()
+        assert got[k] == dict(rows)[k] and left[:30] == before and left[-30:] == after and len(left) <= 60 + 16
+
+
 def test_packing_keeps_every_token_once(docs):
     from tokenizers import Tokenizer
 
