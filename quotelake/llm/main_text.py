@@ -21,6 +21,10 @@ from quotelake.llm.labelled_pages import labelled_pages
 #: Elements without an end tag, and those whose content is never text of the page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template head title iframe object svg math select textarea button".split())
+#: Elements that can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
+#: Hidden elements that end where the next one of their kind starts.
+UNNESTED = frozenset(["select", "button"])
 #: Elements within a line of text; all others start and end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
@@ -61,7 +65,8 @@ class PageTree(HTMLParser):
         self.nodes = [self.root]
         self.blocks: list[tuple[Node, str]] = []
         self.run: list[str] = []
-        self.hidden: str | None = None
+        #: An open hidden element and the open ones inside it.
+        self.hidden: list[str] = []
         self.links = 0
 
     def end_run(self) -> None:
@@ -71,10 +76,15 @@ class PageTree(HTMLParser):
             self.blocks.append((self.node, text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden[:1] == ["head"] and (tag == "body" or len(self.hidden) == 1 and tag not in IN_HEAD):
+            self.hidden.clear()
         if self.hidden:
-            return
-        if tag in HIDDEN:
-            self.hidden = tag
+            if tag in UNNESTED and tag in self.hidden:
+                del self.hidden[self.hidden.index(tag) :]
+            if tag not in VOID:
+                self.hidden.append(tag)
+        elif tag in HIDDEN:
+            self.hidden.append(tag)
         elif tag == "br":
             self.run.append(" ")
         elif tag == "a":
@@ -93,20 +103,25 @@ class PageTree(HTMLParser):
                 self.nodes.append(self.node)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag == self.hidden:
-                self.hidden = None
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
         elif tag == "a":
-            self.links = max(0, self.links - 1)
+            if self.links:
+                self.hidden.clear()  # what an element holds ends with it
+                self.links -= 1
         elif tag not in INLINE and tag not in VOID:
             at = self.node
             while at.parent is not None and at.tag != tag:
                 at = at.parent
             if at.parent is not None:
+                self.hidden.clear()
                 self.end_run()
                 self.node = at.parent
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.run.append(data)
             self.node.chars += len(data)

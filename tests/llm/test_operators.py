@@ -156,6 +156,17 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert main_text.extract("", weights) == ""
 
 
+def test_page_text_after_hidden_elements_without_an_end_tag():
+    weights = main_text.train(main_text.labelled_pages())
+    text = lambda page: main_text.extract(page, weights)
+    assert text("<head><title>T</title><body><article><p>One</p></article>") == "One"
+    assert text("<head><meta charset=utf-8><noscript><img src=x></noscript><title>T</title><article><p>One</p></article>") == "One"
+    for tag in ("select", "button", "object", "noscript"):
+        assert text(f"<article><div><{tag}>Hidden<div>this</div> too</div><p>One</p></article>") == "One"
+    assert text("<article><p>One</p><button>A<button>B</button><p>Two</p></article>") == "One\nTwo"
+    assert text("<article><p>One <a href=x><svg></a> two</p></article>") == "One two"
+
+
 def test_toxicity_on_held_out_texts():
     """The insult is a made-up word."""
     rng = np.random.default_rng(1)
