@@ -9,9 +9,11 @@ small and a dense group stays whole. A pair of vectors is counted in one task on
 cluster they share. Tasks return counts and the groups they found, never the pairs.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.common import Scratch, stored
@@ -56,6 +58,47 @@ def fit_clusters(vectors: np.ndarray, k: int, least: float) -> tuple[np.ndarray,
     return centres[np.argsort(root, kind="stable")], np.unique(np.sort(root), return_index=True)[1]
 
 
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """Vectors of one length as rows of length 1."""
+    x = np.stack(vectors.to_numpy()).astype(float)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def usable(v: Column) -> Column:
+    """True for vectors with a direction: all components finite, not all zero."""
+    finite = ~F.exists(v, lambda c: F.isnull(c) | F.isnan(c) | (F.abs(c) == float("inf")))
+    return F.coalesce(finite & F.exists(v, lambda c: c != 0), F.lit(False))
+
+
+def link_recall(vectors: DataFrame, links: DataFrame, least: float = 0.9, every: int = 50) -> float:
+    """Share of all links that ``links``, a result of ``near_vectors``, counts; 1 if there are none.
+
+    Measured on the vectors whose vec_id is divisible by ``every``: each is compared with all vectors, in
+    blocks. That grows with the square of the table, so it is a check to run now and then.
+    """
+    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where(usable(F.col("v")))
+    rows = rows.withColumn("size", F.size("v"))
+    asked = F.col("vec_id") % every == 0
+    blocks = [max(1, math.ceil(n / BLOCK)) for n in rows.agg(F.count("*"), F.count_if(asked)).first()]
+    own = [F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in blocks]
+    every_block = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in blocks]
+    pairs = rows.select("size", "v", F.lit(False).alias("asked"), own[0].alias("i"), every_block[1].alias("j")).unionByName(
+        rows.where(asked).select("size", "v", F.lit(True).alias("asked"), every_block[0].alias("i"), own[1].alias("j"))
+    )
+
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        chosen = part["asked"].to_numpy()
+        if chosen.all() or not chosen.any():
+            return pd.DataFrame({"links": [0]})
+        x = unit_rows(part["v"])
+        return pd.DataFrame({"links": [int((x[chosen] @ x[~chosen].T >= least).sum())]})
+
+    near = pairs.groupBy("size", "i", "j").applyInPandas(compare, "links bigint").agg(F.sum("links")).first()[0] or 0
+    true = near - rows.where(asked).count()  # each finds itself
+    return (links.where(asked).agg(F.sum("n_links")).first()[0] or 0) / true if true else 1.0
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """Links of every row of ``vectors`` (vec_id, embedding) by cosine.
 
@@ -66,25 +109,19 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
-    finite = ~F.exists("v", lambda c: F.isnull(c) | F.isnan(c) | (F.abs(c) == float("inf")))
-    usable = F.coalesce(finite & F.exists("v", lambda c: c != 0), F.lit(False))
     with Scratch(spark) as scratch:
-        distinct = rows.where(usable).groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+        distinct = rows.where(usable(F.col("v"))).groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         distinct = scratch.keep(distinct.withColumn("size", F.size("v")), "distinct")
         counts = {r["size"]: r["count"] for r in distinct.groupBy("size").count().collect()}
         centres = {}
         for size, n in counts.items():
             drawn = distinct.where(F.col("size") == size).orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toPandas()["v"]
-            drawn = np.stack(drawn.to_numpy()).astype(float)
-            drawn /= np.linalg.norm(drawn / np.abs(drawn).max(1, keepdims=True), axis=1, keepdims=True) * np.abs(drawn).max(1, keepdims=True)
-            centres[size] = fit_clusters(drawn, max(1, min(len(drawn) // 4, n // CLUSTER)), least)
+            centres[size] = fit_clusters(unit_rows(drawn), max(1, min(len(drawn) // 4, n // CLUSTER)), least)
 
         def dealt(batches):
             for batch in batches:
                 for size, part in batch.groupby("size"):
-                    x = np.stack(part["v"].to_numpy()).astype(float)
-                    x /= np.abs(x).max(1, keepdims=True)
-                    x /= np.linalg.norm(x, axis=1, keepdims=True)
+                    x = unit_rows(part["v"])
                     points, firsts = centres[size]
                     nearest = np.argsort(-np.maximum.reduceat(x @ points.T, firsts, 1), 1, kind="stable")[:, :OVERLAP]
                     yield pd.DataFrame({
@@ -118,7 +155,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), scratch)
         links = found.groupBy("id").agg(F.sum("links").alias("links")).join(distinct.select("id", "copies", "v"), "id")
         links = links.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        out = rows.withColumn("key", F.when(usable, F.col("v"))).join(links.withColumnRenamed("v", "key"), "key", "left")
+        out = rows.withColumn("key", F.when(usable(F.col("v")), F.col("v"))).join(links.withColumnRenamed("v", "key"), "key", "left")
         component = F.coalesce("component", "id", "vec_id")
         return stored(
             out.select(

@@ -138,6 +138,22 @@ def test_links_between_two_groups_of_near_copies(spark):
     assert got.tolist() == expected.tolist() and groups == 2
 
 
+def test_recall_of_links_over_many_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CLUSTER", 50)
+    monkeypatch.setattr(vector_graph, "BLOCK", 300)
+    rng = np.random.default_rng(7)
+    single, dense = rng.normal(size=(400, 64)), rng.normal(size=64) + rng.normal(0, 0.25, (300, 64))
+    x = np.concatenate([single, single + rng.normal(0, 0.3, single.shape), dense])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = ((unit @ unit.T >= 0.9).sum(1) - 1)[::5]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    links = vector_graph.near_vectors(rows)
+    found = links.where("vec_id % 5 = 0").agg(F.sum("n_links")).first()[0]
+    recall = vector_graph.link_recall(rows, links, every=5)
+    assert recall == found / true.sum() and 0.9 <= recall <= 1
+    assert vector_graph.link_recall(rows, links.withColumn("n_links", F.lit(0)), every=5) == 0
+
+
 def test_repeated_words_and_certified_cutoffs():
     words = b"a b c d e f g h x a b c d e f g h".split()
     assert quality.repeated_positions(words, 8) == 16 and quality.repeated_positions(words[:16], 8) == 0
