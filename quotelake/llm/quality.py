@@ -1,12 +1,15 @@
 """Quality rules whose cutoffs are certified to reject few good documents.
 
-Each rule compares one ratio of a text with a cutoff. Labelled holdout documents decide the cutoffs:
-per stratum and rule, cutoffs are tested from the loosest to the strictest, and one is certified
-while an exact binomial test shows that it rejects at most ``max_rejection`` of the good documents.
-The tests of a rule stop at the first failure, so they need no correction among themselves (fixed
-sequence testing); the confidence is divided by the number of strata and rules (Bonferroni). Of the
-certified cutoffs the one that separates bad from good documents best is used; a stratum without
-enough labels, or a rule that catches nothing, has no cutoff.
+Each rule compares one ratio of a text with a cutoff. The bad ones of the labelled holdout documents and half
+of the good ones, by a hash of their text, propose the cutoffs: per stratum and rule, cutoffs are tested from the loosest to the strictest
+while an exact binomial test shows that each rejects at most ``max_rejection`` of the good documents, and
+the one that separates bad from good documents best is proposed.
+
+The other good ones certify what the rules of a stratum reject together. Rules are added one by one, the one
+that caught most first, while the same test holds for their joint verdict. The order is fixed beforehand and
+the first failure ends it, so the tests need no correction among themselves (fixed sequence testing); the
+confidence is divided by the number of strata (Bonferroni). A stratum without enough labels, or a rule that
+catches nothing, has no cutoff.
 
 Only counts per (stratum, rule, ratio step) reach the driver, whatever the size of the holdout.
 """
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import WORD_SEPARATORS, as_bytes, hashes, window_hashes
+from quotelake.llm.common import WORD_SEPARATORS, Scratch, as_bytes, hashes, window_hashes
 
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -154,27 +157,58 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, max_rejection: float, er
     return best
 
 
+def jointly_certified(rules: list[tuple[int, int]], rejected: np.ndarray, max_rejection: float, error: float) -> list[int | None]:
+    """Cutoff of every rule, or None, of the longest certified beginning of ``rules`` (rule, cutoff).
+
+    ``rejected`` has the number of good documents by the first of the rules that rejects them; the last
+    entry counts those that none rejects.
+    """
+    out: list[int | None] = [None] * len(RULES)
+    for (rule, cutoff), together in zip(rules, np.cumsum(rejected).tolist()):
+        if binomial_cdf(together, int(rejected.sum()), max_rejection) > error:
+            break
+        out[rule] = cutoff
+    return out
+
+
 def fit_cutoffs(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejection: float = 0.03, error: float = 0.05
 ) -> dict[str, list[int | None]]:
     """Certified cutoff of every rule per stratum, learnt from labelled documents.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; anything else is ignored). With probability
-    1 - ``error`` no cutoff rejects more than ``max_rejection`` of the good documents of its stratum.
+    1 - ``error`` the cutoffs of no stratum together reject more than ``max_rejection`` of its good documents.
     Strata must be few (languages, not hosts); their counts are gathered on the driver.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("_good"))
-    held = docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("_stratum"), measures(F.col("text")).alias("_m"))
-    held = held.where(~base_failed(F.col("_m"))).join(known, "doc_id")  # the counts are shuffled, not the texts
-    counts = (
-        held.select("_stratum", "_good", F.posexplode(_steps(F.col("_m"))).alias("rule", "step"))
-        .groupBy("_stratum", "rule", "step", "_good").count().collect()
+    held = docs.select(
+        "doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("_stratum"), measures(F.col("text")).alias("_m"),
+        (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("_proposes"),
     )
-    tables: dict[str, np.ndarray] = {}
-    for r in counts:
-        tables.setdefault(r["_stratum"], np.zeros((len(RULES), 2, STEPS + 1), np.int64))[r["rule"], r["_good"], r["step"]] += r["count"]
-    share = error / max(1, len(tables) * len(RULES))
-    return {s: [certified_cutoff(t[i, 1], t[i, 0], max_rejection, share) for i in range(len(RULES))] for s, t in tables.items()}
+    held = held.where(~base_failed(F.col("_m"))).join(known, "doc_id")  # the counts are shuffled, not the texts
+    with Scratch(docs.sparkSession) as scratch:
+        held = scratch.keep(held.select("_stratum", "_good", "_proposes", _steps(F.col("_m")).alias("_steps")), "held-out")
+        counts = (
+            held.where("_proposes OR _good = 0").select("_stratum", "_good", F.posexplode("_steps").alias("rule", "step"))
+            .groupBy("_stratum", "rule", "step", "_good").count().collect()
+        )
+        tables: dict[str, np.ndarray] = {}
+        for r in counts:
+            tables.setdefault(r["_stratum"], np.zeros((len(RULES), 2, STEPS + 1), np.int64))[r["rule"], r["_good"], r["step"]] += r["count"]
+        share = error / max(1, len(tables))
+        proposed: dict[str, list[tuple[int, int]]] = {}
+        for s, t in tables.items():
+            found = [(i, certified_cutoff(t[i, 1], t[i, 0], max_rejection, error)) for i in range(len(RULES))]
+            proposed[s] = sorted([(i, c) for i, c in found if c is not None], key=lambda f: -t[f[0], 0, f[1] + 1 :].sum())
+        broken = [
+            F.when((F.col("_stratum") == s) & (F.col("_steps")[i] > c), k) for s, rules in proposed.items() for k, (i, c) in enumerate(rules)
+        ]
+        first = F.coalesce(*broken, F.lit(len(RULES))).alias("first")
+        rejected = {s: np.zeros(len(RULES) + 1, np.int64) for s in tables}
+        for r in held.where("NOT _proposes AND _good = 1").groupBy("_stratum", first).count().collect():
+            if r["_stratum"] in rejected:
+                rejected[r["_stratum"]][r["first"]] = r["count"]
+    return {s: jointly_certified(rules, rejected[s], max_rejection, share) for s, rules in proposed.items()}
 
 
 def verdict(m: Column, stratum: Column, cutoffs: dict[str, list[int | None]]) -> Column:

@@ -164,6 +164,19 @@ def test_repeated_words_and_certified_cutoffs():
     assert quality.certified_cutoff(good // 100, bad, 0.03, 0.001) is None  # ten documents prove nothing
 
 
+def test_rules_together_reject_few_good_documents(spark):
+    """Two rules that each reject 1.8 % of the good documents, and never the same ones."""
+    rows = []
+    for i in range(7000):
+        good, text = i < 6000, " ".join(f"word{i}x{k}" for k in range(25))
+        kind = i % 1000 // 18 if good else i % 2
+        rows.append((i, "xx", text + " #" * 9 if kind == 0 else text.upper() if kind == 1 else text, int(good)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string, quality int").repartition(8)
+    cutoffs = quality.fit_cutoffs(docs, docs.select("doc_id", "quality"))
+    kept = dict(quality.judge(docs, cutoffs).groupBy("quality").agg(F.avg(F.col("_kept").cast("int"))).collect())
+    assert kept[1] >= 0.97 and kept[0] < 0.6
+
+
 def test_page_text_leaves_out_everything_around_the_article():
     weights = main_text.train(main_text.labelled_pages())
     page = """<header>Site</header><div class="cookie notice"><p>We use</p></div><article><h1>T &amp; U</h1><script>"</p>"</script>
