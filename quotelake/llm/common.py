@@ -70,6 +70,19 @@ def possibly_in(keys: DataFrame, words: int = 1 << 16) -> Callable[[Column], Col
     return lambda c: F.getbit(F.get(bitmap, word(c)), c.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """``rows`` with the columns of their group, null if there is none; ``groups`` has one row per ``key``.
+
+    Groups that hold a thousandth of all ``total`` rows or more, by their column ``size``, are broadcast, so
+    their rows stay where they are. There can't be more than a thousand such groups.
+    """
+    large = F.col(size) * 1000 >= total
+    hot = F.broadcast(groups.where(large))
+    found = rows.join(hot, key)
+    others = rows.join(hot.select(key), key, "left_anti")
+    return found.unionByName(others.join(groups.where(~large), key, "left"))
+
+
 def row_key(row_id: Column, text: Column) -> Column:
     """64-bit identity of a document row: rows that repeat id and text are one document."""
     return F.xxhash64(row_id, text)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import (
-    byte_bpe, line_join, main_text, ngram_join, packing, quality, sentence_spans, sharding, toxicity, vector_graph,
+    byte_bpe, exact_copies, filter_audit, line_join, main_text, ngram_join, packing, quality, sentence_spans, sharding,
+    toxicity, vector_graph,
 )
 from quotelake.tables import read_table
 
@@ -89,3 +90,14 @@ def ngram_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus."""
     return sentence_spans.remove_repeated_spans(read_table(spark, tables, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five document filters remove, alone and together, per language and in every order."""
+    counts = filter_audit.failure_counts(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    return filter_audit.filter_interactions(counts)
+
+
+def equal_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the size of its group of equal texts and the one that stays."""
+    return exact_copies.exact_copies(read_table(spark, tables, "documents"))
