@@ -1,4 +1,4 @@
-"""Column expressions shared by every job; all run inside Spark's generated code."""
+"""Column expressions shared by every job. All but those over JSON bodies run inside Spark's generated code."""
 
 from quotelake.functions.numbers import DECIMAL_TEXT, decimal_or_null
 from quotelake.functions.times import (
@@ -13,7 +13,7 @@ from quotelake.functions.times import (
     seconds_between,
 )
 from quotelake.functions.pairs import normalize_pair
-from quotelake.functions.json import json_kind, parse_whole, quote_number_literals
+from quotelake.functions.json import body_fields, body_outcome, body_records
 
 __all__ = [
     "DECIMAL_TEXT",
@@ -28,7 +28,7 @@ __all__ = [
     "parse_offset_timestamp",
     "seconds_between",
     "normalize_pair",
-    "json_kind",
-    "parse_whole",
-    "quote_number_literals",
+    "body_fields",
+    "body_outcome",
+    "body_records",
 ]

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.operators.keys import null_safe_join_condition
+from quotelake.sources.lake import new_run_root
+
 _RANK = "__rank"
 
 
@@ -43,21 +46,22 @@ def number_rows_spread(
 ) -> DataFrame:
     """``number_rows`` for groups too large for one task; ``order_by`` must make rows unique.
 
-    Rows are sorted globally by (keys, order) with a range shuffle, which cuts a hot group across
-    several tasks. Each row's number is its position within its task's run of the group plus the
-    size of the group's runs in earlier tasks; those offsets come from a small aggregate with one
-    row per (group, task), and a join brings them back.
+    Rows are sorted globally by (keys, order) with a range shuffle, which cuts a hot group across several tasks,
+    and stored with the task and the place they got: sorting again could cut elsewhere. A row's number is its
+    place in its task's run of the group plus the size of the group's runs in earlier tasks. Those running
+    totals come from a small aggregate with one row per (group, task); a join brings them back. The stored table
+    lies in the lake's folder of this run.
     """
+    spark = df.sparkSession
     ordered = df.orderBy(*keys, *order_columns(order_by))
-    tagged = ordered.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
-    key_cols = [F.col(k) for k in keys]
-    runs = tagged.groupBy(*key_cols, "__pid").agg(F.count(F.lit(1)).alias("__cnt"), F.min("__mid").alias("__first"))
-    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
-    runs = runs.select(*[F.col(k).alias(f"__run_{k}") for k in keys], F.col("__pid").alias("__run_pid"), "__first", "__offset")
-    cond = F.col("__pid") == F.col("__run_pid")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"__run_{k}"))
-    joined = tagged.join(runs, cond)
-    number = (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast("int")
-    return joined.withColumn(name, number).drop("__pid", "__mid", "__first", "__offset", "__run_pid", *[f"__run_{k}" for k in keys])
+    path = f"{new_run_root(spark, 'numbered')}/sorted"
+    ordered.withColumns({"__task": F.spark_partition_id(), "__place": F.monotonically_increasing_id()}).write.parquet(path)
+    rows = spark.read.parquet(path)
+    runs = rows.groupBy(*keys, "__task").agg(F.count(F.lit(1)).alias("__size"), F.min("__place").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("__before", F.coalesce(F.sum("__size").over(before), F.lit(0)))
+    runs = runs.select(*[F.col(k).alias(f"__run_{k}") for k in keys], F.col("__task").alias("__run___task"), "__first", "__before")
+    same = [*keys, "__task"]
+    joined = rows.join(runs, null_safe_join_condition(rows, runs, same, [f"__run_{k}" for k in same]))
+    number = (F.col("__before") + F.col("__place") - F.col("__first") + 1).cast("int")
+    return joined.select(*df.columns, number.alias(name))

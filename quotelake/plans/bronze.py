@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import decimal_or_null, epoch_seconds, epoch_to_instant, epoch_utc_day, local_day
@@ -96,6 +96,59 @@ def bronze_quotes_per_feed(records: DataFrame, with_day: bool = False) -> DataFr
 
 def rank_in_bronze_groups(records: DataFrame) -> DataFrame:
     """Every typed record numbered within its (code, codein, day) group in the bronze order."""
-    return number_rows_spread(typed_records(records), BRONZE_KEYS, bronze_order(), "n").select(
-        "record_id", "code", "codein", "day", "n"
+    needed = typed_records(records).select("record_id", *BRONZE_KEYS, "datetime", "feed_id", "fetch_id", "pos")
+    return number_rows_spread(needed, BRONZE_KEYS, bronze_order(), "n").select("record_id", *BRONZE_KEYS, "n")
+
+
+def _running_winners(typed: DataFrame, within: Sequence[Column | str]) -> DataFrame:
+    """Records that were the first of their group, in the bronze order, among all landed up to their own landing."""
+    rank = F.struct(
+        F.col("datetime").isNull(), -F.unix_micros("datetime"), "feed_id", "fetch_id", "pos", "record_id"
+    )
+    so_far = Window.partitionBy(*within).orderBy("landed_at")  # records that land together see one another
+    return typed.withColumn("__best", F.min(rank).over(so_far)).where(F.col("__best") == rank).drop("__best")
+
+
+def bronze_quote_history(records: DataFrame) -> DataFrame:
+    """Every version of each bronze quote with the span of landing times in which it was current.
+
+    A version ends when a record that comes before it in the bronze order lands; the open ones
+    (``valid_to`` NULL) are the bronze quotes. Winners are found per landing hour first, since a record that loses
+    within its hour is never current: so a pair-day that very many records enter is spread over tasks.
+    """
+    typed = typed_records(records).where(F.col("landed_at").isNotNull())
+    hour = F.floor(F.unix_seconds("landed_at") / 3600)
+    winners = _running_winners(_running_winners(typed, [*BRONZE_KEYS, hour]), BRONZE_KEYS)
+    following = F.lead("landed_at").over(Window.partitionBy(*BRONZE_KEYS).orderBy("landed_at"))
+    return winners.select(
+        "record_id", "feed_id", "code", "codein", "day", "datetime", "ask", "bid",
+        F.col("landed_at").alias("valid_from"), following.alias("valid_to"),
+    )
+
+
+def checked_records(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """Typed records with clean codes, the currencies' names and ``reasons``, why one can't be a silver quote.
+
+    Codes lose outer blanks and a-z become A-Z. The list of currencies is looked up by code.
+    """
+    clean = lambda c: F.translate(F.trim(c), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    typed = typed_records(records).withColumns({c: clean(c) for c in ("code", "codein")})
+    listed = deduplicate(codes, ["code"], ["name"])
+    for code, name in (("code", "base_name"), ("codein", "quote_name")):
+        typed = typed.join(listed.select(F.col("code").alias(code), F.col("name").alias(name)), code, "left")
+    faults = {
+        "unknown_code": F.col("base_name").isNull(),
+        "unknown_codein": F.col("quote_name").isNull(),
+        "no_datetime": F.col("datetime").isNull(),
+        "bid_not_positive": ~F.coalesce(F.col("bid") > 0, F.lit(False)),
+    }
+    reasons = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in faults.items()]))
+    return typed.withColumn("reasons", reasons)
+
+
+def silver_quotes(checked: DataFrame) -> DataFrame:
+    """One valid quote per pair and UTC day of ``checked_records``."""
+    valid = checked.where(F.size("reasons") == 0)
+    return bronze_from_typed(valid).select(
+        "code", "codein", "day", "base_name", "quote_name", "datetime", "ask", "bid", "high", "low", "feed_id", "record_id"
     )

@@ -246,6 +246,16 @@ def bid_forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.bid_forward_fill(_bronze(spark, tables_dir))
 
 
+def bronze_quote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each bronze quote with the landing-time span in which it was current."""
+    return B.bronze_quote_history(_records(spark, tables_dir))
+
+
+def rolling_bid_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moving averages and volatility of every pair, day by day."""
+    return P.rolling_bid_stats(_bronze(spark, tables_dir))
+
+
 # --- the daily_quotes target table ----------------------------------------------------------
 
 def target_latest(daily: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from quotelake.plans import bronze as B
 from quotelake.plans import catalog as C
 from quotelake.plans import records as R
 from quotelake.plans import responses as S
-from quotelake.sources import lake
+from quotelake.sources import http, lake
 from quotelake.sources.bodies import classify_responses, explode_records
 from quotelake.tables import BRONZE_COLUMNS, HEADER_FIELDS, RAW_COLUMNS, read_table
 
@@ -40,13 +40,16 @@ def _root(spark: SparkSession, root: str | None) -> str:
 
 # --- raw layer ------------------------------------------------------------------------------
 
-def land_raw(responses: DataFrame, root: str, fmt: str = "parquet", require_records: bool = False) -> DataFrame:
+def land_raw(
+    responses: DataFrame, root: str, fmt: str = "parquet", require_records: bool = False, extra: bool = False, copies: bool = True
+) -> DataFrame:
     """Parse responses into raw records, replace the raw table and the quarantine of failed responses.
 
-    With ``require_records`` a landing that yields no record fails before either table changes.
+    With ``require_records`` a landing that yields no record fails before either table changes. For
+    ``extra`` and ``copies`` see ``responses.raw_records``.
     """
     spark = responses.sparkSession
-    records = S.raw_records(responses)
+    records = S.raw_records(responses, extra, copies)
     raw_path = lake.table_path(root, "raw", RAW_TABLE)
     check = lake.require_rows("raw landing") if require_records else None
     lake.replace_table(records, raw_path, fmt, validate=check)
@@ -59,10 +62,21 @@ def raw_landing(spark: SparkSession, tables_dir: str, root: str | None = None) -
     return land_raw(read_table(spark, tables_dir, "feed_responses"), _root(spark, root))
 
 
+def raw_landing_all_fields(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land raw records with every field the providers send, and build bronze that keeps them.
+
+    Fields beside the eleven known ones are listed in ``extra``, so a new field never changes a table's columns.
+    """
+    root = _root(spark, root)
+    raw = land_raw(read_table(spark, tables_dir, "feed_responses"), root, extra=True)
+    store_landed_bronze(raw, root)
+    return raw
+
+
 # --- bronze layer ---------------------------------------------------------------------------
 
 def store_bronze(bronze: DataFrame, root: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace ``<root>/bronze/quotes`` with ``bronze`` sorted newest first; returns it read back.
+    """Replace ``<root>/bronze/quotes`` with ``bronze``; returns it read back, newest first.
 
     ``partition_by`` names columns of ``bronze`` (or ``month``, the first day of the quote's UTC
     month, which is then added) to partition the stored table by, so readers can prune.
@@ -71,7 +85,7 @@ def store_bronze(bronze: DataFrame, root: str, fmt: str = "parquet", partition_b
     path = lake.table_path(root, "bronze", BRONZE_TABLE)
     if "month" in partition_by and "month" not in bronze.columns:
         bronze = bronze.withColumn("month", F.trunc(instant_utc_day("datetime"), "month"))
-    lake.replace_table(bronze.orderBy(*B.newest_first()), path, fmt, partition_by=partition_by)
+    lake.replace_table(bronze, path, fmt, partition_by=partition_by)
     stored = lake.read_path(spark, path, fmt)
     return stored.select(*BRONZE_COLUMNS).orderBy(*B.newest_first())
 
@@ -84,12 +98,26 @@ def bronze_quotes(
     return store_bronze(B.bronze_quotes(records), _root(spark, root), partition_by=partition_by)
 
 
+def landed_order() -> list:
+    """Which of a group's landed records is its quote, and how the table is presented."""
+    return [F.col("datetime").desc_nulls_last(), F.col("feed_id"), F.col("response_id"), F.col("pos")]
+
+
 def bronze_from_landed(raw: DataFrame) -> DataFrame:
-    """Bronze quotes of records landed from responses: fill per response, one per pair and UTC day."""
+    """Bronze quotes of records landed from responses: fill per response, one per pair and UTC day.
+
+    Columns that ``raw`` has beside the known ones are carried on.
+    """
+    others = [c for c in raw.columns if c not in RAW_COLUMNS]
     filled = B.fill_header(raw, by=("response_id",), order_by=("pos",))
-    typed = B.type_quotes(filled)
-    order = [F.col("datetime").desc_nulls_last(), "feed_id", "response_id", "pos"]
-    return deduplicate(typed, B.BRONZE_KEYS, order).select(*MEDALLION_BRONZE_COLUMNS)
+    return deduplicate(B.type_quotes(filled), B.BRONZE_KEYS, landed_order()).select(*MEDALLION_BRONZE_COLUMNS, *others)
+
+
+def store_landed_bronze(raw: DataFrame, root: str) -> DataFrame:
+    """Replace the bronze table with the quotes of the landed records ``raw``; returns it, newest first."""
+    path = lake.table_path(root, "bronze", BRONZE_TABLE)
+    lake.replace_table(bronze_from_landed(raw), path)
+    return lake.read_path(raw.sparkSession, path).orderBy(*landed_order())
 
 
 def medallion_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -98,12 +126,40 @@ def medallion_refresh(spark: SparkSession, tables_dir: str, root: str | None = N
     If no response yields a record the refresh fails and neither layer changes.
     """
     root = _root(spark, root)
-    raw = land_raw(read_table(spark, tables_dir, "feed_responses"), root, require_records=True)
-    bronze = bronze_from_landed(raw)
-    path = lake.table_path(root, "bronze", BRONZE_TABLE)
-    order = [F.col("datetime").desc_nulls_last(), "feed_id", "response_id", "pos"]
-    lake.replace_table(bronze.orderBy(*order), path)
-    return lake.read_path(spark, path).orderBy(*order)
+    return store_landed_bronze(land_raw(read_table(spark, tables_dir, "feed_responses"), root, require_records=True), root)
+
+
+def fetch_to_bronze(feeds: DataFrame, root: str | None = None, **fetch_options) -> DataFrame:
+    """Refresh the lake from the feed catalogue ``feeds``: fetch, land raw records, build bronze from them.
+
+    Every active feed with an http address and a day count is asked once. The answers are stored at
+    ``<root>/landing/feed_responses`` with ids and times before anything is parsed, so landing, quarantine and
+    bronze see the same answers and a refresh can be repeated without fetching. A feed that fails or answers
+    something else than an array goes to the quarantine and stops no other. If no feed yields a record the
+    refresh fails and neither layer changes. ``fetch_options`` are those of ``http.fetch_feeds``.
+    """
+    root = _root(feeds.sparkSession, root)
+    stored = lake.table_path(root, "landing", "feed_responses")
+    responses = http.fetch_and_store(http.sendable_requests(feeds), stored, **fetch_options)
+    bronze = store_landed_bronze(land_raw(responses, root, require_records=True, copies=False), root)
+    return bronze.drop("response_id")
+
+
+SILVER_TABLE = "quotes"
+
+
+def silver_quotes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Build silver quotes from raw records: checked currency codes, one valid quote per pair and UTC day.
+
+    Records that can't become a silver quote go to the quarantine with their reasons.
+    """
+    root = _root(spark, root)
+    checked = B.checked_records(read_table(spark, tables_dir, "quote_records"), read_table(spark, tables_dir, "currency_codes"))
+    path = lake.table_path(root, "silver", SILVER_TABLE)
+    lake.replace_table(B.silver_quotes(checked), path)
+    rejected = checked.where(F.size("reasons") > 0).select("record_id", "feed_id", "reasons")
+    lake.replace_table(rejected, lake.table_path(root, "quarantine", "silver_rejects"))
+    return lake.read_path(spark, path)
 
 
 def bronze_rejects(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -386,3 +386,34 @@ FULL JOIN (SELECT * FROM bronze WHERE code IS NOT NULL AND codein IS NOT NULL AN
   ON o.code = n.code AND o.codein = n.codein AND o.day = n.day
 WHERE o.record_id IS DISTINCT FROM n.record_id"""
 )
+
+BRONZE_QUOTE_HISTORY = TYPED_AND_BRONZE_CTES + """, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY code, codein, day
+                               ORDER BY datetime DESC NULLS LAST, feed_id, fetch_id, pos, record_id) AS place
+  FROM typed
+), winners AS (
+  SELECT * FROM ranked
+  QUALIFY place = min(place) OVER (PARTITION BY code, codein, day ORDER BY landed_at RANGE UNBOUNDED PRECEDING)
+)
+SELECT record_id, feed_id, code, codein, day, datetime, ask, bid, landed_at AS valid_from,
+  lead(landed_at) OVER (PARTITION BY code, codein, day ORDER BY landed_at) AS valid_to
+FROM winners"""
+
+ROLLING_BID_STATS = TYPED_AND_BRONZE_CTES + """, changes AS (
+  SELECT code, codein, day, bid, ln(bid / lag(bid) OVER (PARTITION BY code, codein ORDER BY day)) AS change
+  FROM bronze WHERE code IS NOT NULL AND codein IS NOT NULL AND day IS NOT NULL AND bid > 0
+)
+SELECT a.code, a.codein, a.day, any_value(a.bid) AS bid, any_value(a.change) AS change,
+  avg(b.bid) FILTER (b.day > a.day - 7) AS avg_7, avg(b.bid) AS avg_30, stddev_samp(b.change) AS volatility_30
+FROM changes a JOIN changes b ON a.code = b.code AND a.codein = b.codein AND b.day BETWEEN a.day - 29 AND a.day
+GROUP BY a.code, a.codein, a.day"""
+
+SILVER_QUOTES = TYPED_AND_BRONZE_CTES + """, clean AS (
+  SELECT * REPLACE (translate(trim(code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code,
+                    translate(trim(codein, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS codein)
+  FROM typed
+)
+SELECT r.code, r.codein, day, b.name AS base_name, q.name AS quote_name, datetime, ask, bid, high, low, feed_id, record_id
+FROM clean r JOIN currency_codes b ON r.code = b.code JOIN currency_codes q ON r.codein = q.code
+WHERE datetime IS NOT NULL AND bid > 0
+QUALIFY row_number() OVER (PARTITION BY r.code, r.codein, day ORDER BY datetime DESC, feed_id, fetch_id, pos, record_id) = 1"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.operators import deduplicate
+from quotelake.operators import as_of_join, deduplicate
 
 
 PAIR = ("code", "codein")
@@ -251,3 +251,31 @@ def pair_day_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
         *keys, "status", "old_record_id", "new_record_id", "old_bid", "new_bid"
     )
+
+
+def rolling_bid_stats(bronze: DataFrame) -> DataFrame:
+    """Per pair and quoted day: log change since the pair's last day, mean bids and volatility.
+
+    Windows count calendar days, so a gap in the quotes shortens what a window holds, not what it means. A
+    window over one pair never holds more rows than there are days.
+    """
+    rows = _with_pair(bronze).where(F.col("day").isNotNull() & (F.col("bid") > 0)).select(*PAIR, "day", "bid")
+    by_day = Window.partitionBy(*PAIR).orderBy(F.unix_date("day"))
+    days = lambda n: by_day.rangeBetween(1 - n, 0)
+    changes = rows.withColumn("change", F.ln(F.col("bid") / F.lag("bid").over(by_day)))
+    return changes.withColumns(
+        {"avg_7": F.avg("bid").over(days(7)), "avg_30": F.avg("bid").over(days(30)), "volatility_30": F.stddev_samp("change").over(days(30))}
+    )
+
+
+def convert_amounts(payments: DataFrame, daily: DataFrame) -> DataFrame:
+    """``payments`` (amount, code, codein, pay_day, ...) converted at the latest daily quote known on their day.
+
+    Adds rate_day, rate and converted, NULL if the pair has no quote up to that day. Of several quotes of one pair
+    and day the most recently written counts. Codes are compared exactly and inverse pairs are not used.
+    """
+    quotes = daily.dropna(subset=[*PAIR, "day", "bid"])
+    quotes = deduplicate(quotes, [*PAIR, "day"], [F.col("updated_at").desc_nulls_last(), "quote_id"])
+    rates = quotes.select(*PAIR, F.col("day").alias("pay_day"), F.col("day").alias("rate_day"), F.col("bid").alias("rate"))
+    found = as_of_join(payments, rates, PAIR, "pay_day", ["rate_day", "rate"])
+    return found.withColumn("converted", F.col("amount") * F.col("rate"))

@@ -15,7 +15,7 @@ from quotelake.sources.bodies import (
     record_fields,
     spread_copy_numbers,
 )
-from quotelake.tables import QUOTE_FIELDS, RAW_COLUMNS
+from quotelake.tables import QUOTE_FIELDS
 
 
 def response_validation(responses: DataFrame) -> DataFrame:
@@ -76,11 +76,10 @@ def latency_quantiles(responses: DataFrame, feeds: DataFrame, accuracy: int = 10
     )
 
 
-_KINDS = ("array", "boolean", "number", "object", "string")
-
-
 def _kinds_agg():
-    return F.sort_array(F.collect_set(F.when(F.col("kind").isin(*_KINDS), F.col("kind"))))
+    """Sorted JSON kinds of the non-null values; whole numbers are numbers."""
+    kind = F.when(F.col("kind") == "integer", "number").when(F.col("kind") != "null", F.col("kind"))
+    return F.sort_array(F.collect_set(kind))
 
 
 def infer_record_schema(responses: DataFrame) -> DataFrame:
@@ -92,8 +91,8 @@ def infer_record_schema(responses: DataFrame) -> DataFrame:
     distinct = responses.groupBy("response_id").agg(F.first("body").alias("body"), F.count(F.lit(1)).alias("__copies"))
     fields = record_fields(distinct, ["response_id", "__copies"])
     return fields.groupBy("field").agg(
-        F.sum("__copies").alias("n_records"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "null", F.col("__copies"))), F.lit(0)).alias("n_null"),
+        F.sum(F.col("n") * F.col("__copies")).alias("n_records"),
+        F.sum(F.when(F.col("kind") == "null", F.col("n") * F.col("__copies")).otherwise(0)).alias("n_null"),
         _kinds_agg().alias("kinds"),
     )
 
@@ -103,7 +102,7 @@ def schema_by_provider(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     rows = dedupe_responses(responses).join(feeds.select("feed_id", "provider"), "feed_id")
     fields = record_fields(rows, ["provider", "received_at"])
     return fields.groupBy("provider", "field").agg(
-        F.count(F.lit(1)).alias("n_records"),
+        F.sum("n").alias("n_records"),
         _kinds_agg().alias("kinds"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
@@ -129,13 +128,18 @@ def non_array_bodies(responses: DataFrame) -> DataFrame:
     )
 
 
-def raw_records(responses: DataFrame) -> DataFrame:
-    """Raw records of the responses that land: status 200, array bodies, copies of a response once."""
-    landing = dedupe_responses(responses).where(F.col("status") == 200)
-    return explode_records(landing, ["response_id", "feed_id"]).select(*RAW_COLUMNS)
+def raw_records(responses: DataFrame, extra: bool = False, copies: bool = True) -> DataFrame:
+    """Raw records of the responses that land: status 200, array bodies, copies of a response once.
+
+    With ``extra`` a last column lists each record's fields beside the eleven known ones. Without
+    ``copies`` no response is there twice, which saves a shuffle of the bodies.
+    """
+    landing = responses.where(F.col("status") == 200)
+    landing = dedupe_responses(landing) if copies else landing
+    return explode_records(landing, ["response_id", "feed_id"], extra=extra)
 
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
-    """Responses that land no records for a reason other than an empty array, with that reason."""
-    classified = classify_responses(dedupe_responses(responses))
-    return classified.where(~_ok()).select("response_id", "feed_id", "status", F.col("outcome").alias("reason"))
+    """Responses that land no records for a reason other than an empty array, once each, with that reason."""
+    failed = classify_responses(responses).where(~_ok())
+    return failed.select("response_id", "feed_id", "status", F.col("outcome").alias("reason")).distinct()

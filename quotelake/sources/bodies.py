@@ -1,37 +1,28 @@
-"""Decode fetched response bodies into quote records, inside Spark.
+"""Decode fetched response bodies into quote records.
 
 A response row carries ``status`` and ``body``. A body lands when the status is 200 and the text
 is a JSON array: every element that is a JSON object becomes one record with ``pos``, its 0-based
 place in the array. Each quote field is kept as text: a JSON string as is, a JSON number as the
-literal the provider wrote, NULL when the key is missing or null. Other keys are ignored.
+literal the provider wrote, NULL when the key is missing or null. If a record repeats a key, the last
+value counts. Other keys are dropped unless asked for.
 
-Parsing happens on executors with Spark's JSON-to-VARIANT parser, one body per row, so the work
-spreads with the responses; nothing is decoded on the driver.
+Bodies are decoded on the executors, one body per row, so the work spreads with the responses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions import json_kind, parse_whole, quote_number_literals
+from quotelake.functions import body_fields, body_outcome, body_records
 from quotelake.tables import QUOTE_FIELDS
 
 OUTCOMES = ("timeout", "http_error", "unparsable", "not_array", "empty", "ok")
 SUCCESS_OUTCOMES = ("ok", "empty")
 
 
-def _elements(parsed: Column) -> Column:
-    """ARRAY<VARIANT> of a parsed body, NULL when it is not an array."""
-    return parsed.try_cast("array<variant>")
-
-
-def _is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
-
-
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``n_records`` to each response row.
 
@@ -39,37 +30,27 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     'unparsable' (body NULL or not JSON), 'not_array', 'empty' (``[]``), else 'ok'.
     n_records counts the object elements of 'ok' bodies and is 0 otherwise.
     """
-    staged = responses.withColumn("__parsed", parse_whole("body"))
-    staged = staged.withColumn("__elements", _elements(F.col("__parsed")))
-    elements = F.col("__elements")
+    landed = F.col("status") == 200
+    decoded = responses.withColumn("__decoded", body_outcome(F.when(landed, F.col("body"))))
     outcome = (
         F.when(F.col("status").isNull(), F.lit("timeout"))
-        .when(F.col("status") != 200, F.lit("http_error"))
-        .when(F.col("__parsed").isNull(), F.lit("unparsable"))
-        .when(elements.isNull(), F.lit("not_array"))
-        .when(F.size(elements) == 0, F.lit("empty"))
-        .otherwise(F.lit("ok"))
+        .when(~landed, F.lit("http_error"))
+        .otherwise(F.col("__decoded.outcome"))
     )
-    staged = staged.withColumn("outcome", outcome)
-    n_records = F.when(F.col("outcome") == "ok", F.size(F.filter(elements, _is_object))).otherwise(0)
-    return staged.withColumn("n_records", n_records.cast("bigint")).drop("__parsed", "__elements")
+    return decoded.withColumns({"outcome": outcome, "n_records": F.col("__decoded.n_records")}).drop("__decoded")
 
 
 def explode_records(
-    bodies: DataFrame, keep: Sequence[str], body: str = "body", fields: Sequence[str] = QUOTE_FIELDS
+    bodies: DataFrame, keep: Sequence[str], body: str = "body", fields: Sequence[str] = QUOTE_FIELDS, extra: bool = False
 ) -> DataFrame:
     """One row per object element of each array ``body``: ``keep`` columns, ``pos`` and ``fields`` as text.
 
-    Bodies that are not JSON arrays, and non-object elements, give no rows.
+    Bodies that are not JSON arrays, and non-object elements, give no rows. With ``extra`` a last column
+    lists the record's other keys as (field, value), sorted by field.
     """
-    elements = _elements(parse_whole(quote_number_literals(body)))
-    exploded = bodies.select(*keep, F.posexplode(elements).alias("pos", "__element"))
-    exploded = exploded.where(_is_object(F.col("__element")))
-    return exploded.select(
-        *keep,
-        F.col("pos").cast("bigint").alias("pos"),
-        *[F.try_variant_get("__element", f"$['{f}']", "string").alias(f) for f in fields],
-    )
+    records = bodies.select(*keep, F.explode(body_records(body, fields, extra=extra)).alias("__record"))
+    named = [F.col(f"__record.f{i}").alias(f) for i, f in enumerate(fields)]
+    return records.select(*keep, "__record.pos", *named, *(["__record.extra"] if extra else []))
 
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:
@@ -102,29 +83,46 @@ def spread_copy_numbers(df: DataFrame, copies: str = "__copies", name: str = "ro
 
 
 def record_fields(bodies: DataFrame, keep: Sequence[str], body: str = "body") -> DataFrame:
-    """One row per (record, top-level key) with the JSON ``kind`` of its value ('null' for JSON null).
+    """Per body, top-level key and JSON ``kind`` of its value: ``n``, how many of the body's records have it."""
+    return bodies.select(*keep, F.inline(body_fields(body)))
+
+
+#: Column type of a key by the only kind of its values; several kinds, objects and arrays give a VARIANT.
+_COLUMN_TYPES = {"integer": "bigint", "number": "double", "string": "string", "boolean": "boolean"}
+
+
+def column_types(kinds: dict[str, set[str]], taken: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """(column name, type) of every key, given the kinds of its values.
 
-    Kinds come from the body as sent, so numbers are 'number'.
+    A key that is always null becomes a STRING. Column names ignore case in Spark, so a key whose name is
+    in ``taken`` or equals an earlier key but for case gets a number behind it.
     """
-    elements = _elements(parse_whole(body))
-    recs = bodies.select(*keep, F.posexplode(elements).alias("pos", "__element"))
-    recs = recs.where(_is_object(F.col("__element")))
-    members = recs.select(*keep, "pos", F.explode(F.col("__element").try_cast("map<string,variant>")).alias("field", "__value"))
-    return members.select(*keep, "pos", "field", json_kind(F.col("__value")).alias("kind"))
+    used, out = {t.lower() for t in taken}, {}
+    for key in sorted(kinds):
+        found = kinds[key] - {"null"}
+        if found == {"integer", "number"}:
+            found = {"number"}
+        name, n = key or "_", 1
+        while name.lower() in used:
+            n += 1
+            name = f"{key}_{n}"
+        used.add(name.lower())
+        out[key] = (name, _COLUMN_TYPES.get(*found, "variant") if len(found) == 1 else "variant" if found else "string")
+    return out
 
 
 def infer_record_table(bodies: DataFrame, keep: Sequence[str] = ("response_id", "feed_id"), body: str = "body") -> DataFrame:
-    """Object elements of array bodies as a table whose columns are the union of their keys.
+    """Object elements of array bodies as a table whose columns are the union of their keys, in name order.
 
-    Column types are inferred from the values with a distributed aggregate
-    (``schema_of_variant_agg``); keys whose values disagree in type become VARIANT. Only the merged
-    schema (one string) comes back to the driver.
+    Types come from the kinds of all values, a distributed aggregate; only its result, one row per key, reaches
+    the driver. See ``column_types`` for keys that are always null, disagree in type or clash by name.
     """
-    elements = _elements(parse_whole(body))
-    recs = bodies.select(*keep, F.posexplode(elements).alias("pos", "__element")).where(_is_object(F.col("__element")))
-    schema = recs.agg(F.schema_of_variant_agg("__element")).first()[0]
-    if schema is None or not schema.startswith("OBJECT<"):
-        return recs.select(*keep, F.col("pos").cast("bigint").alias("pos"))
-    struct_type = "STRUCT<" + schema[len("OBJECT<"):].replace("OBJECT<", "STRUCT<")
-    typed = recs.select(*keep, F.col("pos").cast("bigint").alias("pos"), F.try_variant_get("__element", "$", struct_type).alias("__r"))
-    return typed.select(*keep, "pos", "__r.*")
+    kinds = record_fields(bodies, (), body).groupBy("field").agg(F.collect_set("kind").alias("kinds"))
+    types = column_types({r["field"]: set(r["kinds"]) for r in kinds.collect()}, (*keep, "pos"))
+    variants = [key for key, (_, kind) in types.items() if kind == "variant"]
+    records = bodies.select(*keep, F.explode(body_records(body, tuple(types), as_json=variants)).alias("__record"))
+    typed = []
+    for i, (name, kind) in enumerate(types.values()):
+        text = F.col(f"__record.f{i}")
+        typed.append((F.try_parse_json(text) if kind == "variant" else text.try_cast(kind)).alias(name))
+    return records.select(*keep, "__record.pos", *typed)

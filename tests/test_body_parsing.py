@@ -7,8 +7,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.plans import responses as S
+from quotelake.sources.bodies import infer_record_table
 from quotelake.tables import QUOTE_FIELDS
 from tests.conftest import data_dir
 
@@ -151,3 +153,40 @@ def test_schema_by_provider_matches_brute_force(spark, scale):
     )
     got = sorted((r.provider, r.field, r.n_records, list(r.kinds), r.first_seen, r.last_seen) for r in df.collect())
     assert got == expected
+
+
+# Bodies made up for the test: repeated keys, nested values, escapes, white space, half a surrogate pair.
+ODD_RECORDS = r"""
+ [ {"bid" : "1", "bid" :"2" , "Bid":3, "meta": {"a b" : [1.50, "x  y\"z"] , "a b":"\u00e9"}, " bid":null},
+   5, "text", null, [ {"bid":"no"} ], {}, {"ok":true, "":"e", "ask": {"n": 1 , "n":2}, "name":"\ud800!", "big": 12345678901234567890123}
+ ] """
+
+
+def test_repeated_keys_land_and_other_fields_are_listed(spark):
+    df = spark.createDataFrame([(1, 7, 200, ODD_RECORDS)], "response_id long, feed_id long, status int, body string")
+    records = sorted(S.raw_records(df, extra=True).collect(), key=lambda r: r.pos)
+    assert [(r.pos, r.bid, r.ask, r.name) for r in records] == [(0, "2", None, None), (5, None, None, None), (6, None, '{"n":1,"n":2}', "?!")]
+    assert [[tuple(x) for x in r.extra] for r in records] == [
+        [(" bid", None), ("Bid", "3"), ("meta", r'{"a b":[1.50,"x  y\"z"],"a b":"\u00e9"}')],
+        [],
+        [("", "e"), ("big", "12345678901234567890123"), ("ok", "true")],
+    ]
+    assert sorted(S.raw_records(df).collect()) == sorted(r[:-1] for r in records)
+
+
+def test_inferred_table_takes_null_clashing_and_mixed_keys(spark):
+    bodies = [
+        (1, 7, '[{"never":null,"b":1,"pos":"x","B":true,"n":1,"m":{"k":1,"k":2}},{"b":2.5,"n":-3,"v":"text","v2":[1]}]'),
+        (2, 7, '[{"v":5,"response_id":1}]'), (3, 7, "no json"), (4, 7, None),
+    ]
+    df = spark.createDataFrame(bodies, "response_id long, feed_id long, body string")
+    table = infer_record_table(df)
+    assert {f.name: f.dataType.simpleString() for f in table.schema} == {
+        "response_id": "bigint", "feed_id": "bigint", "pos": "bigint", "B": "boolean", "b_2": "double", "m": "variant", "n": "bigint",
+        "never": "string", "pos_2": "string", "response_id_2": "bigint", "v": "variant", "v2": "variant",
+    }
+    text = table.select("response_id", "pos", "b_2", "n", "pos_2", *[F.to_json(c).alias(c) for c in ("m", "v", "v2")])
+    assert sorted(map(tuple, text.collect()), key=repr) == [
+        (1, 0, 1.0, 1, "x", '{"k":2}', None, None), (1, 1, 2.5, -3, None, None, '"text"', "[1]"), (2, 0, None, None, None, None, "5", None),
+    ]
+    assert infer_record_table(df.where("response_id > 2")).columns == ["response_id", "feed_id", "pos"]

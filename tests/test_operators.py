@@ -246,11 +246,10 @@ def test_packed_instant_id_key_orders_like_the_pair(spark):
 def test_decimal_typing_matches_the_decimal_grammar(spark, texts):
     import re
 
-    from quotelake.functions.numbers import DECIMAL_TEXT
-
+    decimal = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(decimal_or_null("t").alias("v")).collect()]
-    expected = [float(t.strip(" ")) if re.fullmatch(DECIMAL_TEXT, t.strip(" ")) else None for t in texts]
+    expected = [float(t.strip(" ")) if decimal.fullmatch(t.strip(" ")) else None for t in texts]
     assert got == expected
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quotelake.functions.json import parse_whole, quote_number_literals
+from quotelake.functions.json import body_outcome, body_records
 from quotelake.functions.numbers import decimal_or_null
 from quotelake.functions.pairs import normalize_pair
 from quotelake.functions.times import format_epoch, parse_offset_timestamp
@@ -13,16 +13,17 @@ def one(spark, value, column):
 
 
 def test_number_literals_keep_their_text_beside_long_and_misleading_strings(spark):
-    body = '[{"bid":1.50,"name":"' + "x" * 1_000_000 + '","ask":1e-07}]'
-    got = one(spark, body, quote_number_literals)
-    assert got.startswith('[{"bid":"1.50"') and got.endswith('"ask":"1e-07"}]')
-    assert one(spark, '[{"name":":5, x","bid":5}]', quote_number_literals) == '[{"name":":5, x","bid":"5"}]'
+    first = lambda text, *fields: tuple(one(spark, text, lambda c: body_records(c, fields))[0])
+    body = '[{"bid":1.50,"name":"' + "x" * 25_000_000 + '","ask":1e-07}]'
+    assert first(body, "bid", "ask") == (0, "1.50", "1e-07")
+    assert first('[{"name":":5, x","bid":5}]', "name", "bid") == (0, ":5, x", "5")
 
 
 def test_only_a_whole_text_is_json(spark):
-    parsed = lambda text: one(spark, text, lambda c: parse_whole(c).isNotNull())
-    assert parsed('[{"bid":1}]') and parsed(" [] ") and parsed("5")
-    assert not any(map(parsed, ('[{"bid":1}] junk', "[1][2]", "[1],[2]", "[1]} junk", "")))
+    outcome = lambda text: one(spark, text, lambda c: body_outcome(c)["outcome"])
+    assert outcome('[{"bid":1}]') == "ok" and outcome(" [] ") == "empty" and outcome("5") == "not_array"
+    junk = ('[{"bid":1}] junk', "[1][2]", "[1],[2]", "[1]} junk", "", "[NaN]", "[01]", "['a']", '["a\nb"]', "[" * 100_000, None)
+    assert {outcome(text) for text in junk} == {"unparsable"}
 
 
 def test_trailing_line_feed_and_second_sixty_are_refused(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quotelake.plans import jobs as J
+from quotelake.plans import lake_jobs as LJ
 from quotelake.plans import reference_sql as Q
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import data_dir
@@ -59,6 +60,9 @@ CASES = [
     ("feed_requests", J.feed_requests, Q.FEED_REQUESTS),
     ("pair_inventory", J.pair_inventory, Q.PAIR_INVENTORY),
     ("pair_day_revisions", J.pair_day_revisions, Q.PAIR_DAY_REVISIONS),
+    ("bronze_quote_history", J.bronze_quote_history, Q.BRONZE_QUOTE_HISTORY),
+    ("rolling_bid_stats", J.rolling_bid_stats, Q.ROLLING_BID_STATS),
+    ("silver_quotes", LJ.silver_quotes, Q.SILVER_QUOTES),
 ]
 
 
@@ -75,3 +79,13 @@ def test_bronze_quotes_matches_reference_sql(spark):
     from quotelake.tables import read_table
 
     assert_same(bronze_quotes(read_table(spark, tables, "quote_records")), duckdb_over(tables), Q.BRONZE_QUOTES)
+
+
+def test_number_rows_does_not_sort_twice(spark):
+    """Every record gets its number even if Spark may not reuse the sorted rows."""
+    tables = data_dir("sf0.1")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert_same(J.number_rows(spark, tables), duckdb_over(tables), Q.NUMBER_ROWS)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
