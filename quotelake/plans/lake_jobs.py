@@ -7,24 +7,26 @@ a caller sees is what was committed.
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions import epoch_seconds, epoch_utc_day, instant_utc_day
-from quotelake.operators import anti_join_keys, deduplicate, first_row_header, null_safe_join_condition
+from quotelake.functions import instant_utc_day
+from quotelake.operators import anti_join_keys, deduplicate
 from quotelake.plans import bronze as B
 from quotelake.plans import catalog as C
 from quotelake.plans import records as R
 from quotelake.plans import responses as S
+from quotelake.plans import upkeep
 from quotelake.sources import http, lake
 from quotelake.sources.bodies import classify_responses, explode_records
-from quotelake.tables import BRONZE_COLUMNS, HEADER_FIELDS, RAW_COLUMNS, read_table
+from quotelake.tables import BRONZE_COLUMNS, RAW_COLUMNS, read_table
 
 RAW_TABLE = "quote_records"
-BRONZE_TABLE = "quotes"
+BRONZE_TABLE = upkeep.BRONZE_TABLE
+RUN = "run"
 TARGET_COLUMNS = (
     "quote_id", "code", "codein", "day", "ask", "bid", "high", "low", "pctChange", "varBid", "datetime", "feed_id", "updated_at",
 )
@@ -252,23 +254,27 @@ def _window(df: DataFrame, column: str, after, upto) -> DataFrame:
     return df.where(cond)
 
 
+def _run_number(after) -> int:
+    """Number of the run that starts behind the marker ``after``: a run that is repeated keeps its number."""
+    return 0 if after is None else int((after - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+
+
 def append_new_responses(spark: SparkSession, responses: DataFrame, root: str, upto=None, commit: bool = True) -> DataFrame:
     """One incremental landing run: responses received after the committed marker, up to ``upto``.
 
-    Records are appended to the raw table unless that record (response_id, pos) already landed:
-    a rerun after a stop anywhere in the run, even one that left part of a response written, adds
-    each missing record once and nothing twice. Bad responses go to the quarantine; then the marker
-    moves to ``upto``. Returns the new records.
+    Records and refused responses go to a folder of this run in the raw table and the quarantine; earlier
+    runs are neither read nor changed. A run that stopped anywhere starts behind the same marker, so it rewrites its
+    own folders: nothing is missing and nothing there twice. Then the marker moves to ``upto``. Copies of a
+    response are received at the same time, so they meet in one run. Returns the new records.
     """
     marker = lake.table_path(root, "_state", "raw_incremental")
-    raw_path = lake.table_path(root, "raw", RAW_TABLE)
-    batch = _window(responses, "received_at", read_marker(spark, marker), upto)
+    after = read_marker(spark, marker)
+    batch = _window(responses, "received_at", after, upto)
+    run = F.lit(_run_number(after)).cast("bigint")
     records = S.raw_records(batch)
-    if lake.path_exists(spark, raw_path):
-        landed = lake.read_path(spark, raw_path).select("response_id", "pos")
-        records = records.join(landed, ["response_id", "pos"], "left_anti").select(*RAW_COLUMNS)
-    lake.append_table(records, raw_path)
-    lake.append_table(S.quarantined_responses(batch), lake.table_path(root, "quarantine", "feed_responses"))
+    lake.overwrite_partitions(records.withColumn(RUN, run), lake.table_path(root, "raw", RAW_TABLE), [RUN])
+    refused = S.quarantined_responses(batch).withColumn(RUN, run)
+    lake.overwrite_partitions(refused, lake.table_path(root, "quarantine", "feed_responses"), [RUN])
     if commit:
         commit_marker(spark, marker, upto if upto is not None else batch.agg(F.max("received_at")).first()[0])
     return records
@@ -277,83 +283,17 @@ def append_new_responses(spark: SparkSession, responses: DataFrame, root: str, u
 def refresh_bronze_increment(spark: SparkSession, records: DataFrame, root: str, upto=None, commit: bool = True) -> None:
     """One incremental bronze run over raw records landed after the committed marker, up to ``upto``.
 
-    A new record can change the header of its whole fetch, so the run finds the fetches it
-    touches, takes the UTC days of all their records, rebuilds bronze for exactly those days over
-    every record landed so far, and overwrites only those day partitions of the bronze table.
-    Rerunning a run gives the same table, so a stop before the marker is committed is harmless.
+    Reads the new records and the days they touch; see ``upkeep``. Rerunning a run gives the same table, so a
+    stop before the marker is committed is harmless.
     """
     marker = lake.table_path(root, "_state", "bronze_incremental")
     after = read_marker(spark, marker)
     new = _window(records, "landed_at", after, upto)
-    landed = _window(records, "landed_at", None, upto)
-    rebuild_touched_days(landed, new, lake.table_path(root, "bronze", BRONZE_TABLE))
+    upkeep.land_batch(new, _run_number(after), root)
     if commit:
         commit_marker(spark, marker, upto if upto is not None else new.agg(F.max("landed_at")).first()[0])
 
 
-def rebuild_touched_days(landed: DataFrame, new: DataFrame, bronze_path: str) -> None:
-    """Upsert into the day-partitioned bronze table the pair-days that records in ``new`` can change.
-
-    ``new`` must be part of ``landed``. A new record can change the header of its whole fetch, so
-    the affected keys are the (code, codein, day) of every record of the touched fetches, plus the
-    keys whose stored winner came from a touched fetch (its record may have moved to another key).
-    Winners are recomputed for those keys only, over all landed records; every other stored row
-    is carried over unchanged. Only the days holding affected keys are rewritten (copy on write),
-    from a staged copy, since a plan never overwrites what it reads.
-
-    The work stays proportional to the touched days: the set of days is broadcast (calendar dates,
-    bounded by the date range whatever the volume), only records on those days are typed, and
-    headers are looked up only for their fetches. When ``landed`` is partitioned by ``day`` the day
-    filter prunes partitions.
-    """
-    spark = landed.sparkSession
-    keys = list(B.BRONZE_KEYS)
-    with_day = landed if "day" in landed.columns else landed.withColumn("day", epoch_utc_day(epoch_seconds("timestamp")))
-    touched = new.select("fetch_id").distinct()
-    days = with_day.join(touched, "fetch_id", "left_semi").select(F.col("day").alias("__day")).distinct()
-    days = F.broadcast(days)
-    on_days = with_day.join(days, null_safe_join_condition(with_day, days, ["day"], ["__day"]), "left_semi")
-    fetches = on_days.select("fetch_id").distinct()
-    header = first_row_header(landed.join(fetches, "fetch_id", "left_semi"), HEADER_FIELDS, B.FETCH_ORDER, ["fetch_id"])
-    typed = B.type_quotes(on_days.drop(*HEADER_FIELDS).join(header, "fetch_id", "left").drop("day"))
-
-    affected = typed.join(touched, "fetch_id", "left_semi").select(*keys)
-    stored = None
-    if lake.path_exists(spark, bronze_path):
-        stored = lake.read_path(spark, bronze_path, schema=BRONZE_TABLE_SCHEMA)
-        stored = stored.join(days, null_safe_join_condition(stored, days, ["day"], ["__day"]), "left_semi")
-        affected = affected.unionByName(stored.join(touched, "fetch_id", "left_semi").select(*keys))
-    affected = affected.distinct().select(*[F.col(k).alias(f"__a_{k}") for k in keys])
-    in_affected = null_safe_join_condition(typed, affected, keys, [f"__a_{k}" for k in keys])
-    winners = B.bronze_from_typed(typed.join(affected, in_affected, "left_semi")).select(*BRONZE_COLUMNS, "day")
-    if stored is not None:
-        kept = stored.join(affected, null_safe_join_condition(stored, affected, keys, [f"__a_{k}" for k in keys]), "left_anti")
-        winners = winners.unionByName(kept.select(*BRONZE_COLUMNS, "day"))
-    parent, name = bronze_path.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-    winners.write.parquet(staging)
-    lake.overwrite_partitions(lake.read_path(spark, staging, schema=BRONZE_TABLE_SCHEMA), bronze_path, ["day"])
-    lake.remove_staging(spark, staging)
-
-
-BRONZE_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("record_id", T.LongType()), T.StructField("fetch_id", T.LongType()),
-        T.StructField("feed_id", T.LongType()), T.StructField("pos", T.LongType()),
-        T.StructField("code", T.StringType()), T.StructField("codein", T.StringType()), T.StructField("name", T.StringType()),
-        *[T.StructField(c, T.DoubleType()) for c in ("ask", "bid", "high", "low", "pctChange", "varBid")],
-        T.StructField("timestamp", T.StringType()), T.StructField("datetime", T.TimestampType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-
-
-def read_bronze_table(spark: SparkSession, root: str) -> DataFrame:
-    """The day-partitioned bronze table of the incremental and streaming jobs, newest first."""
-    path = lake.table_path(root, "bronze", BRONZE_TABLE)
-    return lake.read_path(spark, path, schema=BRONZE_TABLE_SCHEMA).select(*BRONZE_COLUMNS).orderBy(*B.newest_first())
-
-
 # --- catalogue ------------------------------------------------------------------------------
 
 def feed_catalog_validation(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -67,9 +67,9 @@ def epoch_kind(text: str = "timestamp"):
     return (
         F.when(F.col(text).isNull(), F.lit("null"))
         .when(t == "", F.lit("empty"))
-        .when(t.rlike(r"^[0-9]+\.[0-9]+$"), F.lit("fraction"))
-        .when(t.rlike(r"^[0-9]{13}$"), F.lit("milliseconds"))
-        .when(~t.rlike(r"^-?[0-9]{1,11}$"), F.lit("other"))
+        .when(t.rlike(r"^[0-9]+\.[0-9]+\z"), F.lit("fraction"))
+        .when(t.rlike(r"^[0-9]{13}\z"), F.lit("milliseconds"))
+        .when(~t.rlike(r"^-?[0-9]{1,11}\z"), F.lit("other"))
     )
 
 

@@ -161,6 +161,7 @@ def replace_table(
     fs, target = _fs(spark, path)
     _, staged = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
+    previous = None
     if fs.exists(target):
         previous = jvm.org.apache.hadoop.fs.Path(f"{parent}/_previous/{name}-{tag}")
         fs.mkdirs(previous.getParent())
@@ -169,7 +170,9 @@ def replace_table(
     else:
         fs.mkdirs(target.getParent())
     if not fs.rename(staged, target):
-        raise RuntimeError(f"could not publish the new version of {path}")
+        if previous is not None:
+            fs.rename(previous, target)
+        raise RuntimeError(f"could not publish the new version of {path}; the table is left as it was")
     return path
 
 

@@ -3,10 +3,9 @@
 * ``start_raw_landing`` - responses -> raw records, a response id landed once (stateful dedup);
   each batch is written into its own ``batch_id`` partition with dynamic partition overwrite, so
   replaying a batch after a failure rewrites the same rows instead of adding them again.
-* ``start_bronze_upkeep`` - raw records -> day-partitioned bronze. Late records are never
-  dropped: each batch is added to a landed copy partitioned by quote day (and batch, so a
-  replayed batch rewrites its own files), and every UTC day its fetches touch is rebuilt.
-  An optional hook runs after each batch (the latest-quote table uses it).
+* ``start_bronze_upkeep`` - raw records -> day-partitioned bronze. Late records are never dropped: every
+  UTC day that a batch touches is rebuilt (``quotelake.plans.upkeep``). An optional hook runs after
+  each batch (the latest-quote table uses it).
 * ``start_feed_health`` - running per-feed counts kept in the streaming state store, each batch
   publishing the complete result table.
 * ``start_hourly_landing_counts`` - per-hour counts kept in lake tables rather than state: exact
@@ -22,15 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions import epoch_seconds, epoch_utc_day, instant_utc_day
+from quotelake.functions import instant_utc_day
 from quotelake.plans import lake_jobs as LJ
-from quotelake.plans import reports as P
+from quotelake.plans import upkeep
 from quotelake.sources import lake
 from quotelake.sources.bodies import SUCCESS_OUTCOMES, classify_responses
 from quotelake.plans import responses as S
 from quotelake.tables import RAW_COLUMNS
 
-BATCH = "batch_id"
+BATCH = upkeep.BATCH
 
 
 def _file_stream(spark: SparkSession, source_dir: str, schema, max_files: int | None) -> DataFrame:
@@ -76,40 +75,25 @@ def read_streamed_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def start_bronze_upkeep(
     spark: SparkSession, source_dir: str, schema, root: str, checkpoint: str,
-    after_batch: Callable[[SparkSession, str], None] | None = None,
+    after_batch: Callable[[SparkSession, str, upkeep.Days], None] | None = None,
     available_now: bool = True, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``<root>/bronze/quotes`` equal to the bronze quotes of every raw record streamed so far."""
-    landed_path = lake.table_path(root, "landed", LJ.RAW_TABLE)
-    bronze_path = lake.table_path(root, "bronze", LJ.BRONZE_TABLE)
-    records = _file_stream(spark, source_dir, schema, max_files)
-    columns = [f.name for f in schema.fields]
-    landed_schema = T.StructType(
-        [*schema.fields, T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType())]
-    )
+    """Keep ``<root>/bronze/quotes`` equal to the bronze quotes of every raw record streamed so far.
+
+    ``after_batch`` is called with the days that each batch changed.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumns(
-            {"day": epoch_utc_day(epoch_seconds("timestamp")), BATCH: F.lit(batch_id).cast("bigint")}
-        )
-        lake.overwrite_partitions(stamped, landed_path, ["day", BATCH])
-        landed_all = lake.read_path(spark, landed_path, schema=landed_schema)
-        landed = landed_all.select(*columns, "day")
-        new = landed_all.where(F.col(BATCH) == batch_id).select(*columns, "day")
-        LJ.rebuild_touched_days(landed, new, bronze_path)
+        days = upkeep.land_batch(batch, batch_id, root)
         if after_batch is not None:
-            after_batch(spark, root)
+            after_batch(spark, root, days)
 
+    records = _file_stream(spark, source_dir, schema, max_files)
     return _run(records.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def publish_latest_quotes(spark: SparkSession, root: str) -> None:
-    """Rewrite ``<root>/serving/latest_quotes`` from the bronze table (one row per pair)."""
-    bronze = lake.read_path(spark, lake.table_path(root, "bronze", LJ.BRONZE_TABLE), schema=LJ.BRONZE_TABLE_SCHEMA)
-    lake.replace_table(P.latest_quote_per_pair(bronze), lake.table_path(root, "serving", "latest_quotes"))
-
-
 def read_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """The table of latest quotes that ``upkeep.publish_latest_quotes`` keeps."""
     return lake.read_path(spark, lake.table_path(root, "serving", "latest_quotes"))
 
 

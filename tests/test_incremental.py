@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quotelake.plans import lake_jobs as LJ
+from quotelake.plans import upkeep
 from quotelake.plans.bronze import bronze_quotes
 from quotelake.tables import QUOTE_FIELDS
 
@@ -34,7 +35,7 @@ def test_late_header_moves_earlier_records_and_matches_full_rebuild(spark):
     root = tempfile.mkdtemp(prefix="inc-")
     for upto in (dt.datetime(2025, 1, 3), dt.datetime(2025, 1, 5), dt.datetime(2025, 1, 6)):
         LJ.refresh_bronze_increment(spark, records, root, upto)
-    got = sorted(tuple(r) for r in LJ.read_bronze_table(spark, root).collect())
+    got = sorted(tuple(r) for r in upkeep.read_bronze(spark, root).collect())
     expected = sorted(tuple(r) for r in bronze_quotes(records).collect())
     assert got == expected
     assert all(r[4] is not None for r in got)
@@ -47,7 +48,7 @@ def test_rerun_of_a_run_changes_nothing(spark):
     LJ.refresh_bronze_increment(spark, records, root, dt.datetime(2025, 1, 4), commit=False)
     LJ.refresh_bronze_increment(spark, records, root, dt.datetime(2025, 1, 4))
     LJ.refresh_bronze_increment(spark, records, root, dt.datetime(2025, 1, 4))
-    got = sorted(tuple(r) for r in LJ.read_bronze_table(spark, root).collect())
+    got = sorted(tuple(r) for r in upkeep.read_bronze(spark, root).collect())
     assert got == sorted(tuple(r) for r in bronze_quotes(records).collect())
 
 
@@ -66,7 +67,8 @@ def test_rerun_after_a_partial_append_lands_each_record_once(spark):
     partial = spark.createDataFrame([(1, 7, 0)], "response_id long, feed_id long, pos long")
     partial = partial.select("response_id", "feed_id", "pos", *[F.lit(None).cast("string").alias(c) for c in QUOTE_FIELDS])
     partial = partial.withColumn("code", F.lit("EUR")).withColumn("bid", F.lit("5.1"))
-    lake.append_table(partial, lake.table_path(root, "raw", LJ.RAW_TABLE))
+    partial = partial.withColumn(LJ.RUN, F.lit(0))
+    lake.append_table(partial, lake.table_path(root, "raw", LJ.RAW_TABLE), partition_by=[LJ.RUN])
     LJ.append_new_responses(spark, responses, root, dt.datetime(2025, 1, 3))
     raw = lake.read_path(spark, lake.table_path(root, "raw", LJ.RAW_TABLE))
     assert sorted((r.response_id, r.pos, r.bid) for r in raw.collect()) == [(1, 0, "5.1"), (1, 1, "5.2"), (1, 2, "5.3"), (2, 0, "4.9")]

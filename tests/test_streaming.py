@@ -72,7 +72,7 @@ def test_hourly_counts_merge_batches_exactly(spark):
 
 def test_bronze_upkeep_takes_a_late_header_and_equals_a_full_rebuild(spark):
     from quotelake.plans.bronze import bronze_quotes
-    from quotelake.plans.lake_jobs import read_bronze_table
+    from quotelake.plans.upkeep import read_bronze
 
     def rec(rid, fetch, pos, ts, code=None, codein=None, bid="1.0"):
         at = dt.datetime(2025, 1, 5)
@@ -87,6 +87,6 @@ def test_bronze_upkeep_takes_a_late_header_and_equals_a_full_rebuild(spark):
         df = spark.createDataFrame(rows, RECORDS)
         df.write.mode("append").parquet(source)
         SJ.start_bronze_upkeep(spark, source, df.schema, root, checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in read_bronze_table(spark, root).collect())
+    got = sorted(tuple(r) for r in read_bronze(spark, root).collect())
     expected = sorted(tuple(r) for r in bronze_quotes(spark.createDataFrame(first + second, RECORDS)).collect())
     assert got == expected and all(r[4] is not None for r in got)
