@@ -1,33 +1,33 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
-A word is an array of bytes; a fold merges, one at a time, the adjacent pair whose joined bytes have the
-lowest rank. Ranks come from a literal map, cut into buckets by checksum, since a lookup in a Spark map
-reads its keys in turn. Bytes are written as the characters U+0000 to U+00FF, so joining strings joins
-bytes.
+A text is split into words by a pattern; a fold merges the adjacent pieces of a word's bytes whose joined bytes have
+the lowest rank, one pair at a time, until no pair has a rank. Every task folds each distinct word once and looks it up
+from then on, so no text and no word is shuffled. Decoding joins the binary pieces of the ids with Spark's
+higher-order functions; there, bytes are written as the characters U+0000 to U+00FF, so joining strings joins bytes.
 
-The corpus' most frequent distinct words are encoded once and looked up; all others are folded where
-they stand. No text is shuffled.
+A null text counts as empty and has no ids. Rows that repeat are coded alike; an empty table gives no rows.
 """
 
 import base64
 import json
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import Scratch
-
-#: White space of Unicode, which Java's \s lacks in part.
-SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+#: White space of Unicode.
+SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 #: How a text is split before encoding: contractions, letters, digits, other signs, white space.
 WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-#: Words encoded once and looked up, the most frequent ones.
-LOOKED_UP = 1 << 16
+#: Distinct words whose ids a task remembers; beyond that it starts anew.
+REMEMBERED = 1 << 19
 
 
 def read_ranks(content: str) -> dict[str, int]:
@@ -36,69 +36,66 @@ def read_ranks(content: str) -> dict[str, int]:
     return {base64.b64decode(piece).decode("latin-1"): int(rank) for piece, rank in pairs}
 
 
-def literal_map(entries: dict, value_type: str) -> tuple[Column, Callable[[Column, Column], Column]]:
-    """A map of strings as part of the query plan, and its lookup (table, key); null for other keys."""
-    size = 1 << max(4, len(entries).bit_length())
-    buckets: list[dict] = [{} for _ in range(size)]
-    for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) & (size - 1)][key] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{value_type}>>")
-    return table, lambda t, key: F.get(t, F.crc32(key.cast("binary")).bitwiseAND(F.lit(size - 1)).cast("int"))[key]
-
-
-def bound(table: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a name for ``table``, so that the plan holds a large literal once however often it is used."""
-    return F.get(F.transform(F.array(table), body), F.lit(0))
-
+def fold_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word, by merging the leftmost pair of lowest rank until no adjacent pair has a rank.
 
-def fold_word(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """Ids of one word, by merging pairs until no adjacent pair has a rank.
-
-    The steps grow with the square of the word's length, as each copies what is left of it.
+    Pairs wait in a heap, so the steps grow with the word's length times its logarithm.
     """
-    chars = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    pairs = F.zip_with(
-        F.slice(chars, F.lit(1), F.size(chars) - 1), F.slice(chars, F.lit(2), F.size(chars)), lambda a, b: rank(F.concat(a, b))
-    )
-
-    def merged(pieces: Column, ranks: Column, i: Column) -> Column:
-        new = F.concat(F.get(pieces, i - 1), F.get(pieces, i))
-        left = F.when(i > 1, F.array(rank(F.concat(F.get(pieces, i - 2), new)))).otherwise(F.array().cast("array<int>"))
-        right = F.when(i < F.size(ranks), F.array(rank(F.concat(new, F.get(pieces, i + 1))))).otherwise(F.array().cast("array<int>"))
-        return F.struct(
-            F.concat(F.slice(pieces, F.lit(1), i - 1), F.array(new), F.slice(pieces, i + 2, F.size(pieces))).alias("pieces"),
-            F.concat(F.slice(ranks, F.lit(1), F.greatest(i - 2, F.lit(0))), left, right, F.slice(ranks, i + 2, F.size(pieces))).alias("ranks"),
-        )
-
-    def step(state: Column, _: Column) -> Column:
-        pieces, ranks = state["pieces"], state["ranks"]
-        at = F.array_position(ranks, F.array_min(ranks)).cast("int")  # the leftmost of the lowest rank
-        return F.coalesce(F.get(F.transform(F.filter(F.array(at), lambda i: i > 0), lambda i: merged(pieces, ranks, i)), F.lit(0)), state)
-
-    start = F.struct(chars.alias("pieces"), pairs.alias("ranks"))
-    done = F.aggregate(F.slice(chars, F.lit(2), F.size(chars)), start, step, lambda s: s["pieces"])
-    return F.when(F.size(chars) > 1, F.transform(done, rank)).otherwise(F.array(rank(F.get(chars, F.lit(0)))))
-
-
-def words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORDS), F.lit(0))
-
-
-def encoder(docs: DataFrame, ranks: dict[str, int], looked_up: int = LOOKED_UP) -> Callable[[Column], Column]:
-    """Encoder of whole texts to arrays of ids; ``docs`` (text) only decides which words are looked up."""
-    table, rank = literal_map(ranks, "int")
-    with Scratch(docs.sparkSession) as scratch:
-        counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
-        common = scratch.keep(counts.where("count > 1 AND length(word) < 64").orderBy(F.desc("count"), "word").limit(looked_up), "words")
-        ids = bound(table, lambda t: fold_word(F.col("word"), lambda key: rank(t, key)))
-        known = common.repartition(32).select("word", F.array_join(ids, " ").alias("ids")).toPandas()
-    known_table, known_ids = literal_map({w: [int(i) for i in ids.split()] for w, ids in zip(known["word"], known["ids"])}, "array<int>")
-
-    def encode(text: Column) -> Column:
-        one = lambda k, t: lambda w: F.coalesce(known_ids(k, w), fold_word(w, lambda key: rank(t, key)))
-        return bound(known_table, lambda k: bound(table, lambda t: F.flatten(F.transform(words(text), one(k, t)))))
-
-    return encode
+    if word in ranks:
+        return [ranks[word]]
+    n = len(word)
+    end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the piece that begins at each byte
+    pairs = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(n - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+
+    def propose(start: int, middle: int, stop: int) -> None:
+        rank = ranks.get(word[start:stop])
+        if rank is not None:
+            heappush(pairs, (rank, start, middle, stop))
+
+    while pairs:
+        _, start, middle, stop = heappop(pairs)
+        if end[start] != middle or end[middle] != stop:
+            continue  # one of the two has been merged since
+        end[start], end[middle] = stop, -1
+        if stop < n:
+            before[stop] = start
+            propose(start, stop, end[stop])
+        if start:
+            propose(before[start], start, stop)
+    ids, at = [], 0
+    while at < n:
+        ids.append(ranks[word[at : end[at]]])
+        at = end[at]
+    return ids
+
+
+class _Encodings(dict):
+    """Ids of the words met so far, as bytes of 32-bit numbers."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = np.array(fold_word(word.encode("utf-8"), self.ranks), np.int32).tobytes()
+        return ids
+
+
+def encode(text: Column, ranks: dict[str, int]) -> Column:
+    """ARRAY of the ids of a whole text."""
+    by_bytes = {piece.encode("latin-1"): rank for piece, rank in ranks.items()}
+
+    @F.arrow_udf("array<int>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encodings, words = _Encodings(by_bytes), regex.compile(WORDS).findall
+        for texts in batches:
+            ids = [b"".join(map(encodings.__getitem__, words(t.as_py() or ""))) for t in texts]
+            offsets = np.cumsum([0, *[len(i) // 4 for i in ids]])
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+    return run(text)
 
 
 def decoder(ranks: dict[str, int]) -> Callable[[Column], Column]:
@@ -111,6 +108,6 @@ def decoder(ranks: dict[str, int]) -> Callable[[Column], Column]:
 
 
 def encode_and_decode(docs: DataFrame, ranks: dict[str, int]) -> DataFrame:
-    """``doc_id``, the text's ``ids`` and the bytes ``decoded`` from them; a null text counts as empty."""
-    encoded = docs.select("doc_id", encoder(docs, ranks)(F.col("text")).alias("ids"))
+    """``doc_id``, the text's ``ids`` and the bytes ``decoded`` from them."""
+    encoded = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
     return encoded.select("doc_id", "ids", decoder(ranks)(F.col("ids")).alias("decoded"))

@@ -93,6 +93,18 @@ def test_byte_bpe_equals_the_library_and_decodes(docs):
         assert list(r["ids"]) == library.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
 
 
+def test_byte_bpe_folds_any_word_like_the_library():
+    """Random bytes, and a word of 100,000 letters."""
+    import tiktoken
+
+    ranks = {k.encode("latin-1"): v for k, v in byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")).items()}
+    library = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("aeinrst éöñ中"), size=n)) for n in rng.integers(1, 60, size=3000)]
+    for word in [*words, "a" * 1000, "".join(rng.choice(list("theinr"), size=100_000))]:
+        assert byte_bpe.fold_word(word.encode(), ranks) == library.encode_ordinary(word)
+
+
 def test_shards_are_gapless_and_empty_input_gives_no_rows(docs):
     got = sharding.pack_shards(docs, shards=3).toPandas()
     assert len(got) == len(ODD)
