@@ -3,7 +3,8 @@
 A document is its set of distinct n-grams. Two sets of Jaccard similarity t share at least one of the
 first ``n - ceil(t * n) + 1`` members of either, in any order of all n-grams that both follow. Three
 different orders are used: pairs come from the first, and only those that also share such a prefix
-under the two others are compared in full. N-grams found in many documents come last in every order,
+under the two others are compared in full. Sizes and places in the first order, which need no arrays,
+sort out most pairs before. N-grams found in many documents come last in every order,
 so a passage that a third of the corpus quotes does not pair up its documents.
 
 Equal sets count once. Among the sets that share a prefix member, every set is first compared with one
@@ -96,15 +97,22 @@ def ngram_set(text: Column, width: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) of sets whose similarity reaches ``percent``, after the remaining filters."""
+    """The pairs (a, b) of sets whose similarity reaches ``percent``, after the remaining filters.
+
+    What it stores on the way goes before the next round of pairs.
+    """
+    with Scratch(docs.sparkSession) as own:
+        return scratch.keep(_similar(pairs, sets, docs, width, percent, own), "similar")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     ends = lambda df: df.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     brief = scratch.keep(sets.drop("first").join(ends(pairs), "set").dropDuplicates(["set"]), "brief")
     side = lambda s: brief.select(
         F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("second").alias(f"second_{s}"), F.col("third").alias(f"third_{s}")
     )
     left = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
+        F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
     )
     left = scratch.keep(left.select("a", "b", "n_a", "n_b"), "filtered")
     wanted = scratch.keep(ends(left).join(brief.select("set", "text_key"), "set"), "wanted")
@@ -116,27 +124,45 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
     )
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     similar = both.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared))
-    return scratch.keep(similar.select("a", "b"), "similar")
+    return similar.select("a", "b")
+
+
+def _could_link(percent: int, n_a: str, at_a: str, n_b: str, at_b: str) -> Column:
+    """Length and positional filter of two sets of sizes ``n`` that share the members at ``at`` in the first order.
+
+    If it is their first common one, they share no more than it and what follows it in the set with less to come.
+    Any similar pair passes at its first common member.
+    """
+    most = F.least(F.col(n_a) - F.col(at_a), F.col(n_b) - F.col(at_b))
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & ((100 + percent) * most >= percent * (F.col(n_a) + F.col(n_b)))
 
 
 def _links(sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """Links (a, b) between sets that connect every group of similar sets."""
-    members = sets.select("set", F.explode("first").alias("gram"))
-    leads = members.groupBy("gram").agg(F.min("set").alias("lead"), F.max("set").alias("last")).where("lead <> last")
-    leads = scratch.keep(leads.select("gram", "lead"), "leads")
+    members = sets.select("set", "n", F.posexplode("first").alias("at", "gram"))
+    place = F.shiftleft(F.col("n"), 31) + F.col("at")  # one number, so that the aggregate needs no sort
+    leads = members.groupBy("gram").agg(F.min("set").alias("lead"), F.max("set").alias("last"), F.min_by(place, "set").alias("place"))
+    leads = leads.where("lead <> last").select(
+        "gram", "lead", F.shiftright("place", 31).alias("lead_n"), F.col("place").bitwiseAND(F.lit(2**31 - 1)).alias("lead_at")
+    )
+    leads = scratch.keep(leads, "leads")
     members = members.where(possibly_in(leads.select("gram"))(F.col("gram")))
     shared = scratch.keep(members.join(leads, "gram").distinct(), "shared")
-    with_lead = shared.where("set <> lead").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
+    with_lead = shared.where((F.col("set") != F.col("lead")) & _could_link(percent, "n", "at", "lead_n", "lead_at"))
+    with_lead = with_lead.select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct()
     links = _verified(with_lead, sets, docs, width, percent, scratch)
 
     group = connected_components(links, scratch)
     placed = shared.join(group.withColumnsRenamed({"node": "set", "component": "own"}), "set", "left").join(
         group.withColumnsRenamed({"node": "lead", "component": "leads"}), "lead", "left"
     )
-    placed = placed.select("gram", "set", "lead", F.coalesce("own", "set").alias("own"), F.coalesce("leads", "lead").alias("leads"))
-    apart = placed.where("own <> leads").select("gram", F.col("set").alias("x"), F.col("own").alias("x_own"))
+    placed = placed.select("gram", "set", "n", "at", "lead", F.coalesce("own", "set").alias("own"), F.coalesce("leads", "lead").alias("leads"))
+    apart = placed.where("own <> leads").select(
+        "gram", F.col("set").alias("x"), F.col("own").alias("x_own"), F.col("n").alias("x_n"), F.col("at").alias("x_at")
+    )
     others = placed.where("set <> lead").join(apart, "gram").where(
-        (F.col("own") != F.col("x_own")) & ((F.col("own") == F.col("leads")) | (F.col("set") < F.col("x")))
+        _could_link(percent, "n", "at", "x_n", "x_at")
+        & (F.col("own") != F.col("x_own")) & ((F.col("own") == F.col("leads")) | (F.col("set") < F.col("x")))
     )
     rest = scratch.keep(others.select(F.least("set", "x").alias("a"), F.greatest("set", "x").alias("b")).distinct(), "rest")
     return links if rest.isEmpty() else links.unionByName(_verified(rest, sets, docs, width, percent, scratch))

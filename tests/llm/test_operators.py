@@ -40,6 +40,36 @@ def test_near_duplicate_groups(docs):
     assert got == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 5, 8: 8, None: None}
 
 
+@pytest.mark.parametrize("width,percent", [(4, 85), (5, 80)])
+def test_near_duplicate_groups_equal_brute_force(spark, width, percent):
+    """Edited copies around the limit, whole groups of them, and a passage that many texts share."""
+    rng = np.random.default_rng(width)
+    words = lambda n: [f"w{k}" for k in rng.integers(3000, size=n)]
+    passage, texts = words(40), []
+    for _ in range(25):
+        base = words(int(rng.integers(8, 200)))
+        for _ in range(int(rng.integers(1, 12))):
+            copy = list(base)
+            for at in rng.integers(len(copy), size=int(rng.integers(0, 1 + len(copy) // 40))):
+                copy[at] = "new" + str(rng.integers(100))
+            texts.append(" ".join([*copy, *passage] if rng.random() < 0.2 else copy))
+    grams = []
+    for t in texts:
+        w = t.split()
+        grams.append({tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))})
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(grams[a] & grams[b]) >= percent * len(grams[a] | grams[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = ngram_join.ngram_join(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), width, percent)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == {
+        i: (len(g), group[i]) for i, g in enumerate(grams)
+    }
+    assert len(set(group)) < len(texts) / 2
+
+
 def test_later_lines_go_and_columns_stay(docs):
     out = line_join.remove_later_lines(docs)
     assert out.columns == docs.columns
