@@ -3,8 +3,9 @@
 From every sentence starts one run: the fewest consecutive sentences that make at least
 ``min_sentences`` sentences and ``min_words`` words. Passages needn't keep to sentences, so texts are also
 cut at words chosen by their hashes: every ``CUT_WINDOW`` words hold a cut, and it depends on these words
-alone. Runs of ``CUT_RUN`` words or a little more lead from cut to cut, so that every passage of ``PASSAGE``
-words holds one, wherever it begins. Of such a passage at most 2 * CUT_WINDOW - 2 words stay at each end.
+alone. From every cut a run leads to the first cut after ``CUT_RUN`` words, so that every passage of ``PASSAGE``
+words holds one, wherever it begins. Of such a passage fewer than CUT_WINDOW words stay at its beginning and fewer
+than 2 * CUT_WINDOW at its end.
 
 A run that occurs more than once in the corpus is kept where it occurs first (by doc_id, then place) and
 its words are removed everywhere else. White space between words doesn't matter.
@@ -25,7 +26,7 @@ WORD = re.compile(rb"\S+")
 
 #: Words of a passage that is found wherever it begins, words that hold a cut, and words between two cuts
 #: that both copies of such a passage have in common, at least.
-PASSAGE, CUT_WINDOW = 50, 5
+PASSAGE, CUT_WINDOW = 50, 6
 CUT_RUN = PASSAGE + 3 - 4 * CUT_WINDOW
 
 
@@ -54,16 +55,16 @@ def sentence_runs(counts: np.ndarray, min_sentences: int, min_words: int) -> tup
 
 
 def cut_runs(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of the shortest runs from every cut and to every cut, from the hash of each word."""
+    """First word and end of the shortest run from every cut to a later one, from the hash of each word."""
     n = len(own)
     if n < CUT_RUN:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     chosen = np.lib.stride_tricks.sliding_window_view(own, CUT_WINDOW).argmin(1)
     cuts = np.unique(np.arange(len(chosen)) + chosen)
     starts, ends = np.union1d(cuts, [0]), np.union1d(cuts, [n])
-    after, before = np.searchsorted(ends, starts + CUT_RUN), np.searchsorted(starts, ends - CUT_RUN, "right") - 1
-    start = np.concatenate([starts[after < len(ends)], starts[before[before >= 0]]])
-    return start, np.concatenate([ends[after[after < len(ends)]], ends[before >= 0]])
+    after = np.searchsorted(ends, starts + CUT_RUN)
+    found = after < len(ends)
+    return starts[found], ends[after[found]]
 
 
 def run_hashes(text: bytes, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,7 +130,7 @@ def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20)
             "runs",
         )
         often = scratch.keep(found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "often")
-        again = found.where(possibly_in(often)(F.col("run"))).join(often, "run").distinct()
+        again = found.where(possibly_in(often)(F.col("run"))).join(often, "run")
         again = scratch.keep(again, "repeated-runs")
         place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "at")
         first = again.groupBy("run").agg(F.min(place).alias("first"))
