@@ -131,7 +131,7 @@ def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20)
         )
         often = scratch.keep(found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "often")
         again = found.where(possibly_in(often)(F.col("run"))).join(often, "run")
-        again = scratch.keep(again, "repeated-runs")
+        # not stored: rows stay dealt by run for the next two steps
         place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "at")
         first = again.groupBy("run").agg(F.min(place).alias("first"))
         later = again.join(first, "run").where(place != F.col("first"))
