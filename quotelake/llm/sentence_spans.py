@@ -130,7 +130,7 @@ def repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: int = 20)
             "runs",
         )
         often = scratch.keep(found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "often")
-        again = found.where(possibly_in(often)(F.col("run"))).join(often, "run")
+        again = found.where(possibly_in(often, 1 << 18)(F.col("run"))).join(often, "run")
         again = scratch.keep(again, "repeated-runs")
         place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "at")
         first = again.groupBy("run").agg(F.min(place).alias("first"))
