@@ -7,6 +7,8 @@ does not grow with the quote data), so it is the only side these reports broadca
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -268,14 +270,41 @@ def rolling_bid_stats(bronze: DataFrame) -> DataFrame:
     )
 
 
+def daily_rates(daily: DataFrame) -> DataFrame:
+    """(code, codein, day, rate_day, rate): the most recently written bid of every pair and day."""
+    quotes = daily.dropna(subset=[*PAIR, "day", "bid"])
+    quotes = deduplicate(quotes, [*PAIR, "day"], [F.col("updated_at").desc_nulls_last(), "quote_id"])
+    return quotes.select(*PAIR, "day", F.col("day").alias("rate_day"), F.col("bid").alias("rate"))
+
+
 def convert_amounts(payments: DataFrame, daily: DataFrame) -> DataFrame:
     """``payments`` (amount, code, codein, pay_day, ...) converted at the latest daily quote known on their day.
 
     Adds rate_day, rate and converted, NULL if the pair has no quote up to that day. Of several quotes of one pair
     and day the most recently written counts. Codes are compared exactly and inverse pairs are not used.
     """
-    quotes = daily.dropna(subset=[*PAIR, "day", "bid"])
-    quotes = deduplicate(quotes, [*PAIR, "day"], [F.col("updated_at").desc_nulls_last(), "quote_id"])
-    rates = quotes.select(*PAIR, F.col("day").alias("pay_day"), F.col("day").alias("rate_day"), F.col("bid").alias("rate"))
+    rates = daily_rates(daily).withColumnRenamed("day", "pay_day")
     found = as_of_join(payments, rates, PAIR, "pay_day", ["rate_day", "rate"])
     return found.withColumn("converted", F.col("amount") * F.col("rate"))
+
+
+def revalue_balances(converted: DataFrame, daily: DataFrame, until: dt.date) -> DataFrame:
+    """Balance of every pair at each month end up to the month of ``until``: booked value and value at that day's rate.
+
+    ``converted`` holds the payments of ``convert_amounts``; those without a positive, finite amount and rate don't
+    count. Payments are summed per pair and month first, so what follows has one row per pair and month.
+    """
+    usable = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf"))  # NaN is greater than any number
+    monthly = converted.where(usable("amount") & usable("rate")).groupBy(*PAIR, F.trunc("pay_day", "month").alias("month")).agg(
+        F.sum("amount").alias("paid"), F.sum("converted").alias("booked")
+    )
+    months = F.sequence(F.min("month"), F.lit(until), F.expr("INTERVAL 1 MONTH"))
+    spans = monthly.where(F.col("month") <= F.lit(until)).groupBy(*PAIR).agg(months.alias("months"))
+    rows = spans.select(*PAIR, F.explode("months").alias("month")).join(monthly, [*PAIR, "month"], "left")
+    so_far = Window.partitionBy(*PAIR).orderBy("month")
+    rows = rows.select(
+        *PAIR, "month", F.sum("paid").over(so_far).alias("balance"), F.sum("booked").over(so_far).alias("book_value"),
+        F.last_day("month").alias("day"),
+    )
+    valued = as_of_join(rows, daily_rates(daily), PAIR, "day", ["rate_day", "rate"]).drop("day")
+    return valued.withColumn("market_value", F.col("balance") * F.col("rate"))

@@ -64,3 +64,20 @@ def test_rolling_windows_count_days_across_gaps(spark):
     assert got[0].change is None and math.isclose(got[40].change, math.log(3 / 5))
     assert got[1].volatility_30 is None and got[40].volatility_30 is None
     assert math.isclose(got[8].volatility_30, statistics.stdev(changes))
+
+
+def test_balances_run_on_through_months_without_payments(spark):
+    day = dt.date
+    daily = spark.createDataFrame(
+        [(1, "A", "B", day(2025, 1, 5), 2.0, dt.datetime(2025, 1, 5)), (2, "A", "B", day(2025, 3, 9), 4.0, dt.datetime(2025, 3, 9))],
+        "quote_id long, code string, codein string, day date, bid double, updated_at timestamp",
+    )
+    payments = spark.createDataFrame(  # made up: one before any quote, one without an amount, one in another pair
+        [(10.0, "A", "B", day(2025, 1, 6)), (5.0, "A", "B", day(2025, 3, 31)), (7.0, "A", "B", day(2025, 1, 1)), (None, "A", "B", day(2025, 2, 1)), (1.0, "A", "C", day(2025, 2, 1))],
+        "amount double, code string, codein string, pay_day date",
+    )
+    got = P.revalue_balances(P.convert_amounts(payments, daily), daily, day(2025, 4, 1)).orderBy("month").collect()
+    assert [(r.month.month, r.balance, r.book_value, r.rate_day, r.market_value) for r in got] == [
+        (1, 10.0, 20.0, day(2025, 1, 5), 20.0), (2, 10.0, 20.0, day(2025, 1, 5), 20.0),
+        (3, 15.0, 40.0, day(2025, 3, 9), 60.0), (4, 15.0, 40.0, day(2025, 3, 9), 60.0),
+    ]
