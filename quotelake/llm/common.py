@@ -83,6 +83,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     return found.unionByName(others.join(groups.where(~large), key, "left"))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to be none of the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def row_key(row_id: Column, text: Column) -> Column:
     """64-bit identity of a document row: rows that repeat id and text are one document."""
     return F.xxhash64(row_id, text)

@@ -15,7 +15,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import Scratch, possibly_in, row_key, stored
+from quotelake.llm.common import Scratch, free_name, possibly_in, row_key, stored
 
 #: Counters of the word table; their number bounds what reaches the driver.
 BUCKETS = 1 << 16
@@ -145,12 +145,13 @@ def remove_later_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     A document of which no line is left keeps an empty text; null texts stay null.
     """
-    found = later_lines(docs, width, percent).select(F.col("row_key").alias("_row_key"), F.col("removed").alias("_removed"))
-    keyed = docs.withColumn("_row_key", row_key(F.col("doc_id"), F.col("text"))).join(found, "_row_key", "left")
+    key, removed = free_name(docs, "_row_key"), free_name(docs, "_removed")
+    found = later_lines(docs, width, percent).select(F.col("row_key").alias(key), F.col("removed").alias(removed))
+    keyed = docs.withColumn(key, row_key(F.col("doc_id"), F.col("text"))).join(found, key, "left")
     lines = F.split("text", "\n")
     # what stays lies between one removed line and the next
-    starts = F.concat(F.array(F.lit(-1)), F.col("_removed"))
-    ends = F.concat(F.col("_removed"), F.array(F.size(lines)))
+    starts = F.concat(F.array(F.lit(-1)), F.col(removed))
+    ends = F.concat(F.col(removed), F.array(F.size(lines)))
     kept = F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return keyed.withColumn("text", text).select(*docs.columns)

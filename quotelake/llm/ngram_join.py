@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import Scratch, as_bytes, hashes, mixed, possibly_in, row_key, stored, window_hashes
+from quotelake.llm.common import Scratch, as_bytes, free_name, hashes, mixed, possibly_in, row_key, stored, window_hashes
 from quotelake.llm.components import connected_components
 
 #: Most n-grams kept as common ones, and the share of a batch's documents that makes one common.
@@ -206,6 +206,7 @@ def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     found = ngram_join(docs, width, percent)
     kept = found.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("row_key").distinct()
-    keyed = docs.withColumn("_row_key", row_key(F.col("doc_id"), F.col("text")))
-    out = keyed.join(kept.withColumnRenamed("row_key", "_row_key"), "_row_key", "left_semi")
-    return out.dropDuplicates(["_row_key"]).select(*docs.columns)
+    key = free_name(docs, "_row_key")
+    keyed = docs.withColumn(key, row_key(F.col("doc_id"), F.col("text")))
+    out = keyed.join(kept.withColumnRenamed("row_key", key), key, "left_semi")
+    return out.dropDuplicates([key]).select(*docs.columns)

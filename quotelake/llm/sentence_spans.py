@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import BASE, Scratch, as_bytes, hashes, mixed, possibly_in, row_key, stored
+from quotelake.llm.common import BASE, Scratch, as_bytes, free_name, hashes, mixed, possibly_in, row_key, stored
 
 #: A sentence ends after its closing marks and the white space that follows, or after line feeds.
 SENTENCE_END = re.compile(rb"(?:[.!?]+[ \t\r\x0b\x0c]+|\n)\s*")
@@ -144,6 +144,7 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = 2, min_words: in
     A document that only repeats earlier ones keeps an empty text. Null texts stay null, and texts
     without a repeated run stay as they are.
     """
-    spans = repeated_spans(docs, min_sentences, min_words).select(F.col("row_key").alias("_row_key"), F.col("spans").alias("_spans"))
-    keyed = docs.withColumn("_row_key", row_key(F.col("doc_id"), F.col("text"))).join(spans, "_row_key", "left")
-    return keyed.withColumn("text", without_spans(F.col("text"), F.col("_spans"))).select(*docs.columns)
+    key, spans = free_name(docs, "_row_key"), free_name(docs, "_spans")
+    found = repeated_spans(docs, min_sentences, min_words).select(F.col("row_key").alias(key), F.col("spans").alias(spans))
+    keyed = docs.withColumn(key, row_key(F.col("doc_id"), F.col("text"))).join(found, key, "left")
+    return keyed.withColumn("text", without_spans(F.col("text"), F.col(spans))).select(*docs.columns)

@@ -77,6 +77,14 @@ def test_later_lines_go_and_columns_stay(docs):
     assert got[5] == LONG and got[6] == "" and got[7] == "" and got[1] is None and got[8] == ODD[9][1]
 
 
+def test_columns_named_like_helpers_keep_their_values(docs):
+    named = docs.withColumns({c: F.lit(c) for c in ("_row_key", "_removed", "_SPANS")})
+    for clean in (line_join.remove_later_lines, ngram_join.one_per_group, sentence_spans.remove_repeated_spans):
+        out = clean(named)
+        assert out.columns == named.columns
+        assert {tuple(r) for r in out.select("_row_key", "_removed", "_SPANS").collect()} == {("_row_key", "_removed", "_SPANS")}
+
+
 def test_repeated_spans_go(docs):
     got = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_spans(docs).collect()}
     assert got[5] == LONG and got[6] == "" and got[1] is None and got[8] == ODD[9][1]
