@@ -3,13 +3,14 @@
 A document is its set of distinct n-grams. Two sets of Jaccard similarity t share at least one of the
 first ``n - ceil(t * n) + 1`` members of either, in any order of all n-grams that both follow. Three
 different orders are used: pairs come from the first, and only those that also share such a prefix
-under the two others are compared in full. Sizes and places in the first order, which need no arrays,
-sort out most pairs before. N-grams found in many documents come last in every order,
+under the two others are compared in full. Sizes, places in the first order and a small sketch of every
+set sort out most pairs before, so that few arrays move. N-grams found in many documents come last in every order,
 so a passage that a third of the corpus quotes does not pair up its documents.
 
 Equal sets count once. Among the sets that share a prefix member, every set is first compared with one
 leader; only sets that do not end up linked to their leader meet the others. A group of near copies
-thus costs comparisons in proportion to its size, and no link between two groups is lost.
+thus costs comparisons in proportion to its size, and no link between two groups is lost. Of these
+others, every set is compared with the nearest by sketch first, and pairs that are linked by then are left out.
 """
 
 import numpy as np
@@ -35,6 +36,32 @@ def ngrams(text: bytes, width: int) -> np.ndarray:
     return np.unique(window_hashes(words, min(width, len(words)))) if len(words) else words
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """Parities of the numbers of n-grams that fall on each of two to four bits per n-gram.
+
+    Two sketches differ in no more bits than their sets have members that only one of them holds.
+    """
+    bits = 1 << max(8, (2 * len(grams)).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing_bits(left: Column, right: Column) -> Column:
+    """Number of bits in which two sketches differ; the longer one is folded to the length of the other."""
+
+    @F.arrow_udf("bigint")
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for pair in zip(left, right):
+            x, y = sorted((np.frombuffer(s.as_py(), np.uint64) for s in pair), key=len)
+            while len(y) > len(x):
+                y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+            out.append(int(np.bitwise_count(x ^ y).sum()))
+        return pa.array(out, pa.int64())
+
+    return run(left, right)
+
+
 def common_ngrams(docs: DataFrame, width: int, text: str = "text") -> np.ndarray:
     """Sorted hashes of n-grams that many documents hold, at most ``MAX_COMMON``.
 
@@ -57,16 +84,17 @@ def common_ngrams(docs: DataFrame, width: int, text: str = "text") -> np.ndarray
 
 
 def profile(text: Column, width: int, percent: int, common: np.ndarray) -> Column:
-    """Struct of a text's set: size ``n``, identity ``set``, and its prefixes under three orders."""
+    """Struct of a text's set: size ``n``, identity ``set``, its sketch, and its prefixes under three orders."""
 
-    @F.arrow_udf("struct<n:bigint,set:bigint,first:array<bigint>,second:array<int>,third:array<int>>")
+    @F.arrow_udf("struct<n:bigint,set:bigint,sketch:binary,first:array<bigint>,second:array<int>,third:array<int>>")
     def run(texts: pa.Array) -> pa.Array:
-        sizes, ids, prefixes = [], [], ([], [], [])
+        sizes, ids, sketches, prefixes = [], [], [], ([], [], [])
         for t in as_bytes(texts):
             grams = ngrams(t, width)
             n = len(grams)
             sizes.append(n)
             ids.append(xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if n else None)
+            sketches.append(sketch(grams))
             late = np.zeros(n, np.uint64)
             if len(common) and n:
                 late = (common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams).astype(np.uint64)
@@ -80,7 +108,8 @@ def profile(text: Column, width: int, percent: int, common: np.ndarray) -> Colum
             flat = flat.view(np.int64) if kind is np.int64 else flat.astype(np.uint32).view(np.int32)
             lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *lists], names=["n", "set", "first", "second", "third"]
+            [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), *lists],
+            names=["n", "set", "sketch", "first", "second", "third"],
         )
 
     return run(text)
@@ -96,34 +125,63 @@ def ngram_set(text: Column, width: int) -> Column:
     return run(text)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) of sets whose similarity reaches ``percent``, after the remaining filters.
+def _verified(
+    pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch, links: DataFrame | None = None
+) -> DataFrame:
+    """Pairs (a, b) of sets whose similarity reaches ``percent``, after the remaining filters.
 
-    What it stores on the way goes before the next round of pairs.
+    All such pairs, or with known ``links`` as many as connect the same sets. What it stores on the way
+    goes before the next round of pairs.
     """
     with Scratch(docs.sparkSession) as own:
-        return scratch.keep(_similar(pairs, sets, docs, width, percent, own), "similar")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    ends = lambda df: df.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    brief = scratch.keep(sets.drop("first").join(ends(pairs), "set").dropDuplicates(["set"]), "brief")
-    side = lambda s: brief.select(
-        F.col("set").alias(s), F.col("n").alias(f"n_{s}"), F.col("second").alias(f"second_{s}"), F.col("third").alias(f"third_{s}")
-    )
-    left = pairs.join(side("a"), "a").join(side("b"), "b").where(
+        left = _filtered(pairs, sets, percent, own)
+        full = own.keep(_full_sets(_ends(left), sets, docs, width), "grams")
+        if links is None:
+            return scratch.keep(_similar(left, full, percent), "similar")
+        nearest = left.groupBy("a").agg(F.min(F.struct("apart", "b", "n_a", "n_b")).alias("to")).select("a", "to.*")
+        found = scratch.keep(_similar(nearest, full, percent), "nearest")
+        group = connected_components(links.unionByName(found), own)
+        for side in ("a", "b"):
+            left = left.join(group.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+        left = left.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).join(nearest.select("a", "b"), ["a", "b"], "left_anti")
+        return found.unionByName(scratch.keep(_similar(left, full, percent), "similar"))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+
+
+def _with_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` with the named columns of both sets, as ``<column>_a`` and ``<column>_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def _filtered(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs that neither their sketches nor the two other orders rule out, with sizes and differing bits ``apart``."""
+    sketches = scratch.keep(sets.select("set", "n", "sketch").dropDuplicates(["set"]), "sketches")
+    close = _with_sides(pairs, sketches, "n", "sketch").withColumn("apart", differing_bits("sketch_a", "sketch_b"))
+    close = close.where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    close = scratch.keep(close.drop("sketch_a", "sketch_b"), "close")
+    brief = scratch.keep(sets.select("set", "second", "third").join(_ends(close), "set").dropDuplicates(["set"]), "brief")
+    left = _with_sides(close, brief, "second", "third").where(
         F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")
     )
-    left = scratch.keep(left.select("a", "b", "n_a", "n_b"), "filtered")
-    wanted = scratch.keep(ends(left).join(brief.select("set", "text_key"), "set"), "wanted")
+    return scratch.keep(left.select("a", "b", "n_a", "n_b", "apart"), "filtered")
+
+
+def _full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(set, grams) of the wanted sets, read again from the texts."""
+    wanted = wanted.join(sets.select("set", "text_key"), "set")
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(possibly_in(wanted.select("text_key"))(F.col("text_key")))
     texts = texts.join(wanted, "text_key").dropDuplicates(["set"])
-    full = scratch.keep(texts.select("set", ngram_set(F.col("text"), width).alias("grams")), "grams")
-    both = left.join(full.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a").join(
-        full.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b"
-    )
+    return texts.select("set", ngram_set(F.col("text"), width).alias("grams"))
+
+
+def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    similar = both.where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared))
+    similar = _with_sides(pairs, full, "grams").where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared))
     return similar.select("a", "b")
 
 
@@ -165,7 +223,7 @@ def _links(sets: DataFrame, docs: DataFrame, width: int, percent: int, scratch:
         & (F.col("own") != F.col("x_own")) & ((F.col("own") == F.col("leads")) | (F.col("set") < F.col("x")))
     )
     rest = scratch.keep(others.select(F.least("set", "x").alias("a"), F.greatest("set", "x").alias("b")).distinct(), "rest")
-    return links if rest.isEmpty() else links.unionByName(_verified(rest, sets, docs, width, percent, scratch))
+    return links if rest.isEmpty() else links.unionByName(_verified(rest, sets, docs, width, percent, scratch, links))
 
 
 def ngram_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

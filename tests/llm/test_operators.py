@@ -1,5 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small made-up rows."""
 
+import random
+import re
 import os
 import re
 
@@ -255,3 +257,38 @@ def test_toxicity_on_held_out_texts():
     inputs = lambda t: toxicity.project(model, np.array([toxicity.word_inputs(w) for w in t.split()[:16]]))[:, None]
     found = [toxicity.logits(model, inputs(text(b)))[0][0] for b in labels[:40]]
     assert min(found[1::2]) > max(found[::2])
+
+
+def _groups_by_brute_force(texts, width, percent):
+    """component (smallest id) of every text by comparing all pairs of n-gram sets."""
+    def grams(text):
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", text.lower()) if w]
+        k = min(width, len(words))
+        return {tuple(words[i : i + k]) for i in range(len(words) - k + 1)} if words else set()
+
+    sets, root = [grams(t) for t in texts], list(range(len(texts)))
+    for _ in texts:
+        before = list(root)
+        for i, x in enumerate(sets):
+            for j, y in enumerate(sets[:i]):
+                if x and y and 100 * len(x & y) >= percent * len(x | y):
+                    root[i] = root[j] = min(root[i], root[j])
+        if root == before:
+            return root
+    return root
+
+
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_groups_of_near_copies_equal_a_comparison_of_all_pairs(spark, width, percent):
+    """Made-up texts: chains of edits drift away from their first text, so that groups hang together by few links."""
+    rng = random.Random(width)
+    texts = ["", "one two", "One  two", "\t"]
+    for _ in range(6):
+        words = [f"w{rng.randrange(400)}" for _ in range(rng.choice([30, 90, 300]))]
+        for _ in range(14):
+            texts.append(" ".join(words))
+            for _ in range(rng.randrange(1 + len(words) // 60, 3 + len(words) // 40)):
+                words[rng.randrange(len(words))] = f"w{rng.randrange(400)}"
+    rng.shuffle(texts)
+    found = ngram_join.ngram_join(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), width, percent)
+    assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == _groups_by_brute_force(texts, width, percent)
