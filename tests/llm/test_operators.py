@@ -292,3 +292,32 @@ def test_groups_of_near_copies_equal_a_comparison_of_all_pairs(spark, width, per
     rng.shuffle(texts)
     found = ngram_join.ngram_join(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), width, percent)
     assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == _groups_by_brute_force(texts, width, percent)
+
+
+def test_later_lines_equal_a_comparison_of_all_lines(spark):
+    """Made-up lines: edits of one word or more, words in another order, and a passage that every third line quotes."""
+    rng = random.Random(3)
+    word = lambda: f"w{int(rng.paretovariate(0.5)) % 500}"
+    quoted, lines = [word() for _ in range(12)], ["", "  ", "one", "one", "two one", "one  two", "a b c d", "a b c d e", "a b c e f"]
+    for _ in range(40):
+        words = [word() for _ in range(rng.choice([3, 5, 9, 12, 30, 80]))] + (quoted if rng.random() < 0.3 else [])
+        for _ in range(6):
+            lines.append(" ".join(words))
+            for _ in range(rng.randrange(1, 3 + len(words) // 12)):
+                words[rng.randrange(len(words))] = word()
+            if rng.random() < 0.2:
+                rng.shuffle(words)
+    rng.shuffle(lines)
+    texts = ["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)]
+    kept, before = [], []
+    for text in texts:
+        stay = []
+        for line in text.split("\n"):
+            words = set(line.split())
+            if not any(words and 100 * len(words & x) >= 80 * len(words | x) for x in before):
+                stay.append(line)
+            before.append(words)
+        kept.append("\n".join(stay))
+    out = line_join.remove_later_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert [r["text"] for r in out.orderBy("doc_id").collect()] == kept
+    assert sum(map(len, kept)) < 0.7 * sum(map(len, texts))
