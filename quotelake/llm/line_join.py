@@ -46,7 +46,7 @@ def line_members(line: Column, rarity: Column) -> Column:
         return F.shiftleft(rank.cast("bigint"), 47).bitwiseOR(F.shiftrightunsigned(word, 17))
 
     hashed = F.transform(_words(line), lambda w: F.xxhash64(w))
-    return F.array_sort(F.array_distinct(F.transform(hashed, coded)))
+    return F.sort_array(F.array_distinct(F.transform(hashed, coded)))
 
 
 def neighbours(members: Column, percent: int) -> Column:
@@ -122,12 +122,13 @@ def later_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         )
         lines = scratch.keep(lines.select("doc_id", "row_key", "line", F.inline(found)), "lines").where("n > 0")
         place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "line")
-        firsts = scratch.keep(lines.groupBy("set").agg(F.min(place).alias("first")), "first-lines")
+        of_set = [F.min(c).alias(c) for c in ("n", "sketch")]
+        firsts = scratch.keep(lines.groupBy("set").agg(F.min(place).alias("first"), *of_set), "first-lines")
 
-        keys = lines.select("set", "n", "sketch", F.posexplode("keys").alias("i", "key"))
+        keys = lines.select("set", F.posexplode("keys").alias("i", "key"))
         often = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
         often = scratch.keep(often.select("key"), "often")
-        shared = keys.where(possibly_in(often)(F.col("key"))).join(often, "key").distinct().join(firsts, "set")
+        shared = keys.where(possibly_in(often, 1 << 18)(F.col("key"))).join(often, "key").distinct().join(firsts, "set")
         shared = scratch.keep(shared, "shared-keys")
         earlier = lambda columns: [F.col(c).alias(name) for c, name in zip(columns, ("a", "m", "j", "other", "before"))]
         lead = shared.groupBy("key").agg(F.min(F.struct("first", "set", "n", "i", "sketch")).alias("lead"))
