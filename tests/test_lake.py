@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -105,3 +106,22 @@ def test_input_tables_may_be_plain_folders(spark):
     folder = tempfile.mkdtemp(prefix="tables-")
     spark.range(3).write.parquet(f"{folder}/quote_feeds")
     assert read_table(spark, folder, "quote_feeds").count() == 3
+
+
+def test_response_files_are_opened_once(spark):
+    import shutil
+
+    from quotelake.plans import lake_jobs as LJ
+
+    # Answers made up for the test; the folder is gone before the records are read.
+    root = tempfile.mkdtemp(prefix="files-")
+    os.makedirs(f"{root}/incoming")
+    for name, body in {"7": '[{"bid":"5.1"},{"bid":5.20}]', "8": "<html>"}.items():
+        with open(f"{root}/incoming/{name}.json", "w") as f:
+            f.write(body)
+    catalog = spark.createDataFrame([(7, 1), (8, 2)], "response_id long, feed_id long")
+    records = LJ.land_json_folder(spark, f"{root}/incoming", catalog, root)
+    shutil.rmtree(f"{root}/incoming")
+    assert sorted((r.response_id, r.feed_id, r.pos, r.bid) for r in records.collect()) == [(7, 1, 0, "5.1"), (7, 1, 1, "5.20")]
+    refused = spark.read.parquet(f"{root}/quarantine/json_files").collect()
+    assert [(r.response_id, r.reason) for r in refused] == [(8, "unparsable")]
