@@ -14,12 +14,17 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Bytes of bodies whose records are held as Python objects at a time.
+_AT_A_TIME = 1 << 19
+
 
 class Number(str):
     """A JSON number as its literal text."""
@@ -127,11 +132,49 @@ def body_outcome(body: Column | str) -> Column:
     return run(body)
 
 
+def _slices(bodies: pa.Array) -> Iterator[pa.Array]:
+    """``bodies`` in order, in slices of about ``_AT_A_TIME`` bytes or one longer body; at least one slice."""
+    sizes = pc.fill_null(pc.binary_length(bodies), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while True:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + _AT_A_TIME, "right")))
+        yield bodies.slice(start, stop - start)
+        start = stop
+        if start >= len(bodies):
+            return
+
+
+def _records(bodies: pa.Array, fields: Sequence[str], as_json: frozenset[str], extra: bool) -> pa.Array:
+    """A list of records per body; see ``body_records``."""
+    sizes, places, texts = [], [], [[] for _ in fields]
+    n_extra, extra_keys, extra_values = [], [], []
+    for b in bodies:
+        decoded = _Body(b.as_py())
+        sizes.append(len(decoded.records))
+        for pos, record in decoded.records:
+            places.append(pos)
+            for field, column in zip(fields, texts):
+                render = decoded.json_text if field in as_json else decoded.text
+                column.append(render(pos, field, record.get(field)))
+            if extra:
+                keys = sorted(record.keys() - fields)
+                n_extra.append(len(keys))
+                extra_keys += keys
+                extra_values += [decoded.text(pos, k, record[k]) for k in keys]
+    arrays, names = [pa.array(places, pa.int64()), *map(_strings, texts)], ["pos", *[f"f{i}" for i in range(len(fields))]]
+    if extra:
+        members = pa.StructArray.from_arrays([_strings(extra_keys), _strings(extra_values)], ["field", "value"])
+        arrays, names = [*arrays, _lists(n_extra, members)], [*names, "extra"]
+    return _lists(sizes, pa.StructArray.from_arrays(arrays, names))
+
+
 def body_records(body: Column | str, fields: Sequence[str], as_json: Sequence[str] = (), extra: bool = False) -> Column:
     """ARRAY of a body's records: ``pos``, then ``fields`` as text in columns named f0, f1, ...
 
     Fields in ``as_json`` hold JSON text instead. With ``extra``, a last column lists all other keys of the
-    record with their texts, sorted by key.
+    record with their texts, sorted by key. However many bodies arrive in a batch, few are held as Python objects
+    at a time.
     """
     fields, as_json = tuple(fields), frozenset(as_json)
     columns = "".join(f",f{i}:string" for i in range(len(fields)))
@@ -139,26 +182,7 @@ def body_records(body: Column | str, fields: Sequence[str], as_json: Sequence[st
 
     @F.arrow_udf(f"array<struct<pos:bigint{columns}{others}>>")
     def run(bodies: pa.Array) -> pa.Array:
-        sizes, places, texts = [], [], [[] for _ in fields]
-        n_extra, extra_keys, extra_values = [], [], []
-        for b in bodies:
-            decoded = _Body(b.as_py())
-            sizes.append(len(decoded.records))
-            for pos, record in decoded.records:
-                places.append(pos)
-                for field, column in zip(fields, texts):
-                    render = decoded.json_text if field in as_json else decoded.text
-                    column.append(render(pos, field, record.get(field)))
-                if extra:
-                    keys = sorted(record.keys() - fields)
-                    n_extra.append(len(keys))
-                    extra_keys += keys
-                    extra_values += [decoded.text(pos, k, record[k]) for k in keys]
-        arrays, names = [pa.array(places, pa.int64()), *map(_strings, texts)], ["pos", *[f"f{i}" for i in range(len(fields))]]
-        if extra:
-            members = pa.StructArray.from_arrays([_strings(extra_keys), _strings(extra_values)], ["field", "value"])
-            arrays, names = [*arrays, _lists(n_extra, members)], [*names, "extra"]
-        return _lists(sizes, pa.StructArray.from_arrays(arrays, names))
+        return pa.concat_arrays([_records(some, fields, as_json, extra) for some in _slices(bodies)])
 
     return run(body)
 

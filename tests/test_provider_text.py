@@ -40,3 +40,14 @@ def test_formatting_ignores_clock_changes_of_the_session_zone(spark):
         assert one(spark, "1741487400", lambda c: format_epoch(c.cast("bigint"))) == "2025-03-09 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_bodies_of_a_batch_are_decoded_in_small_slices():
+    import pyarrow as pa
+
+    from quotelake.functions import json
+
+    half = "x" * (json._AT_A_TIME // 2)
+    bodies = pa.array([half, half, None, "", half * 3, half])
+    assert [s.to_pylist() for s in json._slices(bodies)] == [[half, half, None, ""], [half * 3], [half]]
+    assert [len(s) for s in json._slices(bodies[:0])] == [0]
