@@ -4,7 +4,7 @@
   each batch is written into its own ``batch_id`` partition with dynamic partition overwrite, so
   replaying a batch after a failure rewrites the same rows instead of adding them again.
 * ``start_bronze_upkeep`` - raw records -> day-partitioned bronze. Late records are never dropped: every
-  UTC day that a batch touches is rebuilt (``quotelake.plans.upkeep``). An optional hook runs after
+  UTC day that a batch touches is brought up to date (``quotelake.plans.upkeep``). An optional hook runs after
   each batch (the latest-quote table uses it).
 * ``start_feed_health`` - running per-feed counts kept in the streaming state store, each batch
   publishing the complete result table.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -72,3 +73,37 @@ def test_rerun_after_a_partial_append_lands_each_record_once(spark):
     LJ.append_new_responses(spark, responses, root, dt.datetime(2025, 1, 3))
     raw = lake.read_path(spark, lake.table_path(root, "raw", LJ.RAW_TABLE))
     assert sorted((r.response_id, r.pos, r.bid) for r in raw.collect()) == [(1, 0, "5.1"), (1, 1, "5.2"), (1, 2, "5.3"), (2, 0, "4.9")]
+
+
+def test_a_run_reads_earlier_records_only_if_a_header_changed(spark, monkeypatch):
+    # Made-up landings on one day: an ordinary record, then the late first record of fetch 10.
+    rows = [_rec(1, 10, 1, 3, "1704247200", "EUR", "BRL"), _rec(2, 11, 0, 4, "1704247300", "EUR", "BRL", "6.0"),
+            _rec(3, 10, 0, 5, "1704247100", "USD", "BRL", "5.0")]
+    root, read, parts = tempfile.mkdtemp(prefix="inc-"), [], upkeep._read_parts
+
+    def noted(spark, path, column, values, schema):
+        read.extend(values if column == upkeep.BATCH else ())
+        return parts(spark, path, column, values, schema)
+
+    monkeypatch.setattr(upkeep, "_read_parts", noted)
+    for batch, expected in enumerate([[0], [1], [2, 0, 1]]):
+        read.clear()
+        upkeep.land_batch(spark.createDataFrame(rows[batch : batch + 1], COLS), batch, root)
+        assert read[:1] == expected[:1] and sorted(read) == sorted(expected)
+        got = sorted(tuple(r) for r in upkeep.read_bronze(spark, root).collect())
+        assert got == sorted(tuple(r) for r in bronze_quotes(spark.createDataFrame(rows[: batch + 1], COLS)).collect())
+
+
+def test_a_repeated_run_restores_a_day_that_a_stop_left_without_quotes(spark):
+    # Made-up landings; the stop came after the day's old folder was removed and before the new one was there.
+    rows = [_rec(1, 10, 0, 3, "1704247200", "EUR", "BRL"), _rec(2, 11, 0, 4, "1704247300", "USD", "BRL", "6.0"),
+            _rec(3, 12, 0, 3, "", "GBP", "BRL"), _rec(4, 13, 0, 4, "", "CHF", "BRL")]
+    records = spark.createDataFrame(rows, COLS)
+    root = tempfile.mkdtemp(prefix="inc-")
+    LJ.refresh_bronze_increment(spark, records, root, dt.datetime(2025, 1, 3))
+    LJ.refresh_bronze_increment(spark, records, root, dt.datetime(2025, 1, 4), commit=False)
+    for day in ("2024-01-03", "__HIVE_DEFAULT_PARTITION__"):
+        shutil.rmtree(f"{root}/bronze/quotes/day={day}")
+    LJ.refresh_bronze_increment(spark, records, root, dt.datetime(2025, 1, 4))
+    got = sorted(tuple(r) for r in upkeep.read_bronze(spark, root).drop("datetime").collect())
+    assert got == sorted(tuple(r) for r in bronze_quotes(records).drop("datetime").collect())
