@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.llm import (
     byte_bpe, line_join, main_text, ngram_join, packing, quality, sentence_spans, sharding, toxicity, vector_graph,
 )
+from quotelake.llm.common import Scratch, row_key
 from quotelake.llm.queries import tokenizer_file
 
 LONG = " ".join(f"word{i} and{i % 7} more{i % 11}." for i in range(400))
@@ -294,6 +295,28 @@ def test_groups_of_near_copies_equal_a_comparison_of_all_pairs(spark, width, per
     assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == _groups_by_brute_force(texts, width, percent)
 
 
+def _rows_joined(plan):
+    """Most rows that any join of an executed plan gave."""
+    below = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
+    return max([own, *map(_rows_joined, below)])
+
+
+def test_texts_of_copies_are_read_once(spark):
+    """Made-up copies: the rows that a join gives must not grow with the square of a group of equal texts."""
+    docs = spark.createDataFrame([(i, LONG) for i in range(300)] + [(300, LONG + " end")], "doc_id bigint, text string")
+    sets = docs.select(F.xxhash64("text").alias("set"), row_key(F.col("doc_id"), F.col("text")).alias("row_key"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with Scratch(spark) as scratch:
+            full = ngram_join._full_sets(sets.select("set").distinct(), sets, docs, 4, scratch)
+            assert len(full.collect()) == 2
+            assert _rows_joined(full._jdf.queryExecution().executedPlan()) == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_later_lines_equal_a_comparison_of_all_lines(spark):
     """Made-up lines: edits of one word or more, words in another order, and a passage that every third line quotes."""
     rng = random.Random(3)
