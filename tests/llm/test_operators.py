@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.llm import (
     byte_bpe, line_join, main_text, ngram_join, packing, quality, sentence_spans, sharding, toxicity, vector_graph,
 )
-from quotelake.llm.common import Scratch, row_key
+from quotelake.llm.common import Scratch, possibly_in, row_key
 from quotelake.llm.queries import tokenizer_file
 
 LONG = " ".join(f"word{i} and{i % 7} more{i % 11}." for i in range(400))
@@ -317,6 +317,15 @@ def test_texts_of_copies_are_read_once(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
+def test_bitmap_of_keys_keeps_every_key_and_plans_short(spark):
+    keys = spark.range(-500, 500).select(F.xxhash64("id").alias("key"))
+    rows = spark.range(-500, 20000).select("id", F.xxhash64("id").alias("hash"))
+    kept = rows.where(possibly_in(keys)(F.col("hash")))
+    ids = {r["id"] for r in kept.collect()}
+    assert set(range(-500, 500)) <= ids and len(ids) < 1100
+    assert len(kept._jdf.queryExecution().toString()) < 20000
+
+
 def test_later_lines_equal_a_comparison_of_all_lines(spark):
     """Made-up lines: edits of one word or more, words in another order, and a passage that every third line quotes."""
     rng = random.Random(3)
