@@ -94,6 +94,23 @@ def test_a_run_reads_earlier_records_only_if_a_header_changed(spark, monkeypatch
         assert got == sorted(tuple(r) for r in bronze_quotes(spark.createDataFrame(rows[: batch + 1], COLS)).collect())
 
 
+def test_a_batch_is_read_once(spark, tmp_path):
+    # Made-up landings; every pass over the batch leaves a file.
+    rows = [_rec(1, 10, 0, 3, "1704247200", "EUR", "BRL"), _rec(2, 10, 1, 3, "1704333600")]
+
+    def noted(batches):
+        for batch in batches:
+            tempfile.mkstemp(dir=tmp_path)
+            yield batch
+
+    batch = spark.createDataFrame(rows, COLS).coalesce(1).mapInArrow(noted, COLS)
+    root = tempfile.mkdtemp(prefix="inc-")
+    upkeep.land_batch(batch, 0, root)
+    assert len(list(tmp_path.iterdir())) == 1
+    got = [(r.record_id, r.code, r.codein) for r in upkeep.read_bronze(spark, root).collect()]
+    assert sorted(got) == [(1, "EUR", "BRL"), (2, "EUR", "BRL")]
+
+
 def test_a_repeated_run_restores_a_day_that_a_stop_left_without_quotes(spark):
     # Made-up landings; the stop came after the day's old folder was removed and before the new one was there.
     rows = [_rec(1, 10, 0, 3, "1704247200", "EUR", "BRL"), _rec(2, 11, 0, 4, "1704247300", "USD", "BRL", "6.0"),
