@@ -4,6 +4,8 @@ import random
 import re
 import os
 import re
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -353,3 +355,16 @@ def test_later_lines_equal_a_comparison_of_all_lines(spark):
     out = line_join.remove_later_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
     assert [r["text"] for r in out.orderBy("doc_id").collect()] == kept
     assert sum(map(len, kept)) < 0.7 * sum(map(len, texts))
+
+
+def test_frequent_ngrams_are_counted_in_little_more_memory_than_they_take():
+    texts = [b" ".join(b"%d" % (n * k) for n in range(300)) for k in range(1, 1501)]
+    counts = Counter(g for t in texts for g in ngram_join.ngrams(t, 2).tolist())
+    assert [len(x) for x in ngram_join.frequent_ngrams([b"", b"a b"], 2, 4)] == [0, 0]
+    for least in (1, 2, 3.5):
+        tracemalloc.start()
+        found, n = ngram_join.frequent_ngrams(texts, 2, least)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert dict(zip(found.tolist(), n.tolist())) == {g: c for g, c in counts.items() if c >= least}
+        assert least == 1 or peak < 2 * 8 * counts.total()
