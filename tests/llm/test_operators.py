@@ -368,3 +368,19 @@ def test_frequent_ngrams_are_counted_in_little_more_memory_than_they_take():
         tracemalloc.stop()
         assert dict(zip(found.tolist(), n.tolist())) == {g: c for g, c in counts.items() if c >= least}
         assert least == 1 or peak < 2 * 8 * counts.total()
+
+
+def test_a_group_of_barely_similar_texts_does_not_meet_in_all_pairs(spark, monkeypatch):
+    """Made-up near copies of one text: each is similar to some of the others only, whichever of them leads."""
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for i in range(700):
+        words = list(base)
+        for k in range(2):
+            words[rng.randrange(120)] = f"new{i}-{k}"
+        texts.append(" ".join(words))
+    compared, verified = [], ngram_join._verified
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = ngram_join.ngram_join(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 4, 80)
+    assert {r["component_id"] for r in found.collect()} == {0}
+    assert sum(compared) < 700 * 699 / 2 / 3
