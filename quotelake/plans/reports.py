crossrate_triangulation: find linked currencies once, from the least connected one

Symptom: the report shuffled 304 MB over an input of 0.07 GB, and more than in proportion as pairs were added.
Evidence: chains a-b-c were listed through every b before the direct quote was looked up: 7.5 million rows for 0.85 million results, most through the few currencies that nearly all others are quoted in. The three legs also filtered the quotes differently, so each shuffled them anew.
Fix: currencies linked on a day are ordered by their number of partners, and three that are all linked are found from the least connected; each order of the three that is quoted is a row. All joins read one shuffle of the links.
Effect: at 1 GB of input CPU 679 -> 737 s, shuffle 3.42 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 4213 -> 2375 s, shuffle 20.45 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 541 -> 541 MB; with hot keys, at 1 GB of input CPU 1056 -> 640 s, shuffle 2.92 -> 1.66 GB, spill 0.04 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -8,6 +8,7 @@ does not grow with the quote data), so it is the only side these reports broadca
 from __future__ import annotations
 
 import datetime as dt
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,20 +125,42 @@ def spread_stats(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _linked_currencies(quotes: DataFrame) -> DataFrame:
+    """Currencies ``x`` and ``y`` that quotes link on a day, once each, with the bids ``xy`` and ``yx`` (NULL if not quoted).
+
+    A currency is a struct of its number of partners that day and its code; ``x`` is the lesser of the two.
+    """
+    no_bid = F.lit(None).cast("double")
+    seen_from = lambda x, y, xy, yx: F.struct(F.col(x).alias("x"), F.col(y).alias("y"), xy.alias("xy"), yx.alias("yx"))
+    both_ends = F.array(seen_from("code", "codein", F.col("bid"), no_bid), seen_from("codein", "code", no_bid, F.col("bid")))
+    links = quotes.select("day", F.inline(both_ends)).groupBy("day", "x", "y").agg(F.max("xy").alias("xy"), F.max("yx").alias("yx"))
+    partners = lambda c: F.count(F.lit(1)).over(Window.partitionBy("day", c)).alias("partners")
+    currency = lambda c: F.struct(partners(c), F.col(c).alias("code"))
+    return links.select("day", currency("x").alias("x"), currency("y").alias("y"), "xy", "yx").where("x < y")
+
+
 def crossrate_triangulation(bronze: DataFrame) -> DataFrame:
     """Direct rates a-c against the rate implied through b (a-b times b-c) on the same day.
 
-    The plan joins the a-b and b-c legs on (day, b) and keeps only chains closed by an a-c quote,
-    with a second equi-join on (day, a, c).
+    Three currencies that are all linked are found once, from the one with the fewest partners: chains through a
+    currency that nearly all others are quoted in would grow with the square of their number. Each order of the three
+    whose quotes exist is a row.
     """
-    edges = _with_pair(bronze).where(F.col("day").isNotNull() & (F.col("bid") > 0)).select("day", "code", "codein", "bid")
-    ab = edges.select("day", F.col("code").alias("a"), F.col("codein").alias("b"), F.col("bid").alias("ab"))
-    bc = edges.select("day", F.col("code").alias("b"), F.col("codein").alias("c"), F.col("bid").alias("bc"))
-    ac = edges.select("day", F.col("code").alias("a"), F.col("codein").alias("c"), F.col("bid").alias("direct"))
-    chains = ab.join(bc, ["day", "b"]).where((F.col("a") != F.col("c")))
-    closed = chains.join(ac, ["day", "a", "c"])
+    quoted = F.col("day").isNotNull() & (F.col("bid") > 0) & (F.col("code") != F.col("codein"))
+    quotes = _with_pair(bronze).where(quoted).select("day", "code", "codein", "bid").repartition("day")  # one per pair and day
+    xy = _linked_currencies(quotes).repartition("day", "x")  # all joins read this one shuffle
+    xz = xy.select("day", "x", F.col("y").alias("z"), F.col("xy").alias("xz"), F.col("yx").alias("zx"))
+    yz = xy.select("day", F.col("x").alias("y"), F.col("y").alias("z"), F.col("xy").alias("yz"), F.col("yx").alias("zy"))
+    linked = xy.join(xz, ["day", "x"]).where("y < z").join(yz, ["day", "y", "z"])
+    orders = [
+        F.struct(
+            F.col(f"{a}.code").alias("a"), F.col(f"{b}.code").alias("b"), F.col(f"{c}.code").alias("c"),
+            F.col(a + b).alias("ab"), F.col(b + c).alias("bc"), F.col(a + c).alias("direct"),
+        )
+        for a, b, c in permutations("xyz")
+    ]
     implied = F.col("ab") * F.col("bc")
-    return closed.where((F.col("a") != F.col("b")) & (F.col("b") != F.col("c"))).select(
+    return linked.select("day", F.inline(F.array(*orders))).where("ab IS NOT NULL AND bc IS NOT NULL AND direct IS NOT NULL").select(
         "day", "a", "b", "c", implied.alias("implied"), "direct",
         (F.abs(implied - F.col("direct")) / F.col("direct")).alias("rel_error"),
     )
