@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.plans import lake_jobs as LJ
 from quotelake.plans import upkeep
 from quotelake.plans.bronze import bronze_quotes
+from quotelake.sources import lake
 from quotelake.tables import QUOTE_FIELDS
 
 COLS = (
@@ -54,8 +55,6 @@ def test_rerun_of_a_run_changes_nothing(spark):
 
 
 def test_rerun_after_a_partial_append_lands_each_record_once(spark):
-    from quotelake.sources import lake
-
     # Responses made up for the test; the first run's append is cut short after one record.
     responses = spark.createDataFrame(
         [
@@ -124,3 +123,35 @@ def test_a_repeated_run_restores_a_day_that_a_stop_left_without_quotes(spark):
     LJ.refresh_bronze_increment(spark, records, root, dt.datetime(2025, 1, 4))
     got = sorted(tuple(r) for r in upkeep.read_bronze(spark, root).drop("datetime").collect())
     assert got == sorted(tuple(r) for r in bronze_quotes(records).drop("datetime").collect())
+
+
+def test_latest_quotes_read_changed_days_once_and_equal_those_of_all_records(spark, monkeypatch, tmp_path):
+    from quotelake.plans.bronze import bronze_rows_with_day
+    from quotelake.plans.reports import latest_quote_per_pair
+
+    # Made-up landings: fetch 10 turns out to hold USD quotes, so EUR falls back to an older day; some lack a code or a time.
+    batches = [
+        [_rec(1, 11, 0, 3, "1704247200", "EUR", "BRL", "6.0"), _rec(2, 10, 1, 3, "1704333600", "EUR", "BRL"), _rec(3, 12, 0, 3, "", "GBP", "BRL")],
+        [_rec(4, 10, 0, 4, "1704333500", "USD", "BRL", "5.0"), _rec(5, 13, 0, 4, "1704333700", None, "BRL")],
+        [_rec(6, 14, 0, 5, "1704333800", "CHF", "BRL"), _rec(6, 14, 0, 5, "1704333800", "CHF", "BRL")],
+    ]
+    parts = upkeep._read_parts
+
+    def noted(spark, path, column, values, schema):
+        def passed(arrow):
+            tempfile.mkstemp(dir=tmp_path)
+            yield from arrow
+
+        return parts(spark, path, column, values, schema).coalesce(1).mapInArrow(passed, schema)
+
+    root = tempfile.mkdtemp(prefix="inc-")
+    for batch, rows in enumerate(batches):
+        days = upkeep.land_batch(spark.createDataFrame(rows, COLS), batch, root)
+        before = len(list(tmp_path.iterdir()))
+        with monkeypatch.context() as patched:
+            patched.setattr(upkeep, "_read_parts", noted)
+            upkeep.publish_latest_quotes(spark, root, days)
+        assert len(list(tmp_path.iterdir())) == before + 1
+        landed = spark.createDataFrame([r for b in batches[: batch + 1] for r in b], COLS)
+        got = lake.read_path(spark, lake.table_path(root, "serving", "latest_quotes")).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, latest_quote_per_pair(bronze_rows_with_day(landed)).collect()))
